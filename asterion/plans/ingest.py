@@ -14,6 +14,7 @@ from asterion.sources import ledger_batches as LB
 from asterion.sources import stargazer_pages as SP
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import lookup_responses
+from asterion.sources.webhooks import webhook_ledger_rows
 from asterion.sources.tables import LOAD_COLUMN, append_table, read_table, scan_table
 
 LEDGER_SORT = ["starred_at"]
@@ -47,11 +48,6 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def webhook_ledger_rows(webhooks: DataFrame) -> DataFrame:
-    """Signed ledger rows of the valid star deliveries."""
-    return L.events_to_ledger(WH.star_events(webhooks))
-
-
 def webhooks_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the signed ledger rows of valid deliveries to the ledger (rejects to
     quarantine) and return the appended rows, read back."""

@@ -19,11 +19,12 @@ from asterion.operators import languages as LG
 from asterion.operators import ledger as L
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.plans.ingest import LEDGER_SORT, backfill_ledger, webhook_ledger_rows
+from asterion.plans.ingest import LEDGER_SORT, backfill_ledger
 from asterion.plans.projects import current_listings
 from asterion.schemas import LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
+from asterion.sources.webhooks import webhook_ledger_rows
 from asterion.sources.tables import append_table, materialize_view, read_table, scan_table
 
 

@@ -83,3 +83,20 @@ def drop_view(spark: SparkSession, name: str) -> None:
     storage's own retention rules.
     """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the stored table ``name`` of a data folder as a stream of its files."""
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(data_dir)
+
+
+def stream_files(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Read a folder of Parquet files as a stream, ``files_per_batch`` files per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -84,3 +84,10 @@ def star_events(webhooks: DataFrame) -> DataFrame:
         ev["sender"]["avatar_url"].alias("sender_avatar_url"),
         ev["sender"]["repos_url"].alias("sender_repos_url"),
     )
+
+
+def webhook_ledger_rows(webhooks: DataFrame) -> DataFrame:
+    """Signed ledger rows of the valid star deliveries (redeliveries included)."""
+    from asterion.operators.ledger import events_to_ledger
+
+    return events_to_ledger(star_events(webhooks))
