@@ -187,3 +187,96 @@ def union_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger plus the rows of all three feeds, duplicates included."""
     live, posted, backfilled = new_ledger_rows(spark, data_dir)
     return L.union_ledgers(read_table(spark, data_dir, "star_ledger"), live, posted, backfilled)
+
+
+# --- reference SQL -----------------------------------------------------------------
+
+# Star deliveries with the fields the event contract checks, and the reason a
+# delivery is rejected (null when valid).
+STAR_DELIVERIES_CTE = """
+s AS (
+    SELECT delivery_id, received_at,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS p
+    FROM star_webhooks WHERE event_name = 'star'
+), v AS (
+    SELECT delivery_id, received_at, p,
+           p->>'$.action' AS action, p->>'$.starred_at' AS sa,
+           p->>'$.repository.full_name' AS repo_full_name,
+           p->>'$.sender.login' AS sender_login, p->>'$.sender.avatar_url' AS sender_avatar_url,
+           p->>'$.sender.repos_url' AS sender_repos_url
+    FROM s
+), d AS (
+    SELECT *,
+           CASE WHEN action = 'created'
+                 AND regexp_full_match(sa, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                THEN CAST(try_strptime(sa, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS starred_at,
+           CASE WHEN p IS NULL THEN 'bad_json'
+                WHEN action IS NULL THEN 'no_action'
+                WHEN repo_full_name IS NULL THEN 'no_repository'
+                WHEN sender_login IS NULL OR sender_avatar_url IS NULL OR sender_repos_url IS NULL
+                     THEN 'no_sender'
+                WHEN action = 'created' AND (NOT regexp_full_match(COALESCE(sa, ''),
+                         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                         OR try_strptime(sa, '%Y-%m-%dT%H:%M:%SZ') IS NULL) THEN 'bad_starred_at'
+           END AS reason
+    FROM v
+)"""
+
+VALIDATE_STAR_EVENTS_SQL = "WITH " + STAR_DELIVERIES_CTE + """
+SELECT delivery_id, received_at, reason FROM d WHERE reason IS NOT NULL
+"""
+
+INGEST_STAR_WEBHOOKS_SQL = "WITH " + STAR_DELIVERIES_CTE + """
+SELECT delivery_id, received_at, action, starred_at, repo_full_name,
+       sender_login, sender_avatar_url, sender_repos_url
+FROM d WHERE reason IS NULL
+"""
+
+WEBHOOK_LEDGER_CTE = STAR_DELIVERIES_CTE + """, webhook_ledger AS (
+    SELECT CASE WHEN action = 'created' THEN starred_at ELSE date_trunc('second', received_at) END AS starred_at,
+           sender_login AS login, sender_avatar_url AS avatar_url, sender_repos_url AS repos_url,
+           CAST(CASE WHEN action = 'created' THEN 1 ELSE -1 END AS BIGINT) AS stars_added
+    FROM d WHERE reason IS NULL
+)"""
+
+WEBHOOKS_TO_LEDGER_SQL = "WITH " + WEBHOOK_LEDGER_CTE + " SELECT * FROM webhook_ledger"
+
+# Elements of posted batches with the reason each is rejected (null when valid).
+BATCH_RECORDS_CTE = """
+b AS (
+    SELECT batch_id, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN body END AS arr
+    FROM ledger_batches
+), e AS (
+    SELECT batch_id, unnest(from_json(arr, '["JSON"]')) AS el,
+           CAST(generate_subscripts(from_json(arr, '["JSON"]'), 1) AS INTEGER) AS element
+    FROM b WHERE arr IS NOT NULL
+), r AS (
+    SELECT batch_id, element,
+           CASE WHEN el IS NOT NULL AND json_type(el) = 'OBJECT'
+                 AND regexp_full_match(el->>'$.starred_at', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                THEN CAST(try_strptime(el->>'$.starred_at', '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS starred_at,
+           el->>'$.login' AS login, el->>'$.avatar_url' AS avatar_url, el->>'$.repos_url' AS repos_url,
+           CASE WHEN json_type(el, '$.stars_added') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(el->>'$.stars_added' AS BIGINT) END AS stars_added,
+           el IS NOT NULL AND json_type(el) = 'OBJECT' AS is_obj
+    FROM e
+), checked AS (
+    SELECT *, CASE WHEN NOT is_obj THEN 'not_object'
+                   WHEN login IS NULL THEN 'no_login'
+                   WHEN avatar_url IS NULL THEN 'no_avatar_url'
+                   WHEN repos_url IS NULL THEN 'no_repos_url'
+                   WHEN starred_at IS NULL THEN 'bad_starred_at'
+                   WHEN stars_added IS NULL OR stars_added NOT IN (1, -1) THEN 'bad_stars_added'
+              END AS reason
+    FROM r
+)"""
+
+VALIDATE_LEDGER_BATCHES_SQL = "WITH " + BATCH_RECORDS_CTE + """
+SELECT batch_id, element, reason FROM checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT batch_id, CAST(NULL AS INTEGER) AS element, 'bad_json' AS reason FROM b WHERE arr IS NULL
+"""
+
+INGEST_LEDGER_BATCHES_SQL = "WITH " + BATCH_RECORDS_CTE + """
+SELECT batch_id, starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
+"""
