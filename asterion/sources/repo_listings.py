@@ -36,8 +36,14 @@ def parse_listing_pages(listings: DataFrame) -> DataFrame:
             F.lit(False),
         ),
     )
+    # The parse is produced by a generator so later filters cannot inline (and
+    # so repeat) it.
+    parsed = listings.select(
+        *listings.columns,
+        F.inline_outer(F.array(F.struct(F.when(F.col("status") == 200, repos).alias("repos")))),
+    )
     return (
-        listings.withColumn("repos", F.when(F.col("status") == 200, repos))
+        parsed
         .withColumn(
             "reason",
             F.when(F.col("status") != 200, F.lit("http_error"))

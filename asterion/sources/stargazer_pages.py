@@ -51,9 +51,11 @@ def classify_pages(pages: DataFrame, before=None) -> DataFrame:
             e["user"]["repos_url"].alias("repos_url"),
         ),
     )
-    df = pages.withColumn(
-        "_parsed",
-        F.when((F.col("status") == 200) & F.coalesce(is_json_array(F.col("body")), F.lit(False)), parsed),
+    readable = (F.col("status") == 200) & F.coalesce(is_json_array(F.col("body")), F.lit(False))
+    # Parsed through a generator so later filters cannot inline (and repeat) the parse.
+    df = pages.select(
+        *pages.columns,
+        F.inline_outer(F.array(F.struct(F.when(readable, parsed).alias("_parsed")))),
     ).withColumn("stars", stars)
     complete = F.forall(
         F.col("stars"), lambda s: s.isNotNull() & s["starred_at"].isNotNull() & s["login"].isNotNull()

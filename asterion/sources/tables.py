@@ -17,8 +17,21 @@ LOAD_COLUMN = "load_id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the stored input table ``name`` from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the stored input table ``name`` from a data folder, spread over the cluster."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, and
+    everything up to the first shuffle (JSON parsing, partial aggregation) would
+    run there. Large tables arrive in many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def append_table(

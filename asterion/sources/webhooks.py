@@ -28,25 +28,31 @@ def read_star_events(spark: SparkSession, path: str, stream: bool = False) -> Da
 
 def parse_star_deliveries(webhooks: DataFrame) -> DataFrame:
     """``star`` deliveries with the parsed ``event``, its parsed ``starred_ts`` and a
-    ``reason`` that is null for valid deliveries. Other event names are skipped."""
+    ``reason`` that is null for valid deliveries. Other event names are skipped.
+
+    The payload is parsed exactly once: the parsed struct is produced by a
+    generator, which the optimizer does not inline into later filters (inlining
+    would re-parse the payload for every field a check reads).
+    """
+    stars = webhooks.where(F.col("event_name") == F.lit(STAR_EVENT_NAME))
+    parsed = stars.select(
+        *stars.columns,
+        F.inline_outer(F.array(F.struct(F.from_json(F.col("payload"), STAR_EVENT).alias("event")))),
+    )
     ev = F.col("event")
+    # Leaf checks only (a missing object has null leaves).
     sender_ok = (
-        ev["sender"].isNotNull()
-        & ev["sender"]["login"].isNotNull()
+        ev["sender"]["login"].isNotNull()
         & ev["sender"]["avatar_url"].isNotNull()
         & ev["sender"]["repos_url"].isNotNull()
     )
     created = ev["action"] == F.lit("created")
-    parsed = (
-        webhooks.where(F.col("event_name") == F.lit(STAR_EVENT_NAME))
-        .withColumn("event", F.from_json(F.col("payload"), STAR_EVENT))
-        .withColumn("starred_ts", F.when(created, parse_iso_utc(ev["starred_at"])))
-    )
+    parsed = parsed.withColumn("starred_ts", F.when(created, parse_iso_utc(ev["starred_at"])))
     return parsed.withColumn(
         "reason",
         F.when(~F.coalesce(is_json_object(F.col("payload")), F.lit(False)), F.lit("bad_json"))
         .when(ev["action"].isNull(), F.lit("no_action"))
-        .when(ev["repository"].isNull() | ev["repository"]["full_name"].isNull(), F.lit("no_repository"))
+        .when(ev["repository"]["full_name"].isNull(), F.lit("no_repository"))
         .when(~sender_ok, F.lit("no_sender"))
         .when(created & F.col("starred_ts").isNull(), F.lit("bad_starred_at")),
     )
