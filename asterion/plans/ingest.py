@@ -23,7 +23,7 @@ LEDGER_SORT = ["starred_at"]
 # --- live webhooks ---------------------------------------------------------------
 
 def validate_star_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Star deliveries that break the event contract, with the reason."""
+    """Star deliveries that break the event record rules, with the reason."""
     return WH.validate_star_events(read_table(spark, data_dir, "star_webhooks"))
 
 
@@ -191,7 +191,7 @@ def union_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL -----------------------------------------------------------------
 
-# Star deliveries with the fields the event contract checks, and the reason a
+# Star deliveries with the fields the event record rules check, and the reason a
 # delivery is rejected (null when valid).
 STAR_DELIVERIES_CTE = """
 s AS (

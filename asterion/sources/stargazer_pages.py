@@ -92,8 +92,13 @@ def stop_pages(classified: DataFrame) -> DataFrame:
 
 
 def walk_pages(pages: DataFrame, before=None) -> DataFrame:
-    """Classified earliest-fetch pages of each run joined with the run's stop page."""
-    classified = classify_pages(earliest_fetches(pages), before)
+    """Classified earliest-fetch pages of each run joined with the run's stop page.
+
+    The classified pages feed both the stop search and the final join, so they
+    are checkpointed once (to the session's checkpoint folder) instead of being
+    parsed again for each use.
+    """
+    classified = classify_pages(earliest_fetches(pages), before).drop("body").checkpoint(eager=True)
     return classified.join(stop_pages(classified), "run_id")
 
 

@@ -59,7 +59,7 @@ def parse_star_deliveries(webhooks: DataFrame) -> DataFrame:
 
 
 def validate_star_events(webhooks: DataFrame) -> DataFrame:
-    """Star deliveries that fail the event contract: ``delivery_id, received_at, reason``."""
+    """Star deliveries that fail the event record rules: ``delivery_id, received_at, reason``."""
     return (
         parse_star_deliveries(webhooks)
         .where(F.col("reason").isNotNull())
