@@ -19,7 +19,7 @@ from asterion.operators import languages as LG
 from asterion.operators import ledger as L
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.plans.ingest import LEDGER_SORT, backfill_ledger
+from asterion.plans.ingest import LEDGER_SORT, STAR_DELIVERIES_CTE, backfill_ledger
 from asterion.plans.projects import current_listings
 from asterion.schemas import LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
@@ -138,3 +138,22 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).unionByName(counts[3])
+
+
+STARS_OVER_TIME_BY_REPOSITORY_SQL = "WITH " + STAR_DELIVERIES_CTE + """, signed AS (
+    SELECT repo_full_name,
+           date_trunc('day', CASE WHEN action = 'created' THEN starred_at
+                                  ELSE date_trunc('second', received_at) END) AS day,
+           CASE WHEN action = 'created' THEN 1 ELSE -1 END AS delta
+    FROM d WHERE reason IS NULL
+), days AS (
+    SELECT repo_full_name, day, SUM(delta) AS stars_in_period FROM signed GROUP BY 1, 2
+), spine AS (
+    SELECT repo_full_name, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day
+    FROM days GROUP BY repo_full_name
+)
+SELECT s.repo_full_name, s.day, CAST(COALESCE(d.stars_in_period, 0) AS BIGINT) AS stars_in_period,
+       CAST(SUM(COALESCE(d.stars_in_period, 0)) OVER (PARTITION BY s.repo_full_name ORDER BY s.day) AS BIGINT)
+           AS cumulative_stars
+FROM spine s LEFT JOIN days d ON s.repo_full_name = d.repo_full_name AND s.day = d.day
+"""

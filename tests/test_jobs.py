@@ -43,6 +43,7 @@ WITH_SQL = [
     (ingest.webhooks_to_ledger, ingest.WEBHOOKS_TO_LEDGER_SQL),
     (ingest.validate_ledger_batches, ingest.VALIDATE_LEDGER_BATCHES_SQL),
     (ingest.ingest_ledger_batches, ingest.INGEST_LEDGER_BATCHES_SQL),
+    (pipelines.stars_over_time_by_repository, pipelines.STARS_OVER_TIME_BY_REPOSITORY_SQL),
 ]
 
 
