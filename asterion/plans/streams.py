@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asterion.config import new_workspace, use_utc
+from asterion.plans.ingest import BATCH_RECORDS_CTE, WEBHOOK_LEDGER_CTE
 from asterion.plans.projects import current_listings, deduped_projects
 from asterion.sources.tables import read_table, stream_files, stream_table
 from asterion.streaming import pipelines as S
@@ -119,3 +120,23 @@ def delivery_summary(rec: dict) -> dict | None:
     return {"delivery_id": rec["delivery_id"], "action": body.get("action"), "sender_login": sender.get("login")}
 
 
+
+
+# Reference SQL: the daily star table over the ledger rows of the valid deliveries.
+STREAM_STAR_ANALYTICS_SQL = "WITH " + WEBHOOK_LEDGER_CTE + """, days AS (
+    SELECT date_trunc('day', starred_at) AS date, SUM(stars_added) AS daily_stars
+    FROM webhook_ledger GROUP BY 1
+), acc AS (
+    SELECT date, daily_stars, SUM(daily_stars) OVER (ORDER BY date) AS cumulative_stars FROM days
+), spine AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS date FROM days HAVING count(*) > 0
+)
+SELECT s.date, CAST(COALESCE(a.daily_stars, 0) AS BIGINT) AS daily_stars,
+       CAST(COALESCE(a.cumulative_stars, 0) AS BIGINT) AS cumulative_stars
+FROM spine s LEFT JOIN acc a ON s.date = a.date
+"""
+
+# Reference SQL: the valid posted records, without their batch id.
+STREAM_LEDGER_BATCHES_SQL = "WITH " + BATCH_RECORDS_CTE + """
+SELECT starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
+"""
