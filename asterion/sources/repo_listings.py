@@ -74,3 +74,13 @@ def usable_pages(listings: DataFrame) -> DataFrame:
 def parse_repo_listings(listings: DataFrame) -> DataFrame:
     """One typed row per repository of each usable response (repeated fetches repeat rows)."""
     return listing_rows(usable_pages(listings)).drop("fetch_id")
+
+
+def read_repo_listings(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split listing responses into repository rows and rejected responses.
+
+    Returns ``(repos, rejects)``: the typed repository rows of usable responses
+    (as :func:`parse_repo_listings`) and ``fetch_id, url, page, status, reason``
+    for the rest, so a failed fetch is recorded instead of stopping the job.
+    """
+    return parse_repo_listings(responses), validate_repo_listings(responses)

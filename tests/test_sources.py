@@ -128,3 +128,30 @@ def test_cutoff_drops_rows_at_and_after(spark):
     got = [r.starred_at for r in SP.read_stargazer_pages(df, "2024-03-01 00:00:00").collect()]
     assert got == [dt.datetime(2024, 2, 29, 23, 59, 59)]
     assert SP.read_stargazer_pages(df).count() == 2
+
+
+def test_validate_records_names_the_first_missing_field(spark):
+    from asterion.sources.validate import validate_records
+
+    df = spark.createDataFrame(
+        [("a", "x", 1), (None, "x", 2), ("b", None, 3), (None, None, 4)], "login string, url string, n long"
+    )
+    valid, rejected = validate_records(df, ["login", "url"])
+    assert [r.n for r in valid.collect()] == [1]
+    assert sorted((r.n, r.reason) for r in rejected.collect()) == [
+        (2, "missing_login"), (3, "missing_url"), (4, "missing_login")]
+
+
+def test_read_repo_listings_splits_rows_and_rejects(spark):
+    from asterion.sources.repo_listings import read_repo_listings
+
+    good = json.dumps([{"name": "n", "full_name": "u/n", "html_url": "h", "stargazers_count": 1,
+                        "watchers_count": 1, "size": 3, "created_at": "2020-01-01T00:00:00Z",
+                        "updated_at": "2020-01-02T00:00:00Z", "language": None}])
+    df = spark.createDataFrame(
+        [(1, "u", 1, 200, T0, good), (2, "v", 1, 404, T0, '{"message":"Not Found"}'), (3, "w", 1, 200, T0, "<html>")],
+        "fetch_id long, url string, page int, status int, fetched_at timestamp, body string",
+    )
+    repos, rejects = read_repo_listings(df)
+    assert [(r.url, r.language) for r in repos.collect()] == [("u", "Multiple Languages")]
+    assert sorted((r.fetch_id, r.reason) for r in rejects.collect()) == [(2, "http_error"), (3, "bad_json")]
