@@ -34,8 +34,13 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "ingest_star_webhooks")
     load = uuid.uuid4().hex
-    append_table(WH.accepted_events(webhooks), f"{workspace}/star_events", load)
-    append_table(WH.validate_star_events(webhooks), f"{workspace}/star_event_rejects", load)
+    # One parse serves both the accepted events and the quarantine.
+    parsed = WH.parse_star_deliveries(webhooks).persist()
+    accepted = parsed.where(F.col("reason").isNull()).select("delivery_id", "received_at", "starred_ts", "event")
+    append_table(accepted, f"{workspace}/star_events", load)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+    append_table(rejected, f"{workspace}/star_event_rejects", load)
+    parsed.unpersist()
     stored = scan_table(spark, f"{workspace}/star_events", loads=[load])
     ev = F.col("event")
     return stored.select(
@@ -55,11 +60,20 @@ def webhooks_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "webhooks_to_ledger")
     load = uuid.uuid4().hex
-    append_table(webhook_ledger_rows(webhooks), f"{workspace}/star_ledger", load, LEDGER_SORT)
-    append_table(WH.validate_star_events(webhooks), f"{workspace}/star_event_rejects", load)
+    write_webhook_ledger(webhooks, f"{workspace}/star_ledger", f"{workspace}/star_event_rejects", load)
     return scan_table(spark, f"{workspace}/star_ledger", loads=[load]).select(*LEDGER_COLUMNS)
 
 
+def write_webhook_ledger(webhooks: DataFrame, ledger_path: str, rejects_path: str, load: str) -> None:
+    """Parse deliveries once; append their ledger rows and their rejects as load ``load``."""
+    fields = WH.delivery_fields(webhooks).persist()
+    ledger = L.events_to_ledger(fields.where(F.col("reason").isNull()))
+    append_table(ledger, ledger_path, load, LEDGER_SORT)
+    rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+    append_table(rejects, rejects_path, load)
+    fields.unpersist()
+
+
 # --- posted batches --------------------------------------------------------------
 
 def validate_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +88,14 @@ def ingest_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(spark, data_dir, "ledger_batches")
     workspace = new_workspace(spark, "ingest_ledger_batches")
     load = uuid.uuid4().hex
-    records = LB.ingest_ledger_batches(batches)
+    checked = LB.batch_records(batches).persist()
+    records = checked.where(F.col("reason").isNull()).select(
+        "batch_id", *LEDGER_COLUMNS[:-1], F.col("stars_added").cast("long").alias("stars_added")
+    )
     append_table(records, f"{workspace}/ledger_records", load, LEDGER_SORT)
-    append_table(LB.validate_ledger_batches(batches), f"{workspace}/ledger_rejects", load)
+    rejects = checked.where(F.col("reason").isNotNull()).select("batch_id", "element", "reason")
+    append_table(rejects, f"{workspace}/ledger_rejects", load)
+    checked.unpersist()
     stored = scan_table(spark, f"{workspace}/ledger_records", loads=[load])
     return stored.select("batch_id", *LEDGER_COLUMNS)
 

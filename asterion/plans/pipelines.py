@@ -19,12 +19,11 @@ from asterion.operators import languages as LG
 from asterion.operators import ledger as L
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.plans.ingest import LEDGER_SORT, STAR_DELIVERIES_CTE, backfill_ledger
+from asterion.plans.ingest import LEDGER_SORT, STAR_DELIVERIES_CTE, backfill_ledger, write_webhook_ledger
 from asterion.plans.projects import current_listings
 from asterion.schemas import LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
-from asterion.sources.webhooks import webhook_ledger_rows
 from asterion.sources.tables import append_table, materialize_view, read_table, scan_table
 
 
@@ -38,8 +37,7 @@ def stars_over_time_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     load = uuid.uuid4().hex
     webhooks = read_table(spark, data_dir, "star_webhooks")
     batches = read_table(spark, data_dir, "ledger_batches")
-    append_table(webhook_ledger_rows(webhooks), ledger_path, f"{load}-live", LEDGER_SORT)
-    append_table(WH.validate_star_events(webhooks), f"{workspace}/star_event_rejects", load)
+    write_webhook_ledger(webhooks, ledger_path, f"{workspace}/star_event_rejects", f"{load}-live")
     append_table(
         LB.ingest_ledger_batches(batches).select(*LEDGER_COLUMNS), ledger_path, f"{load}-posted", LEDGER_SORT
     )

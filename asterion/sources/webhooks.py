@@ -58,6 +58,27 @@ def parse_star_deliveries(webhooks: DataFrame) -> DataFrame:
     )
 
 
+def delivery_fields(webhooks: DataFrame) -> DataFrame:
+    """Every ``star`` delivery flattened to the fields the ledger needs, with ``reason``.
+
+    Columns: ``delivery_id, received_at, reason, action, starred_at,
+    repo_full_name, sender_login, sender_avatar_url, sender_repos_url``. Valid
+    and rejected deliveries can both be taken from one (persisted) result.
+    """
+    ev = F.col("event")
+    return parse_star_deliveries(webhooks).select(
+        "delivery_id",
+        "received_at",
+        "reason",
+        ev["action"].alias("action"),
+        F.col("starred_ts").alias("starred_at"),
+        ev["repository"]["full_name"].alias("repo_full_name"),
+        ev["sender"]["login"].alias("sender_login"),
+        ev["sender"]["avatar_url"].alias("sender_avatar_url"),
+        ev["sender"]["repos_url"].alias("sender_repos_url"),
+    )
+
+
 def validate_star_events(webhooks: DataFrame) -> DataFrame:
     """Star deliveries that fail the event record rules: ``delivery_id, received_at, reason``."""
     return (
@@ -79,17 +100,7 @@ def accepted_events(webhooks: DataFrame) -> DataFrame:
 def star_events(webhooks: DataFrame) -> DataFrame:
     """Valid star deliveries, flattened: ``delivery_id, received_at, action, starred_at,
     repo_full_name, sender_login, sender_avatar_url, sender_repos_url``."""
-    ev = F.col("event")
-    return accepted_events(webhooks).select(
-        "delivery_id",
-        "received_at",
-        ev["action"].alias("action"),
-        F.col("starred_ts").alias("starred_at"),
-        ev["repository"]["full_name"].alias("repo_full_name"),
-        ev["sender"]["login"].alias("sender_login"),
-        ev["sender"]["avatar_url"].alias("sender_avatar_url"),
-        ev["sender"]["repos_url"].alias("sender_repos_url"),
-    )
+    return delivery_fields(webhooks).where(F.col("reason").isNull()).drop("reason")
 
 
 def webhook_ledger_rows(webhooks: DataFrame) -> DataFrame:

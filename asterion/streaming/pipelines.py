@@ -25,7 +25,9 @@ from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
 from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROJECT_COLUMNS, PROFILE_COLUMNS
 from asterion.sources import ledger_batches as LB
+from asterion.operators.ledger import events_to_ledger
 from asterion.sources import webhooks as WH
+from asterion.sources.tables import spread
 from asterion.streaming.sinks import read_batches, run_stream, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
@@ -45,14 +47,21 @@ def _part(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFram
 
 # --- ledger ----------------------------------------------------------------------
 
+def write_deliveries(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Parse a micro-batch of deliveries once; write its ledger rows and its rejects."""
+    fields = WH.delivery_fields(spread(batch)).persist()
+    rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+    write_batch(rejects, _path(root, "star_event_rejects"), batch_id)
+    ledger = events_to_ledger(fields.where(F.col("reason").isNull()))
+    write_batch(ledger, _path(root, "star_ledger"), batch_id, ["starred_at"])
+    fields.unpersist()
+
+
 def ledger_handler(root: str):
     """foreachBatch body: valid deliveries to ledger rows, invalid ones to quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(WH.webhook_ledger_rows(batch), _path(root, "star_ledger"), batch_id, ["starred_at"])
-        write_batch(WH.validate_star_events(batch), _path(root, "star_event_rejects"), batch_id)
-        batch.unpersist()
+        write_deliveries(batch, root, batch_id)
 
     return handle
 
@@ -66,7 +75,7 @@ def batches_handler(root: str):
     """foreachBatch body: valid posted records to the ledger, the rest to quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         records = LB.ingest_ledger_batches(batch).select(*LEDGER_COLUMNS)
         write_batch(records, _path(root, "star_ledger"), f"posted-{batch_id}", ["starred_at"])
         write_batch(LB.validate_ledger_batches(batch), _path(root, "ledger_rejects"), batch_id)
@@ -228,10 +237,7 @@ def cascade_handler(root: str, listings: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        write_batch(WH.validate_star_events(batch), _path(root, "star_event_rejects"), batch_id)
-        write_batch(WH.webhook_ledger_rows(batch), _path(root, "star_ledger"), batch_id, ["starred_at"])
-        batch.unpersist()
+        write_deliveries(batch, root, batch_id)
         ledger = _part(spark, root, "star_ledger", batch_id)
         write_batch(TS.daily_stars(ledger), _path(root, "daily_stars"), batch_id)
         projects = P.enrich_stargazers(ledger, listings)
