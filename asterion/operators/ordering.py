@@ -32,9 +32,20 @@ def add_position(df: DataFrame, order: list[Column | str], name: str = "position
     )
 
 
+# Largest k numbered in a single task; beyond it top_k numbers in parallel.
+TOP_K_IN_ONE_TASK = 100_000
+
+
 def top_k(df: DataFrame, order: list[Column | str], k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1 (planned as a take-ordered)."""
+    """The first ``k`` rows in ``order``, numbered from 1.
+
+    Small ``k`` plans as a take-ordered (each task keeps its best ``k``); a very
+    large ``k`` is numbered with :func:`add_position` and cut, so no single task
+    ever holds more than ``TOP_K_IN_ONE_TASK`` rows.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if k > TOP_K_IN_ONE_TASK:
+        return add_position(df, order_cols, name).where(F.col(name) <= k)
     head = df.orderBy(*order_cols).limit(k)
     # At most k rows remain, so numbering them in one task is cheap.
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))

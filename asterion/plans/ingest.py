@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from asterion.config import new_workspace, use_utc
 from asterion.operators import ledger as L
+from asterion.operators.joins import salted_join
 from asterion.schemas import LEDGER_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import stargazer_pages as SP
@@ -121,7 +122,8 @@ def backfill_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     The first frame has ``run_id, repo_full_name, cutoff, loaded`` and the
     stargazer columns; the second ``run_id, repo_full_name, cutoff, loaded``.
     """
-    with_cutoff = pages.join(run_cutoffs(pages), "run_id")
+    cutoffs = run_cutoffs(pages).withColumnRenamed("run_id", "_cut_run")
+    with_cutoff = salted_join(pages, cutoffs, "run_id", "_cut_run").drop("_cut_run")
     walked = SP.walk_pages(with_cutoff, F.col("cutoff"))
     kept = walked.where(F.col("page") < F.col("stop_page")).select(
         "run_id", "repo_full_name", "cutoff", (~F.col("stop_failed")).alias("loaded"),
@@ -148,7 +150,9 @@ def backfill_ledger(pages: DataFrame, ledger_path: str, load: str) -> DataFrame:
         F.lit(1).cast("long").alias("stars_added"),
         F.concat(F.lit(f"{load}-run"), F.col("run_id").cast("string")).alias(LOAD_COLUMN),
     )
-    (to_write.repartition(LOAD_COLUMN).sortWithinPartitions(LOAD_COLUMN, "starred_at")
+    # No shuffle by run: a large run would land in one task. Each task writes
+    # one sorted file per run it holds.
+    (to_write.sortWithinPartitions(LOAD_COLUMN, "starred_at")
      .write.mode("append").partitionBy(LOAD_COLUMN).parquet(ledger_path))
     spark = pages.sparkSession
     try:

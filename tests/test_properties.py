@@ -95,3 +95,13 @@ def test_date_filter_reaches_the_scan(spark, small_dir):
     ledger = spark.read.parquet(f"{small_dir}/star_ledger.parquet")
     plan = _plan(filter_date_range(ledger, "2022-01-01 00:00:00", "2022-12-31 00:00:00"))
     assert "PushedFilters: [IsNotNull(starred_at), GreaterThanOrEqual(starred_at" in plan
+
+
+def test_top_k_large_path_matches_small_path(spark, projects, monkeypatch):
+    from asterion.operators import ordering
+
+    keys = projects.select("stargazer_login", "repo_name", "starred_at").distinct()
+    order = [F.col("stargazer_login").desc(), "repo_name", "starred_at"]
+    small = rows(ordering.top_k(keys, order, 50))
+    monkeypatch.setattr(ordering, "TOP_K_IN_ONE_TASK", 10)
+    assert rows(ordering.top_k(keys, order, 50)) == small
