@@ -22,3 +22,32 @@ def key_metrics(ledger: DataFrame, projects: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("languages_used"))
     )
     return stars.crossJoin(repos).crossJoin(langs)
+
+
+def daily_star_churn(ledger: DataFrame) -> DataFrame:
+    """Per UTC day with ledger rows: stars given, stars withdrawn and the net.
+
+    Columns: ``day, stars, unstars, net_stars``. Net stars alone hide churn: a
+    day with 50 stars and 50 unstars looks like a quiet day.
+    """
+    return ledger.groupBy(F.date_trunc("day", F.col("starred_at")).alias("day")).agg(
+        F.count(F.when(F.col("stars_added") > 0, F.lit(1))).cast("long").alias("stars"),
+        F.count(F.when(F.col("stars_added") < 0, F.lit(1))).cast("long").alias("unstars"),
+        F.sum("stars_added").cast("long").alias("net_stars"),
+    )
+
+
+def rejects_summary(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined input per source and reason: ``source, reason, rows``.
+
+    ``rejects`` maps a source name to a frame with a ``reason`` column.
+    """
+    parts = [
+        df.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        .select(F.lit(name).alias("source"), "reason", "rows")
+        for name, df in rejects.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -44,6 +44,8 @@ WITH_SQL = [
     (ingest.validate_ledger_batches, ingest.VALIDATE_LEDGER_BATCHES_SQL),
     (ingest.ingest_ledger_batches, ingest.INGEST_LEDGER_BATCHES_SQL),
     (pipelines.stars_over_time_by_repository, pipelines.STARS_OVER_TIME_BY_REPOSITORY_SQL),
+    (summary.daily_star_churn, summary.DAILY_STAR_CHURN_SQL),
+    (summary.ingest_rejects_summary, summary.INGEST_REJECTS_SUMMARY_SQL),
 ]
 
 
