@@ -85,7 +85,7 @@ def build_developer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_workspace(spark, "developer_profiles") + "/developer_profiles"
     return materialize_view(
         profiles.select("position", *PROFILE_COLUMNS), path,
-        order_by=["position"], name="developer_profiles", global_order=True,
+        order_by=["position"], name="developer_profiles",
     )
 
 

@@ -89,7 +89,7 @@ def developer_profiles_from_listings(spark: SparkSession, data_dir: str) -> Data
     workspace = new_workspace(spark, "developer_profiles_from_listings")
     deduped = _enrich_and_dedup(spark, data_dir, workspace)
     profiles = D.sort_profiles(D.developer_profiles(deduped)).select("position", *PROFILE_COLUMNS)
-    return materialize_view(profiles, f"{workspace}/developer_profiles", order_by=["position"], global_order=True)
+    return materialize_view(profiles, f"{workspace}/developer_profiles", order_by=["position"])
 
 
 def ranked_languages_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,6 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = materialize_view(
         D.sort_profiles(D.developer_profiles(deduped)).select("position", *PROFILE_COLUMNS),
         f"{workspace}/developer_profiles", order_by=["position"], name="developer_profiles",
-        global_order=True,
     )
     daily = materialize_view(
         TS.daily_stars_view(ledger), f"{workspace}/daily_stars_view",

@@ -75,7 +75,8 @@ def materialize_view(
 
     ``global_order`` sorts the whole table (for small, aggregated views whose
     readers expect stored order); otherwise rows are sorted within files only,
-    which needs no extra shuffle. With ``name`` the table is also registered in
+    which needs no extra shuffle. Input that is already range-partitioned on
+    ``order_by`` (as numbered profiles are) is stored in global order either way. With ``name`` the table is also registered in
     the session catalog, so ``drop_view`` can remove it from there.
     """
     spark = df.sparkSession
