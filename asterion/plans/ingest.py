@@ -303,3 +303,77 @@ SELECT batch_id, CAST(NULL AS INTEGER) AS element, 'bad_json' AS reason FROM b W
 INGEST_LEDGER_BATCHES_SQL = "WITH " + BATCH_RECORDS_CTE + """
 SELECT batch_id, starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
 """
+
+# Backfill pages: earliest fetch per (run, page), page flags, each run's stop page
+# and the stargazers kept before it. `{cutoff}` is a SQL expression over the
+# run's pages (or NULL for no cutoff).
+BACKFILL_CTE = """
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at, fetch_id) AS rn
+        FROM stargazer_pages) WHERE rn = 1
+), cutoffs AS (
+    SELECT run_id, {cutoff} AS cutoff FROM stargazer_pages GROUP BY run_id
+), parsed AS (
+    SELECT f.run_id, f.repo_full_name, f.page, c.cutoff,
+           CASE WHEN f.status = 200 AND json_valid(f.body) AND json_type(f.body) = 'ARRAY'
+                THEN from_json(f.body, '["JSON"]') END AS els
+    FROM firsts f JOIN cutoffs c ON f.run_id = c.run_id
+), elements AS (
+    SELECT run_id, page, e,
+           CASE WHEN regexp_full_match(e->>'$.starred_at', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+                THEN CAST(try_strptime(e->>'$.starred_at', '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END AS ts
+    FROM (SELECT run_id, page, unnest(els) AS e FROM parsed WHERE els IS NOT NULL)
+), page_flags AS (
+    SELECT p.run_id, p.page, p.repo_full_name, p.cutoff,
+           p.els IS NULL OR EXISTS (
+               SELECT 1 FROM elements x WHERE x.run_id = p.run_id AND x.page = p.page
+                 AND (x.e IS NULL OR json_type(x.e) <> 'OBJECT' OR x.ts IS NULL
+                      OR (x.e->>'$.user.login') IS NULL)) AS failed,
+           len(p.els) = 0 AS empty,
+           p.cutoff IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM elements x WHERE x.run_id = p.run_id AND x.page = p.page
+                 AND x.ts < p.cutoff) AS past
+    FROM parsed p
+), candidates AS (
+    SELECT run_id, page, failed FROM page_flags WHERE failed OR COALESCE(empty, FALSE) OR past
+    UNION ALL
+    SELECT f.run_id, f.page + 1, FALSE FROM page_flags f
+    WHERE NOT EXISTS (SELECT 1 FROM page_flags g WHERE g.run_id = f.run_id AND g.page = f.page + 1)
+    UNION ALL
+    SELECT run_id, 1, FALSE FROM page_flags GROUP BY run_id HAVING min(page) > 1
+), stops AS (
+    SELECT run_id, arg_min(page, (page, failed)) AS stop_page, arg_min(failed, (page, failed)) AS stop_failed
+    FROM candidates GROUP BY run_id
+), kept AS (
+    SELECT f.run_id, f.repo_full_name, f.page, f.cutoff, s.stop_failed, x.ts AS starred_at,
+           x.e->>'$.user.login' AS login, x.e->>'$.user.avatar_url' AS avatar_url,
+           x.e->>'$.user.repos_url' AS repos_url
+    FROM page_flags f
+    JOIN stops s ON f.run_id = s.run_id
+    JOIN elements x ON x.run_id = f.run_id AND x.page = f.page
+    WHERE f.page < s.stop_page AND (f.cutoff IS NULL OR x.ts < f.cutoff)
+)"""
+
+READ_STARGAZER_PAGES_SQL = "WITH " + BACKFILL_CTE.format(cutoff="CAST(NULL AS TIMESTAMPTZ)") + """
+SELECT run_id, repo_full_name, page, starred_at, login, avatar_url, repos_url FROM kept
+"""
+
+# Default cutoff of a run: 18:00:00 UTC on the day before its earliest fetch.
+RUN_CUTOFF_SQL = "date_trunc('day', min(fetched_at)) - INTERVAL 6 HOURS"
+
+BACKFILL_STARGAZERS_SQL = "WITH " + BACKFILL_CTE.format(cutoff=RUN_CUTOFF_SQL) + """
+SELECT r.run_id, r.repo_full_name, r.cutoff,
+       CASE WHEN s.stop_failed THEN 'failed' ELSE 'loaded' END AS status,
+       CAST(CASE WHEN s.stop_failed THEN 0
+                 ELSE (SELECT count(*) FROM kept k WHERE k.run_id = r.run_id) END AS BIGINT) AS rows_written
+FROM (SELECT DISTINCT run_id, repo_full_name, cutoff FROM page_flags) r JOIN stops s ON r.run_id = s.run_id
+"""
+
+UNION_LEDGERS_SQL = "WITH " + WEBHOOK_LEDGER_CTE + "," + BATCH_RECORDS_CTE + "," + BACKFILL_CTE.format(
+    cutoff=RUN_CUTOFF_SQL) + """
+SELECT starred_at, login, avatar_url, repos_url, stars_added FROM star_ledger
+UNION ALL SELECT * FROM webhook_ledger
+UNION ALL SELECT starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
+UNION ALL SELECT starred_at, login, avatar_url, repos_url, CAST(1 AS BIGINT) FROM kept WHERE NOT stop_failed
+"""
