@@ -370,10 +370,13 @@ SELECT r.run_id, r.repo_full_name, r.cutoff,
 FROM (SELECT DISTINCT run_id, repo_full_name, cutoff FROM page_flags) r JOIN stops s ON r.run_id = s.run_id
 """
 
-UNION_LEDGERS_SQL = "WITH " + WEBHOOK_LEDGER_CTE + "," + BATCH_RECORDS_CTE + "," + BACKFILL_CTE.format(
-    cutoff=RUN_CUTOFF_SQL) + """
-SELECT starred_at, login, avatar_url, repos_url, stars_added FROM star_ledger
-UNION ALL SELECT * FROM webhook_ledger
-UNION ALL SELECT starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
-UNION ALL SELECT starred_at, login, avatar_url, repos_url, CAST(1 AS BIGINT) FROM kept WHERE NOT stop_failed
-"""
+# The stored ledger plus the rows of all three feeds, as `all_ledger`.
+UNION_LEDGERS_CTE = WEBHOOK_LEDGER_CTE + "," + BATCH_RECORDS_CTE + "," + BACKFILL_CTE.format(
+    cutoff=RUN_CUTOFF_SQL) + """, all_ledger AS (
+    SELECT starred_at, login, avatar_url, repos_url, stars_added FROM star_ledger
+    UNION ALL SELECT * FROM webhook_ledger
+    UNION ALL SELECT starred_at, login, avatar_url, repos_url, stars_added FROM checked WHERE reason IS NULL
+    UNION ALL SELECT starred_at, login, avatar_url, repos_url, CAST(1 AS BIGINT) FROM kept WHERE NOT stop_failed
+)"""
+
+UNION_LEDGERS_SQL = "WITH " + UNION_LEDGERS_CTE + " SELECT * FROM all_ledger"

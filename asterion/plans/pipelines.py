@@ -19,8 +19,15 @@ from asterion.operators import languages as LG
 from asterion.operators import ledger as L
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.plans.ingest import LEDGER_SORT, STAR_DELIVERIES_CTE, backfill_ledger, write_webhook_ledger
-from asterion.plans.projects import current_listings
+from asterion.plans.ingest import (
+    LEDGER_SORT,
+    STAR_DELIVERIES_CTE,
+    UNION_LEDGERS_CTE,
+    backfill_ledger,
+    write_webhook_ledger,
+)
+from asterion.plans.projects import ENRICHED_CTE, current_listings
+from asterion.plans.sql import LANGUAGE_STATS_CTE, PROFILES_CTE, deduped_from
 from asterion.schemas import LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
@@ -154,3 +161,36 @@ SELECT s.repo_full_name, s.day, CAST(COALESCE(d.stars_in_period, 0) AS BIGINT) A
            AS cumulative_stars
 FROM spine s LEFT JOIN days d ON s.repo_full_name = d.repo_full_name AND s.day = d.day
 """
+
+
+STARS_OVER_TIME_FROM_RAW_SQL = "WITH " + UNION_LEDGERS_CTE + """, buckets AS (
+    SELECT date_trunc('day', starred_at) AS period, SUM(stars_added) AS stars_in_period
+    FROM all_ledger GROUP BY 1
+), spine AS (
+    SELECT unnest(generate_series(min(period), max(period), INTERVAL 1 DAY)) AS period
+    FROM buckets HAVING count(*) > 0
+)
+SELECT s.period,
+       CAST(COALESCE(b.stars_in_period, 0) AS BIGINT) AS stars_in_period,
+       CAST(SUM(COALESCE(b.stars_in_period, 0)) OVER (ORDER BY s.period) AS BIGINT) AS cumulative_stars
+FROM spine s LEFT JOIN buckets b ON s.period = b.period
+"""
+
+DEVELOPER_PROFILES_FROM_LISTINGS_SQL = "WITH " + ENRICHED_CTE + "," + deduped_from("enriched") + "," + PROFILES_CTE + """
+SELECT row_number() OVER (ORDER BY total_stars, total_watchers, most_popular_repo_stars,
+                                   developer_login) AS position, *
+FROM profiles
+"""
+
+RANKED_LANGUAGES_FROM_LISTINGS_SQL = "WITH " + ENRICHED_CTE + "," + deduped_from("enriched") + "," + LANGUAGE_STATS_CTE + """
+SELECT row_number() OVER (ORDER BY total_projects DESC, language ASC) AS position, * FROM stats
+"""
+
+REBUILD_DERIVED_TABLES_SQL = "WITH " + deduped_from("stargazer_projects") + """,
+days AS (SELECT DISTINCT date_trunc('day', starred_at) AS d FROM star_ledger)
+SELECT 'projects_deduped' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dd
+UNION ALL SELECT 'language_state', CAST(count(DISTINCT language) AS BIGINT) FROM dd
+UNION ALL SELECT 'developer_profiles', CAST(count(DISTINCT stargazer_login) AS BIGINT) FROM dd
+UNION ALL SELECT 'daily_stars_view',
+       CAST(COALESCE(date_diff('day', min(d), max(d)) + 1, 0) AS BIGINT) FROM days
+"""

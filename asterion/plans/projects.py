@@ -131,3 +131,22 @@ WHERE status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <
           OR json_extract(e, '$.created_at') IS NULL OR json_type(e, '$.created_at') = 'NULL'
           OR json_extract(e, '$.updated_at') IS NULL OR json_type(e, '$.updated_at') = 'NULL')
 """
+
+PARSE_REPO_LISTINGS_SQL = "WITH " + LISTING_CTE + """
+SELECT url, page, fetched_at, r.name AS repo_name, r.full_name AS repo_full_name,
+       r.description AS repo_description, r.html_url AS repo_url,
+       r.stargazers_count AS repo_stars, r.watchers_count AS repo_watchers,
+       COALESCE(NULLIF(r.language, ''), 'Multiple Languages') AS language, r.size AS repo_size_kb,
+       CAST(r.created_at AS TIMESTAMPTZ) AS created_at, CAST(r.updated_at AS TIMESTAMPTZ) AS updated_at
+FROM (SELECT url, page, fetched_at, unnest(repos) AS r FROM usable)
+"""
+
+# Project rows of the stored ledger enriched from the stored listings.
+ENRICHED_CTE = LISTING_CTE + """, enriched AS (
+    SELECT l.starred_at, l.login AS stargazer_login, x.name AS repo_name, x.full_name AS repo_full_name,
+           x.description AS repo_description, x.html_url AS repo_url,
+           x.stargazers_count AS repo_stars, x.watchers_count AS repo_watchers,
+           COALESCE(NULLIF(x.language, ''), 'Multiple Languages') AS language,
+           x.size AS repo_size_kb
+    FROM star_ledger l JOIN listing x ON l.repos_url = x.url
+)"""

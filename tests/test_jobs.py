@@ -46,6 +46,16 @@ WITH_SQL = [
     (pipelines.stars_over_time_by_repository, pipelines.STARS_OVER_TIME_BY_REPOSITORY_SQL),
     (summary.daily_star_churn, summary.DAILY_STAR_CHURN_SQL),
     (summary.ingest_rejects_summary, summary.INGEST_REJECTS_SUMMARY_SQL),
+    (ingest.read_stargazer_pages, ingest.READ_STARGAZER_PAGES_SQL),
+    (ingest.backfill_stargazers, ingest.BACKFILL_STARGAZERS_SQL),
+    (ingest.union_ledgers, ingest.UNION_LEDGERS_SQL),
+    (projects.parse_repo_listings, projects.PARSE_REPO_LISTINGS_SQL),
+    (pipelines.stars_over_time_from_raw, pipelines.STARS_OVER_TIME_FROM_RAW_SQL),
+    (pipelines.developer_profiles_from_listings, pipelines.DEVELOPER_PROFILES_FROM_LISTINGS_SQL),
+    (pipelines.ranked_languages_from_listings, pipelines.RANKED_LANGUAGES_FROM_LISTINGS_SQL),
+    (pipelines.rebuild_derived_tables, pipelines.REBUILD_DERIVED_TABLES_SQL),
+    (streams.stream_star_analytics, streams.STREAM_STAR_ANALYTICS_SQL),
+    (streams.stream_ledger_batches, streams.STREAM_LEDGER_BATCHES_SQL),
 ]
 
 
