@@ -380,3 +380,8 @@ UNION_LEDGERS_CTE = WEBHOOK_LEDGER_CTE + "," + BATCH_RECORDS_CTE + "," + BACKFIL
 )"""
 
 UNION_LEDGERS_SQL = "WITH " + UNION_LEDGERS_CTE + " SELECT * FROM all_ledger"
+
+FETCH_REPO_LISTINGS_SQL = """
+SELECT url, page, status, body FROM repo_listings
+WHERE url IN (SELECT repos_url FROM star_ledger)
+"""
