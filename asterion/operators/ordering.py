@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 def add_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... in ``order`` (which must be a strict total order)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id())
+    # An explicit range count keeps adaptive execution from coalescing this
+    # exchange, so every branch below sees the same partition ids.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
     )
-    sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),

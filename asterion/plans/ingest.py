@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterion.config import new_workspace, use_utc
+from asterion.functions.time import previous_evening_cutoff
 from asterion.operators import ledger as L
 from asterion.operators.joins import salted_join
 from asterion.schemas import LEDGER_COLUMNS
@@ -111,9 +112,7 @@ def read_stargazer_pages(spark: SparkSession, data_dir: str, before=None) -> Dat
 
 def run_cutoffs(pages: DataFrame) -> DataFrame:
     """Per run: 18:00:00 UTC on the day before its earliest fetch."""
-    return pages.groupBy("run_id").agg(
-        (F.date_trunc("day", F.min("fetched_at")) - F.expr("INTERVAL 6 HOURS")).alias("cutoff")
-    )
+    return pages.groupBy("run_id").agg(previous_evening_cutoff(F.min("fetched_at")).alias("cutoff"))
 
 
 def backfill_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
