@@ -28,10 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     everything up to the first shuffle (JSON parsing, partial aggregation) would
     run there. Large tables arrive in many splits and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext leave the frame as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def append_table(
