@@ -41,33 +41,37 @@ ORGANIZATION = _struct(
     ).split()]
 )
 
-_REPO_LINKS = (
-    "url html_url forks_url keys_url collaborators_url teams_url hooks_url "
-    "issue_events_url events_url assignees_url branches_url tags_url blobs_url "
-    "git_tags_url git_refs_url trees_url statuses_url languages_url stargazers_url "
-    "contributors_url subscribers_url subscription_url commits_url git_commits_url "
-    "comments_url issue_comment_url contents_url compare_url merges_url archive_url "
-    "downloads_url issues_url pulls_url milestones_url notifications_url labels_url "
-    "releases_url deployments_url git_url ssh_url clone_url svn_url"
-).split()
-
-# Starred repository as a webhook carries it (79 fields).
-REPOSITORY = _struct(
-    [("id", L), ("node_id", S), ("name", S), ("full_name", S), ("private", B),
-     ("owner", ACCOUNT), ("description", S), ("fork", B)]
-    + [(f, S) for f in _REPO_LINKS]
-    + [("created_at", S), ("updated_at", S), ("pushed_at", S), ("homepage", S)]
-    + [(f, L) for f in "size stargazers_count watchers_count".split()]
-    + [("language", S)]
-    + [(f, B) for f in "has_issues has_projects has_downloads has_wiki has_pages has_discussions".split()]
-    + [("forks_count", L), ("mirror_url", S)]
-    + [(f, B) for f in "archived disabled".split()]
-    + [("open_issues_count", L), ("license", LICENSE)]
-    + [(f, B) for f in "allow_forking is_template web_commit_signoff_required".split()]
-    + [("topics", T.ArrayType(S)), ("visibility", S)]
-    + [(f, L) for f in "forks open_issues watchers".split()]
-    + [("default_branch", S)]
-)
+# Starred repository as a webhook carries it: 79 fields, in payload order.
+_REPOSITORY_FIELDS = """
+id long, node_id string, name string, full_name string, private boolean, owner account,
+html_url string, description string, fork boolean, url string, forks_url string,
+keys_url string, collaborators_url string, teams_url string, hooks_url string,
+issue_events_url string, events_url string, assignees_url string, branches_url string,
+tags_url string, blobs_url string, git_tags_url string, git_refs_url string,
+trees_url string, statuses_url string, languages_url string, stargazers_url string,
+contributors_url string, subscribers_url string, subscription_url string,
+commits_url string, git_commits_url string, comments_url string,
+issue_comment_url string, contents_url string, compare_url string, merges_url string,
+archive_url string, downloads_url string, issues_url string, pulls_url string,
+milestones_url string, notifications_url string, labels_url string,
+releases_url string, deployments_url string, created_at string, updated_at string,
+pushed_at string, git_url string, ssh_url string, clone_url string, svn_url string,
+homepage string, size long, stargazers_count long, watchers_count long,
+language string, has_issues boolean, has_projects boolean, has_downloads boolean,
+has_wiki boolean, has_pages boolean, has_discussions boolean, forks_count long,
+mirror_url string, archived boolean, disabled boolean, open_issues_count long,
+license license, allow_forking boolean, is_template boolean,
+web_commit_signoff_required boolean, topics array, visibility string, forks long,
+open_issues long, watchers long, default_branch string
+"""
+_TYPES = {
+    "long": L, "string": S, "boolean": B,
+    "account": ACCOUNT, "license": LICENSE, "array": T.ArrayType(S),
+}
+REPOSITORY = _struct([
+    (name, _TYPES[kind])
+    for name, kind in (f.split() for f in _REPOSITORY_FIELDS.replace("\n", " ").split(",") if f.strip())
+])
 
 # Body of a `star` webhook delivery.
 STAR_EVENT = _struct(
