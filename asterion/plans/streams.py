@@ -55,7 +55,7 @@ def _replayed_deduped(spark: SparkSession, data_dir: str, root: str) -> DataFram
     """The deduplicated projects written as several files and read back as a stream."""
     path = f"{root}/deduped_input"
     deduped = deduped_projects(spark, data_dir)
-    deduped.repartition(REPLAY_FILES).write.mode("overwrite").parquet(path)
+    deduped.repartition(REPLAY_FILES).write.mode("errorifexists").parquet(path)
     return stream_files(spark, path, spark.read.parquet(path).schema, files_per_batch=1)
 
 

@@ -1,13 +1,19 @@
 """Stored tables: scan inputs, append base tables, (re)build derived tables.
 
-Base tables are append-only. Each append lands in its own ``load_id=<id>``
-folder and overwrites only that folder, so re-running a load with the same id
-(a task retry, a replayed micro-batch, a rerun job) replaces its own rows
-instead of adding them twice. Derived tables are replaced as a whole.
+Nothing here deletes files. Base tables are append-only: each append lands in
+its own ``load_id=<id>`` folder, written once (task retries are absorbed by
+Spark's commit protocol, so a load is either wholly there or absent). A derived
+table is replaced by writing a new ``build=<version>`` folder and pointing the
+catalog entry and readers at the newest build; earlier builds are left to the
+storage's retention rules.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +55,7 @@ def append_table(
     """
     out = f"{path.rstrip('/')}/{LOAD_COLUMN}={load_id}"
     writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
-    (writer_df.write.mode("overwrite")
+    (writer_df.write.mode("errorifexists")
      .option("parquet.block.size", 64 * 1024 * 1024)
      .parquet(out))
     return out
@@ -58,12 +64,42 @@ def append_table(
 def scan_table(spark: SparkSession, path: str, loads: list | None = None) -> DataFrame:
     """Read a base table written by :func:`append_table`, optionally only some loads.
 
-    The ``load_id`` folder column is dropped; filtering on it prunes folders.
+    With ``loads`` only those folders are listed and read. The ``load_id``
+    folder column is never returned.
     """
-    df = spark.read.option("basePath", path).parquet(path)
+    root = path.rstrip("/")
     if loads is not None:
-        df = df.where(F.col(LOAD_COLUMN).cast("string").isin([str(x) for x in loads]))
-    return df.drop(LOAD_COLUMN)
+        return spark.read.parquet(*[f"{root}/{LOAD_COLUMN}={x}" for x in loads])
+    return spark.read.option("basePath", root).parquet(root).drop(LOAD_COLUMN)
+
+
+def new_version() -> str:
+    """A folder version that sorts by creation time and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_versions(spark: SparkSession, path: str, level: str, within: str | None = None) -> dict[str, str]:
+    """Newest ``<level>=<version>`` folder under each ``<within>=<key>`` folder of ``path``.
+
+    Reads only the file listing (no data). Returns ``{key: version}``; the key is
+    ``""`` when ``within`` is None.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:  # nothing written yet
+        return {}
+    pattern = re.compile(
+        (rf"/{within}=([^/]+)" if within else "") + rf"/{level}=([^/]+)/"
+    )
+    newest: dict[str, str] = {}
+    for f in files:
+        m = pattern.search(f)
+        if not m:
+            continue
+        key, version = (m.group(1), m.group(2)) if within else ("", m.group(1))
+        if version > newest.get(key, ""):
+            newest[key] = version
+    return newest
 
 
 def materialize_view(
@@ -73,7 +109,7 @@ def materialize_view(
     name: str | None = None,
     global_order: bool = False,
 ) -> DataFrame:
-    """Replace the derived table at ``path`` with ``df`` and return it, read back.
+    """Make ``df`` the newest build of the derived table at ``path``; return it, read back.
 
     ``global_order`` sorts the whole table (for small, aggregated views whose
     readers expect stored order); otherwise rows are sorted within files only,
@@ -84,18 +120,27 @@ def materialize_view(
     spark = df.sparkSession
     if order_by:
         df = df.orderBy(*order_by) if global_order else df.sortWithinPartitions(*order_by)
-    df.write.mode("overwrite").parquet(path)
+    build = f"{path.rstrip('/')}/build={new_version()}"
+    df.write.mode("errorifexists").parquet(build)
     if name:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=path, source="parquet")
-    out = spark.read.parquet(path)
+        spark.catalog.createTable(name, path=build, source="parquet")
+    out = spark.read.parquet(build)
     return out.orderBy(*order_by) if order_by and global_order else out
 
 
+def read_view(spark: SparkSession, path: str) -> DataFrame:
+    """The newest build of the derived table at ``path``."""
+    newest = latest_versions(spark, path, "build")
+    if not newest:
+        raise FileNotFoundError(f"no build of a derived table under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/build={newest['']}")
+
+
 def drop_view(spark: SparkSession, name: str) -> None:
     """Drop a derived table from the session catalog.
 
-    The table is registered as external, so its files are left in place for the
+    The table is registered as external, so its builds are left in place for the
     storage's own retention rules.
     """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")

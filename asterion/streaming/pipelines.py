@@ -27,7 +27,7 @@ from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROJECT_COLUMNS, PROFILE_CO
 from asterion.sources import ledger_batches as LB
 from asterion.operators.ledger import events_to_ledger
 from asterion.sources import webhooks as WH
-from asterion.sources.tables import spread
+from asterion.sources.tables import new_version, spread
 from asterion.streaming.sinks import read_batches, run_stream, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
@@ -41,20 +41,20 @@ def _checkpoint(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{name}"
 
 
-def _part(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(f"{_path(root, table)}/batch_id={batch_id}")
-
-
 # --- ledger ----------------------------------------------------------------------
 
-def write_deliveries(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Parse a micro-batch of deliveries once; write its ledger rows and its rejects."""
+def write_deliveries(batch: DataFrame, root: str, batch_id: int) -> str:
+    """Parse a micro-batch of deliveries once; write its ledger rows and its rejects.
+
+    Returns the folder holding this attempt's ledger rows.
+    """
     fields = WH.delivery_fields(spread(batch)).persist()
     rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
     write_batch(rejects, _path(root, "star_event_rejects"), batch_id)
     ledger = events_to_ledger(fields.where(F.col("reason").isNull()))
-    write_batch(ledger, _path(root, "star_ledger"), batch_id, ["starred_at"])
+    folder = write_batch(ledger, _path(root, "star_ledger"), batch_id, ["starred_at"])
     fields.unpersist()
+    return folder
 
 
 def ledger_handler(root: str):
@@ -102,9 +102,9 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def store_listings(listings: DataFrame, root: str) -> DataFrame:
     """Write the enrichment lookup once for a pipeline and return it, read back."""
-    path = _path(root, "current_listings")
-    listings.write.mode("overwrite").parquet(path)
-    return listings.sparkSession.read.parquet(path)
+    folder = f"{_path(root, 'current_listings')}/build={new_version()}"
+    listings.write.mode("errorifexists").parquet(folder)
+    return listings.sparkSession.read.parquet(folder)
 
 
 def projects_handler(root: str, listings: DataFrame):
@@ -237,14 +237,13 @@ def cascade_handler(root: str, listings: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_deliveries(batch, root, batch_id)
-        ledger = _part(spark, root, "star_ledger", batch_id)
+        ledger = spark.read.parquet(write_deliveries(batch, root, batch_id))
         write_batch(TS.daily_stars(ledger), _path(root, "daily_stars"), batch_id)
         projects = P.enrich_stargazers(ledger, listings)
-        write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
-        deduped_all = P.dedup_projects(_part(spark, root, "stargazer_projects", batch_id))
-        write_batch(deduped_all, _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
-        deduped = _part(spark, root, "projects_deduped", batch_id)
+        folder = write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
+        deduped_all = P.dedup_projects(spark.read.parquet(folder))
+        folder = write_batch(deduped_all, _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
+        deduped = spark.read.parquet(folder)
         fresh = new_keys(spark, root, deduped, batch_id).persist()
         write_batch(LG.language_state(fresh), _path(root, "language_state"), batch_id)
         write_batch(D.profile_state(fresh), _path(root, "developer_state"), batch_id)

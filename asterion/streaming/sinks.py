@@ -1,33 +1,46 @@
-"""Replay-safe micro-batch tables."""
+"""Replay-safe micro-batch tables, without deleting anything.
+
+Each attempt at a micro-batch writes a new ``batch_id=<N>/attempt=<version>``
+folder. Readers take only the newest attempt of every batch, so a replayed batch
+(same id after a failure or restart) supersedes its earlier attempt instead of
+adding to it, and a failed attempt that never committed is simply not there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from asterion.sources.tables import latest_versions, new_version
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows of a table, replacing that batch's earlier attempt."""
+def write_batch(df: DataFrame, path: str, batch_id, sort_by: list[str] | None = None) -> str:
+    """Write one attempt at a micro-batch's rows of a table; returns the folder written."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    folder = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={new_version()}"
+    out.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame:
-    """All micro-batch parts of a table (only ids below ``before`` when given).
+    """The newest attempt of every micro-batch of a table (only ids below ``before``).
 
     Returns an empty frame of ``schema`` when nothing was written yet.
     """
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except Exception:
+    root = path.rstrip("/")
+    newest = latest_versions(spark, root, ATTEMPT_COLUMN, within=BATCH_COLUMN)
+    folders = [
+        f"{root}/{BATCH_COLUMN}={b}/{ATTEMPT_COLUMN}={a}"
+        for b, a in sorted(newest.items())
+        if before is None or (b.isdigit() and int(b) < before)
+    ]
+    if not folders:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no micro-batch written under {path}")
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
-    return df.drop(BATCH_COLUMN)
+    return spark.read.parquet(*folders)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):

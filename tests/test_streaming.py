@@ -19,7 +19,7 @@ def split_into_files(df, path, parts):
     """Write ``df`` as ``parts`` files in reverse arrival order (out of order on purpose)."""
     ordered = df.withColumn("_k", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
     for k in range(parts):
-        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("overwrite").parquet(
+        ordered.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(
             f"{path}/part-{parts - k:03d}"
         )
     return sorted(glob.glob(f"{path}/part-*/*.parquet"))
