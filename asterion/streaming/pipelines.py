@@ -87,8 +87,8 @@ def batches_handler(root: str):
 def stream_ledger_batches(batches: DataFrame, root: str, available_now: bool = True):
     """Feed posted ledger batches into the same ledger the live stream writes.
 
-    Its parts are named ``batch_id=posted-<N>`` so the two streams never
-    overwrite each other's micro-batches.
+    Its parts are named ``batch_id=posted-<N>`` so a reader never mistakes one
+    stream's micro-batch for a newer attempt at the other's.
     """
     return run_stream(batches, batches_handler(root), _checkpoint(root, "ledger_batches"), available_now)
 
