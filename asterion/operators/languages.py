@@ -36,6 +36,15 @@ def language_state(deduped: DataFrame) -> DataFrame:
     )
 
 
+def combine_language_state(state: DataFrame) -> DataFrame:
+    """Merge partial states into one state row per language (still mergeable)."""
+    return state.groupBy("language").agg(
+        F.sum("total_projects").cast("long").alias("total_projects"),
+        F.sum("total_repo_size_kb").cast("long").alias("total_repo_size_kb"),
+        F.theta_union_agg("developer_state", SKETCH_LG_NOM_ENTRIES).alias("developer_state"),
+    )
+
+
 def merge_language_state(state: DataFrame) -> DataFrame:
     """Finish any number of partial states into final statistics per language."""
     merged = state.groupBy("language").agg(

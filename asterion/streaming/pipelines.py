@@ -28,7 +28,7 @@ from asterion.sources import ledger_batches as LB
 from asterion.operators.ledger import events_to_ledger
 from asterion.sources import webhooks as WH
 from asterion.sources.tables import new_version, spread
-from asterion.streaming.sinks import read_batches, run_stream, write_batch
+from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
 
@@ -257,3 +257,37 @@ def stream_star_analytics(webhooks: DataFrame, listings: DataFrame, root: str, a
     and all four derived tables."""
     stored = store_listings(listings, root)
     return run_stream(webhooks, cascade_handler(root, stored), _checkpoint(root, "cascade"), available_now)
+
+
+# --- compaction --------------------------------------------------------------------
+
+def _daily_merge(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("date").agg(F.sum("daily_stars").cast("long").alias("daily_stars"))
+
+
+# How each table's parts fold into a snapshot: None keeps rows as they are.
+COMPACTION = {
+    "star_ledger": None,
+    "star_event_rejects": None,
+    "ledger_rejects": None,
+    "stargazer_projects": None,
+    "projects_deduped": P.dedup_projects,
+    "language_state": LG.combine_language_state,
+    "developer_state": D.merge_profile_state,
+    "daily_stars": _daily_merge,
+}
+
+
+def compact_pipeline(spark: SparkSession, root: str, through: int) -> list[str]:
+    """Snapshot every table of a pipeline root up to committed batch ``through``.
+
+    Returns the snapshot folders written; tables with nothing written are skipped.
+    """
+    written = []
+    for table, merge in COMPACTION.items():
+        path = _path(root, table)
+        try:
+            written.append(compact_batches(spark, path, through, merge))
+        except FileNotFoundError:
+            continue
+    return written

@@ -108,3 +108,32 @@ def test_cascade_equals_batch(spark, small_dir, scratch):
     got = S.read_developer_profiles(spark, root)
     assert rows(got) == rows(expected.select(*got.columns))
     assert rows(S.read_daily_stars(spark, root)) == rows(TS.daily_stars_view(ledger))
+
+
+def test_compaction_keeps_every_reader_exact(spark, small_dir, scratch):
+    webhooks = spark.read.parquet(f"{small_dir}/star_webhooks.parquet")
+    split_into_files(webhooks, f"{scratch}/in", 4)
+    root = f"{scratch}/out"
+    listings = current_listings(spark, small_dir)
+    first = f"{scratch}/first"
+    os.makedirs(first)
+    names = sorted(os.listdir(f"{scratch}/in"))
+    for name in names[:2]:
+        os.rename(f"{scratch}/in/{name}", f"{first}/{name}")
+    S.stream_star_analytics(stream_of(spark, first, webhooks.schema), listings, root)
+    S.compact_pipeline(spark, root, through=1)
+    for name in names[2:]:
+        os.rename(f"{scratch}/in/{name}", f"{first}/{name}")
+    S.stream_star_analytics(stream_of(spark, first, webhooks.schema), listings, root)
+
+    ledger = WH.webhook_ledger_rows(webhooks)
+    assert rows(S.read_ledger(spark, root)) == rows(ledger)
+    deduped = P.dedup_projects(P.enrich_stargazers(ledger, listings))
+    assert rows(S.read_projects_deduped(spark, root)) == rows(deduped)
+    expected = D.sort_profiles(D.developer_profiles(deduped))
+    got = S.read_developer_profiles(spark, root)
+    assert rows(got) == rows(expected.select(*got.columns))
+    from asterion.operators import languages as LG
+
+    assert rows(S.read_language_stats(spark, root)) == rows(LG.merge_language_state(LG.language_state(deduped)))
+    assert rows(S.read_daily_stars(spark, root)) == rows(TS.daily_stars_view(ledger))
