@@ -95,3 +95,21 @@ def language_share(deduped: DataFrame) -> DataFrame:
         "language",
         (F.lit(100.0) * F.col("_n") / F.col("_total")).cast("double").alias("percentage"),
     )
+
+
+def language_trends(deduped: DataFrame, interval: str = "month") -> DataFrame:
+    """Per period of the star time, each language's project rows and share in percent.
+
+    Columns: ``period, language, projects, percentage``. The share is taken
+    within the period; a period's languages are few, so the per-period total is
+    a window over at most the number of languages.
+    """
+    from pyspark.sql import Window
+
+    from asterion.functions.time import period_start
+
+    counts = deduped.groupBy(
+        period_start(F.col("starred_at"), interval).alias("period"), "language"
+    ).agg(F.count(F.lit(1)).cast("long").alias("projects"))
+    total = F.sum("projects").over(Window.partitionBy("period"))
+    return counts.withColumn("percentage", (F.lit(100.0) * F.col("projects") / total).cast("double"))

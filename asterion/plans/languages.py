@@ -94,3 +94,22 @@ LANGUAGE_SHARE_SQL = "WITH " + deduped_from("stargazer_projects") + """
 SELECT language, 100.0 * count(*) / (SELECT count(*) FROM dd) AS percentage
 FROM dd GROUP BY language
 """
+
+
+def language_trends(spark: SparkSession, data_dir: str, interval: str = "month") -> DataFrame:
+    """Monthly (or daily, weekly) language mix of the stargazers' deduplicated projects."""
+    from asterion.functions.time import validate_interval
+
+    validate_interval(interval)
+    return LG.language_trends(deduped_projects(spark, data_dir), interval)
+
+
+LANGUAGE_TRENDS_SQL = "WITH " + deduped_from("stargazer_projects") + """,
+counts AS (
+    SELECT date_trunc('month', starred_at) AS period, language, CAST(count(*) AS BIGINT) AS projects
+    FROM dd GROUP BY 1, 2
+)
+SELECT period, language, projects,
+       100.0 * projects / SUM(projects) OVER (PARTITION BY period) AS percentage
+FROM counts
+"""

@@ -56,6 +56,7 @@ WITH_SQL = [
     (pipelines.rebuild_derived_tables, pipelines.REBUILD_DERIVED_TABLES_SQL),
     (streams.stream_star_analytics, streams.STREAM_STAR_ANALYTICS_SQL),
     (streams.stream_ledger_batches, streams.STREAM_LEDGER_BATCHES_SQL),
+    (languages.language_trends, languages.LANGUAGE_TRENDS_SQL),
 ]
 
 
