@@ -16,9 +16,16 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "asterion.warehouse.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC so calendar buckets are UTC periods."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    The time zone is pinned to UTC so calendar buckets are UTC periods, and
+    written timestamps use the Parquet microsecond type, whose min/max
+    statistics let later time-range filters skip row groups (the legacy INT96
+    type gets no filter pushdown).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

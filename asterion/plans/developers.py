@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.operators import developers as D
 from asterion.operators import projects as P
 from asterion.plans.projects import deduped_projects
@@ -133,7 +133,7 @@ FROM profiles ORDER BY position LIMIT 10
 
 def ranked_stargazers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten profiles by project count, over each stargazer's latest repository copies."""
-    use_utc(spark)
+    prepare_session(spark)
     latest = P.latest_projects(read_table(spark, data_dir, "stargazer_projects"))
     return D.ranked_stargazers(D.developer_profiles(latest))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.functions.time import validate_interval
 from asterion.operators import ledger as L
 from asterion.operators import timeseries as TS
@@ -23,7 +23,7 @@ def stars_over_time(
     The interval is checked before any data is read.
     """
     validate_interval(interval)
-    use_utc(spark)
+    prepare_session(spark)
     ledger = read_table(spark, data_dir, "star_ledger")
     return TS.stars_over_time(ledger, start_date, end_date, interval)
 
@@ -47,7 +47,7 @@ ORDER BY s.period
 def period_stars(spark: SparkSession, data_dir: str, interval: str = "day") -> DataFrame:
     """Net stars per period that holds ledger rows, without filling or accumulating."""
     validate_interval(interval)
-    use_utc(spark)
+    prepare_session(spark)
     return TS.period_stars(read_table(spark, data_dir, "star_ledger"), interval)
 
 
@@ -59,7 +59,7 @@ FROM star_ledger GROUP BY 1
 
 def filter_date_range(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Ledger rows within optional inclusive bounds on the star time."""
-    use_utc(spark)
+    prepare_session(spark)
     return L.filter_date_range(read_table(spark, data_dir, "star_ledger"), start_date, end_date)
 
 
@@ -70,7 +70,7 @@ SELECT starred_at, login, avatar_url, repos_url, stars_added FROM star_ledger
 
 def filter_before_cutoff(spark: SparkSession, data_dir: str, before=None) -> DataFrame:
     """Ledger rows strictly earlier than ``before`` (all rows without a cutoff)."""
-    use_utc(spark)
+    prepare_session(spark)
     return L.filter_before_cutoff(read_table(spark, data_dir, "star_ledger"), before)
 
 
@@ -79,7 +79,7 @@ FILTER_BEFORE_CUTOFF_SQL = FILTER_DATE_RANGE_SQL
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net stars with every empty day between the first and last filled with 0."""
-    use_utc(spark)
+    prepare_session(spark)
     buckets = TS.period_stars(read_table(spark, data_dir, "star_ledger"), "day")
     return TS.fill_gaps(buckets, "period", "day")
 
@@ -99,7 +99,7 @@ FROM spine s LEFT JOIN buckets b ON s.period = b.period
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative net stars over the days that hold ledger rows (no filling)."""
-    use_utc(spark)
+    prepare_session(spark)
     days = TS.period_stars(read_table(spark, data_dir, "star_ledger"), "day").toDF("day", "value")
     return TS.running_total(days, "day", "value", "cumulative")
 
@@ -116,7 +116,7 @@ FROM d
 
 def build_daily_stars_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored daily star table (filled after accumulation) and return it."""
-    use_utc(spark)
+    prepare_session(spark)
     view = TS.daily_stars_view(read_table(spark, data_dir, "star_ledger"))
     path = new_workspace(spark, "daily_stars_view") + "/daily_stars_view"
     return materialize_view(view, path, order_by=["date"], name="daily_stars_view", global_order=True)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.functions.time import previous_evening_cutoff
 from asterion.operators import ledger as L
 from asterion.operators.joins import salted_join
@@ -32,7 +32,7 @@ def validate_star_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse star deliveries, append accepted events (whole payload) to ``star_events``
     and rejected ones to ``star_event_rejects``; return the accepted events, flattened."""
-    use_utc(spark)
+    prepare_session(spark)
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "ingest_star_webhooks")
     load = uuid.uuid4().hex
@@ -58,7 +58,7 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def webhooks_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the signed ledger rows of valid deliveries to the ledger (rejects to
     quarantine) and return the appended rows, read back."""
-    use_utc(spark)
+    prepare_session(spark)
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "webhooks_to_ledger")
     load = uuid.uuid4().hex
@@ -86,7 +86,7 @@ def validate_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append valid posted records to the ledger and invalid ones to quarantine;
     return the valid records with their batch id."""
-    use_utc(spark)
+    prepare_session(spark)
     batches = read_table(spark, data_dir, "ledger_batches")
     workspace = new_workspace(spark, "ingest_ledger_batches")
     load = uuid.uuid4().hex
@@ -106,7 +106,7 @@ def ingest_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stargazer_pages(spark: SparkSession, data_dir: str, before=None) -> DataFrame:
     """Stargazers of every backfill run up to its stop page, before the optional cutoff."""
-    use_utc(spark)
+    prepare_session(spark)
     return SP.read_stargazer_pages(read_table(spark, data_dir, "stargazer_pages"), before)
 
 
@@ -172,7 +172,7 @@ def backfill_ledger(pages: DataFrame, ledger_path: str, load: str) -> DataFrame:
 
 def backfill_stargazers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every backfill run into the ledger and report per run what was written."""
-    use_utc(spark)
+    prepare_session(spark)
     pages = read_table(spark, data_dir, "stargazer_pages")
     ledger_path = new_workspace(spark, "backfill_stargazers") + "/star_ledger"
     return backfill_ledger(pages, ledger_path, uuid.uuid4().hex)
@@ -195,7 +195,7 @@ def fetch_repo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_ledger_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Ledger rows from the three feeds: webhooks, posted batches, loaded backfill runs."""
-    use_utc(spark)
+    prepare_session(spark)
     live = webhook_ledger_rows(read_table(spark, data_dir, "star_webhooks"))
     posted = LB.ingest_ledger_batches(read_table(spark, data_dir, "ledger_batches")).select(*LEDGER_COLUMNS)
     rows, _ = backfill_rows(read_table(spark, data_dir, "stargazer_pages"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.operators import languages as LG
 from asterion.operators import projects as P
 from asterion.plans.projects import deduped_projects
@@ -58,7 +58,7 @@ FROM stats
 
 def ranked_languages_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages ranked by project count over each stargazer's latest repository copies."""
-    use_utc(spark)
+    prepare_session(spark)
     latest = P.latest_projects(read_table(spark, data_dir, "stargazer_projects"))
     return LG.ranked_languages(LG.language_state(latest))
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.operators import developers as D
 from asterion.operators import languages as LG
 from asterion.operators import ledger as L
@@ -38,7 +38,7 @@ def stars_over_time_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load webhooks, posted batches and backfill runs into the ledger (quarantining
     bad input, skipping failed runs), then return the daily star history of the
     stored ledger plus the new rows."""
-    use_utc(spark)
+    prepare_session(spark)
     workspace = new_workspace(spark, "stars_over_time_from_raw")
     ledger_path = f"{workspace}/star_ledger"
     load = uuid.uuid4().hex
@@ -62,7 +62,7 @@ def stars_over_time_by_repository(spark: SparkSession, data_dir: str) -> DataFra
     deliveries a popular repository gets; the fill and the running sum are then
     partitioned by repository.
     """
-    use_utc(spark)
+    prepare_session(spark)
     events = WH.star_events(read_table(spark, data_dir, "star_webhooks"))
     signed = events.select(
         "repo_full_name",
@@ -92,7 +92,7 @@ def _enrich_and_dedup(spark: SparkSession, data_dir: str, workspace: str) -> Dat
 
 def developer_profiles_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the ledger from stored listings, deduplicate, and rebuild the profiles."""
-    use_utc(spark)
+    prepare_session(spark)
     workspace = new_workspace(spark, "developer_profiles_from_listings")
     deduped = _enrich_and_dedup(spark, data_dir, workspace)
     profiles = D.sort_profiles(D.developer_profiles(deduped)).select("position", *PROFILE_COLUMNS)
@@ -102,7 +102,7 @@ def developer_profiles_from_listings(spark: SparkSession, data_dir: str) -> Data
 def ranked_languages_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the ledger from stored listings, deduplicate, rebuild the language state,
     and rank languages by project count."""
-    use_utc(spark)
+    prepare_session(spark)
     workspace = new_workspace(spark, "ranked_languages_from_listings")
     deduped = _enrich_and_dedup(spark, data_dir, workspace)
     state = materialize_view(LG.language_state(deduped), f"{workspace}/language_state", order_by=["language"])
@@ -112,7 +112,7 @@ def ranked_languages_from_listings(spark: SparkSession, data_dir: str) -> DataFr
 def rebuild_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four derived tables from the stored base tables; one row per table
     with its row count. Base tables are only read."""
-    use_utc(spark)
+    prepare_session(spark)
     workspace = new_workspace(spark, "rebuild_derived_tables")
     projects = read_table(spark, data_dir, "stargazer_projects")
     ledger = read_table(spark, data_dir, "star_ledger")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.operators import projects as P
 from asterion.plans.sql import deduped_from, latest_from
 from asterion.schemas import PROJECT_COLUMNS
@@ -14,7 +14,7 @@ from asterion.sources.tables import append_table, materialize_view, read_table,
 
 def deduped_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated projects of the stored ``stargazer_projects`` table."""
-    use_utc(spark)
+    prepare_session(spark)
     return P.dedup_projects(read_table(spark, data_dir, "stargazer_projects"))
 
 
@@ -30,7 +30,7 @@ BUILD_PROJECTS_DEDUPED_SQL = "WITH " + deduped_from("stargazer_projects") + " SE
 
 def latest_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent copy of each stargazer's repository."""
-    use_utc(spark)
+    prepare_session(spark)
     return P.latest_projects(read_table(spark, data_dir, "stargazer_projects"))
 
 
@@ -44,7 +44,7 @@ def validate_repo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_repo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed repository rows of usable listing responses; failed responses go to rejects."""
-    use_utc(spark)
+    prepare_session(spark)
     listings = read_table(spark, data_dir, "repo_listings")
     workspace = new_workspace(spark, "parse_repo_listings")
     rejects = RL.validate_repo_listings(listings).select("url", "page", "status", "reason")
@@ -59,7 +59,7 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project rows for every stored ledger row (not yet written anywhere)."""
-    use_utc(spark)
+    prepare_session(spark)
     ledger = read_table(spark, data_dir, "star_ledger")
     return P.enrich_stargazers(ledger, current_listings(spark, data_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.config import new_workspace, use_utc
+from asterion.config import new_workspace, prepare_session
 from asterion.plans.ingest import BATCH_RECORDS_CTE, WEBHOOK_LEDGER_CTE
 from asterion.plans.projects import current_listings, deduped_projects
 from asterion.sources.tables import read_table, stream_files, stream_table
@@ -21,7 +21,7 @@ REPLAY_FILES = 4
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream star deliveries into ledger rows; return the rows the stream wrote."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_ledger")
     S.stream_ledger(stream_table(spark, data_dir, "star_webhooks"), root)
     return S.read_ledger(spark, root)
@@ -29,7 +29,7 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream posted ledger batches into the ledger; return the rows written."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_ledger_batches")
     S.stream_ledger_batches(stream_table(spark, data_dir, "ledger_batches"), root)
     return S.read_ledger(spark, root)
@@ -37,7 +37,7 @@ def stream_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger through enrichment against the stored listings."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_projects")
     S.stream_projects(stream_table(spark, data_dir, "star_ledger"), current_listings(spark, data_dir), root)
     return S.read_projects(spark, root)
@@ -45,7 +45,7 @@ def stream_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream project rows through deduplication; return the maintained table."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_dedup_projects")
     S.stream_dedup_projects(stream_table(spark, data_dir, "stargazer_projects"), root)
     return S.read_projects_deduped(spark, root)
@@ -61,7 +61,7 @@ def _replayed_deduped(spark: SparkSession, data_dir: str, root: str) -> DataFram
 
 def stream_language_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deduplicated projects into per-batch language states; return them merged."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_language_state")
     S.stream_language_state(_replayed_deduped(spark, data_dir, root), root)
     return S.read_language_stats(spark, root)
@@ -69,7 +69,7 @@ def stream_language_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_developer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deduplicated projects into per-batch profile states; return the profiles."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_developer_profiles")
     S.stream_developer_profiles(_replayed_deduped(spark, data_dir, root), root)
     return S.read_developer_profiles(spark, root)
@@ -77,7 +77,7 @@ def stream_developer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger into daily partial sums; return the finished daily table."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_daily_stars")
     S.stream_daily_stars(stream_table(spark, data_dir, "star_ledger"), root)
     return S.read_daily_stars(spark, root)
@@ -85,7 +85,7 @@ def stream_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cascade from star deliveries; return the finished daily table."""
-    use_utc(spark)
+    prepare_session(spark)
     root = new_workspace(spark, "stream_star_analytics")
     listings = current_listings(spark, data_dir)
     S.stream_star_analytics(stream_table(spark, data_dir, "star_webhooks"), listings, root)

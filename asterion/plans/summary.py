@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.config import use_utc
+from asterion.config import prepare_session
 from asterion.plans.ingest import VALIDATE_LEDGER_BATCHES_SQL, VALIDATE_STAR_EVENTS_SQL
 from asterion.plans.projects import VALIDATE_REPO_LISTINGS_SQL
 from asterion.operators.summary import daily_star_churn as _churn
@@ -15,7 +15,7 @@ from asterion.sources.tables import read_table
 
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net stars of the ledger, distinct stargazer repositories and languages used."""
-    use_utc(spark)
+    prepare_session(spark)
     return _key_metrics(
         read_table(spark, data_dir, "star_ledger"), read_table(spark, data_dir, "stargazer_projects")
     )
@@ -30,7 +30,7 @@ SELECT CAST(COALESCE((SELECT sum(stars_added) FROM star_ledger), 0) AS BIGINT) A
 
 def daily_star_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars given, withdrawn and net per day of the stored ledger."""
-    use_utc(spark)
+    prepare_session(spark)
     return _churn(read_table(spark, data_dir, "star_ledger"))
 
 
