@@ -98,3 +98,19 @@ def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
         .where(F.col("_wanted").isNotNull()).distinct()
     )
     return salted_join(responses, wanted, "url", "_wanted").drop("_wanted")
+
+
+def fetch_and_store(
+    urls: DataFrame,
+    fetch: Callable[[str, int], tuple[int, str | None]],
+    path: str,
+    load_id: str,
+    partitions: int = 8,
+) -> DataFrame:
+    """Fetch listings once, append them to the response table at ``path``, and
+    return them read back, so no later stage (or task retry downstream) calls
+    the remote API again."""
+    from asterion.sources.tables import append_table, scan_table
+
+    append_table(fetch_responses(urls, fetch, partitions), path, load_id)
+    return scan_table(urls.sparkSession, path, loads=[load_id])
