@@ -27,6 +27,8 @@ from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROJECT_COLUMNS, PROFILE_CO
 from asterion.sources import ledger_batches as LB
 from asterion.operators.ledger import events_to_ledger
 from asterion.sources import webhooks as WH
+from asterion.sources.fetch import fetch_and_store
+from asterion.sources.repo_listings import usable_pages
 from asterion.sources.tables import new_version, spread
 from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
 
@@ -123,6 +125,34 @@ def stream_projects(ledger: DataFrame, listings: DataFrame, root: str, available
     return run_stream(ledger, projects_handler(root, stored), _checkpoint(root, "projects"), available_now)
 
 
+def live_projects_handler(root: str, fetch, partitions: int = 8):
+    """foreachBatch body: fetch the listings of the batch's stargazers, then enrich.
+
+    Each distinct ``repos_url`` of the batch is fetched once; the responses are
+    stored before use, so nothing downstream calls the remote API again.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        urls = batch.select(F.col("repos_url").alias("url"))
+        responses = fetch_and_store(
+            urls, fetch, _path(root, "listing_responses"), f"{batch_id}-{new_version()}", partitions
+        )
+        pages = responses.select(
+            F.xxhash64("url", "page").alias("fetch_id"), "url", "page", "status",
+            F.current_timestamp().alias("fetched_at"), "body",
+        )
+        listings = P.current_listings(usable_pages(pages))
+        projects = P.enrich_stargazers(batch, listings)
+        write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
+
+    return handle
+
+
+def stream_projects_live(ledger: DataFrame, fetch, root: str, available_now: bool = True):
+    """Enrich arriving ledger rows with listings fetched fresh for each micro-batch."""
+    return run_stream(ledger, live_projects_handler(root, fetch), _checkpoint(root, "projects_live"), available_now)
+
+
 def read_projects(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, _path(root, "stargazer_projects")).select(*PROJECT_COLUMNS)
 

@@ -41,3 +41,32 @@ def test_fetched_pages_are_stored_once(spark, scratch):
     stored = fetch_and_store(urls, make_fake_api(), f"{scratch}/responses", "first")
     assert stored.count() == 3
     assert sorted(r.page for r in stored.collect()) == [1, 2, 3]
+
+
+def make_listing_api():
+    """A stand-in listing API: every user owns two repositories (made up for the test)."""
+
+    def listing_api(url, page):
+        if page > 1:
+            return 200, "[]"
+        owner = url.rstrip("/").split("/")[-2]
+        repos = [{"name": f"{owner}-{i}", "full_name": f"{owner}/{owner}-{i}", "html_url": f"h/{i}",
+                  "stargazers_count": i, "watchers_count": i, "size": 10 * i, "language": None,
+                  "created_at": "2020-01-01T00:00:00Z", "updated_at": "2021-01-01T00:00:00Z"}
+                 for i in range(2)]
+        return 200, json.dumps(repos)
+
+    return listing_api
+
+
+def test_live_enrichment_stream(spark, small_dir, scratch):
+    from asterion.sources.tables import stream_files
+    from asterion.streaming import pipelines as S
+
+    ledger = spark.read.parquet(f"{small_dir}/star_ledger.parquet")
+    ledger.repartition(3).write.parquet(f"{scratch}/in")
+    stream = stream_files(spark, f"{scratch}/in", ledger.schema, files_per_batch=1)
+    S.stream_projects_live(stream, make_listing_api(), f"{scratch}/out")
+    projects = S.read_projects(spark, f"{scratch}/out")
+    assert projects.count() == 2 * ledger.count()
+    assert projects.where("language <> 'Multiple Languages'").count() == 0
