@@ -68,6 +68,18 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     assert rows(df) == expected
 
 
+@pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    """The same check on the copy of the tables with nulls, repeated rows and keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row copy of the tables")
+    df = job(spark, odd)
+    cols, expected = duck(odd, sql)
+    assert df.columns == cols
+    assert rows(df) == expected
+
+
 def test_unique_developers_estimate_is_close(spark, small_dir):
     approx = {r.language: r.unique_developers for r in languages.unique_developers_approx(spark, small_dir).collect()}
     exact = {r.language: r.unique_developers for r in languages.unique_developers_exact(spark, small_dir).collect()}
