@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asterion.operators.joins import salted_join
+from asterion.operators.joins import keyed_join
 from asterion.operators.ordering import add_position, top_k
 from asterion.schemas import DEDUPED_COLUMNS, PROFILE_COLUMNS
 
@@ -62,7 +62,7 @@ def developer_max_stars(deduped: DataFrame) -> DataFrame:
 def max_star_repos(deduped: DataFrame) -> DataFrame:
     """Every deduplicated row tied for its stargazer's highest star count (semi join)."""
     best = developer_max_stars(deduped).withColumnRenamed("stargazer_login", "_login")
-    joined = salted_join(
+    joined = keyed_join(
         deduped, best, "stargazer_login", "_login", "inner",
         extra_on=[("repo_stars", "max_stars")],
     )

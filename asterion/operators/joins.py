@@ -80,3 +80,30 @@ def salted_join(
     for pc, bc in extra_on or []:
         cond = cond & (p[pc] == b[bc])
     return p.join(b, cond, how).drop("_salt", "_bsalt")
+
+
+# Largest build side (rows) joined by broadcast after its size has been counted.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def keyed_join(
+    probe: DataFrame,
+    build: DataFrame,
+    probe_key: str,
+    build_key: str,
+    how: str = "inner",
+    extra_on: list[tuple[str, str]] | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large probe side with a build side of one row per key.
+
+    The build side is counted first; when it holds at most ``max_broadcast_rows``
+    rows it is broadcast (no shuffle of the probe side, so no skew at all),
+    otherwise the join falls back to :func:`salted_join`. Same result either way.
+    """
+    if build.count() <= max_broadcast_rows:
+        cond = probe[probe_key] == build[build_key]
+        for pc, bc in extra_on or []:
+            cond = cond & (probe[pc] == build[bc])
+        return probe.join(F.broadcast(build), cond, how)
+    return salted_join(probe, build, probe_key, build_key, how, extra_on=extra_on)

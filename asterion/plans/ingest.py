@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from asterion.config import new_workspace, prepare_session
 from asterion.functions.time import previous_evening_cutoff
 from asterion.operators import ledger as L
-from asterion.operators.joins import salted_join
+from asterion.operators.joins import keyed_join
 from asterion.schemas import LEDGER_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import stargazer_pages as SP
@@ -122,7 +122,7 @@ def backfill_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     stargazer columns; the second ``run_id, repo_full_name, cutoff, loaded``.
     """
     cutoffs = run_cutoffs(pages).withColumnRenamed("run_id", "_cut_run")
-    with_cutoff = salted_join(pages, cutoffs, "run_id", "_cut_run").drop("_cut_run")
+    with_cutoff = keyed_join(pages, cutoffs, "run_id", "_cut_run").drop("_cut_run")
     walked = SP.walk_pages(with_cutoff, F.col("cutoff"))
     kept = walked.where(F.col("page") < F.col("stop_page")).select(
         "run_id", "repo_full_name", "cutoff", (~F.col("stop_failed")).alias("loaded"),

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterion.operators.joins import salted_join
+from asterion.operators.joins import keyed_join
 
 RESPONSE_SCHEMA = "url string, page int, status int, body string"
 PAGE_SIZE = 30
@@ -91,13 +91,14 @@ def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
     """Stored responses for each distinct ``url`` (every page and fetch on record).
 
     A join with the distinct wanted urls (one row each, so it keeps each response
-    once), salted on urls with very many stored pages.
+    once): broadcast when the url set is counted small, else salted on urls
+    with very many stored pages.
     """
     wanted = (
         urls.select(F.col("url").cast("string").alias("_wanted"))
         .where(F.col("_wanted").isNotNull()).distinct()
     )
-    return salted_join(responses, wanted, "url", "_wanted").drop("_wanted")
+    return keyed_join(responses, wanted, "url", "_wanted").drop("_wanted")
 
 
 def fetch_and_store(

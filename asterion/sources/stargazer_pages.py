@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from asterion.functions.json import is_json_array
 from asterion.functions.time import as_utc_literal, parse_iso_utc
-from asterion.operators.joins import salted_join
+from asterion.operators.joins import keyed_join
 from asterion.schemas import STARGAZER_JSON
 
 
@@ -101,8 +101,9 @@ def walk_pages(pages: DataFrame, before=None) -> DataFrame:
     """
     classified = classify_pages(earliest_fetches(pages), before).drop("body").checkpoint(eager=True)
     stops = stop_pages(classified).withColumnRenamed("run_id", "_stop_run")
-    # Salted on the run: one backfill run may hold a large share of all pages.
-    return salted_join(classified, stops, "run_id", "_stop_run").drop("_stop_run")
+    # One row per run: broadcast when counted small, else salted on the run
+    # (one backfill run may hold a large share of all pages).
+    return keyed_join(classified, stops, "run_id", "_stop_run").drop("_stop_run")
 
 
 def read_stargazer_pages(pages: DataFrame, before=None) -> DataFrame:

@@ -105,3 +105,15 @@ def test_top_k_large_path_matches_small_path(spark, projects, monkeypatch):
     small = rows(ordering.top_k(keys, order, 50))
     monkeypatch.setattr(ordering, "TOP_K_IN_ONE_TASK", 10)
     assert rows(ordering.top_k(keys, order, 50)) == small
+
+
+def test_keyed_join_paths_agree(spark, projects):
+    from asterion.operators.joins import keyed_join
+
+    probe = projects.select("stargazer_login", "repo_name", "repo_stars")
+    best = projects.groupBy(F.col("stargazer_login").alias("login")).agg(F.max("repo_stars").alias("m"))
+    broadcast = keyed_join(probe, best, "stargazer_login", "login", extra_on=[("repo_stars", "m")])
+    salted = keyed_join(probe, best, "stargazer_login", "login", extra_on=[("repo_stars", "m")],
+                        max_broadcast_rows=0)
+    assert rows(broadcast) == rows(salted)
+    assert "BroadcastHashJoin" in _plan(broadcast)
