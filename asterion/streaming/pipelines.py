@@ -30,7 +30,7 @@ from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
 from asterion.sources.tables import new_version, spread
-from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
+from asterion.streaming.sinks import SNAPSHOTS, compact_batches, read_batches, run_stream, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
 
@@ -240,20 +240,48 @@ def read_daily_stars(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole cascade ---------------------------------------------------------------
 
-def new_keys(spark: SparkSession, root: str, deduped: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of this batch's deduplicated projects whose key no earlier batch carried.
+_PICK = ["repo_stars", "repo_watchers", "repo_size_kb", "language", "repo_description"]
 
-    Earlier parts are read only within this batch's star-time range, so the
-    anti join touches the row groups that can hold a matching key.
+
+def split_keys(spark: SparkSession, root: str, deduped: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Split this batch's deduplicated rows by what they do to the table.
+
+    Returns ``(fresh, superseding)``: rows whose key no earlier batch carried,
+    and rows whose key was carried before but with a lesser copy (so the
+    table's row for that key changes). Earlier parts are read only within this
+    batch's star-time range, so the join touches the row groups that can hold
+    a matching key.
     """
     bounds = deduped.agg(F.min("starred_at").alias("lo"), F.max("starred_at").alias("hi")).first()
+    empty = deduped.limit(0)
     if bounds is None or bounds["lo"] is None:
-        return deduped
+        return deduped, empty
     earlier = read_batches(
-        spark, _path(root, "projects_deduped"), "repo_name string, stargazer_login string, starred_at timestamp",
+        spark, _path(root, "projects_deduped"),
+        "stargazer_login string, repo_name string, starred_at timestamp, repo_description string, "
+        "repo_size_kb long, language string, repo_stars long, repo_watchers long",
         before=batch_id,
-    ).select(*DEDUP_KEY).where(F.col("starred_at").between(bounds["lo"], bounds["hi"]))
-    return deduped.join(earlier, DEDUP_KEY, "left_anti")
+    ).where(F.col("starred_at").between(bounds["lo"], bounds["hi"]))
+    best = P.dedup_projects(earlier).select(*DEDUP_KEY, F.struct(*_PICK).alias("_old"))
+    joined = deduped.join(best, DEDUP_KEY, "left")
+    fresh = joined.where(F.col("_old").isNull()).drop("_old")
+    superseding = joined.where(F.col("_old").isNotNull() & (F.struct(*_PICK) > F.col("_old"))).drop("_old")
+    return fresh, superseding
+
+
+def rebuild_states(spark: SparkSession, root: str, through: int) -> None:
+    """Recompute language and developer states from the whole deduplicated table
+    as snapshots covering every batch up to ``through``.
+
+    Used when a batch replaces a stored copy of a key: the replaced copy's
+    contribution (a sketch member, a best repository) cannot be subtracted, so
+    the states are rebuilt from the table, which is exact.
+    """
+    deduped = read_projects_deduped(spark, root)
+    for table, state in (("language_state", LG.language_state(deduped)),
+                         ("developer_state", D.profile_state(deduped))):
+        folder = f"{_path(root, table)}/{SNAPSHOTS}/upto={through:012d}/v={new_version()}"
+        state.write.mode("errorifexists").parquet(folder)
 
 
 def cascade_handler(root: str, listings: DataFrame):
@@ -261,8 +289,8 @@ def cascade_handler(root: str, listings: DataFrame):
 
     Each stage writes its part and the next stage reads that part back, so a
     stage never recomputes the ones before it. Language and developer states
-    count only keys new to the deduplicated table; copies of one key come from
-    one ledger row and one listing and so carry equal attributes.
+    add the keys new to the deduplicated table; if the batch carries a greater
+    copy of a key stored earlier, the states are rebuilt from the table instead.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -274,10 +302,13 @@ def cascade_handler(root: str, listings: DataFrame):
         deduped_all = P.dedup_projects(spark.read.parquet(folder))
         folder = write_batch(deduped_all, _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
         deduped = spark.read.parquet(folder)
-        fresh = new_keys(spark, root, deduped, batch_id).persist()
+        fresh, superseding = split_keys(spark, root, deduped, batch_id)
+        fresh = fresh.persist()
         write_batch(LG.language_state(fresh), _path(root, "language_state"), batch_id)
         write_batch(D.profile_state(fresh), _path(root, "developer_state"), batch_id)
         fresh.unpersist()
+        if superseding.limit(1).count() > 0:
+            rebuild_states(spark, root, batch_id)
 
     return handle
 

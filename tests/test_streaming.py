@@ -137,3 +137,47 @@ def test_compaction_keeps_every_reader_exact(spark, small_dir, scratch):
 
     assert rows(S.read_language_stats(spark, root)) == rows(LG.merge_language_state(LG.language_state(deduped)))
     assert rows(S.read_daily_stars(spark, root)) == rows(TS.daily_stars_view(ledger))
+
+
+def test_cascade_rebuilds_states_when_a_key_gets_a_greater_copy(spark, scratch):
+    """Two deliveries for one stargazer and star time reach different listings, so
+    the second batch carries a greater copy of a stored key. Accounts, listings
+    and deliveries are made up for the test."""
+    import datetime as dt
+    import json
+
+    from asterion.operators import languages as LG
+    from asterion.sources import repo_listings as RL
+
+    def repo(name, stars, language):
+        return {"name": name, "full_name": f"ann/{name}", "html_url": f"h/{name}", "stargazers_count": stars,
+                "watchers_count": stars, "size": 10, "language": language,
+                "created_at": "2020-01-01T00:00:00Z", "updated_at": "2021-01-01T00:00:00Z"}
+
+    listing_rows = [
+        (1, "u/a", 1, 200, dt.datetime(2024, 1, 2), json.dumps([repo("x", 1, "Go"), repo("y", 3, "Go")])),
+        (2, "u/b", 1, 200, dt.datetime(2024, 1, 2), json.dumps([repo("x", 9, "Rust")])),
+    ]
+    listings = P.current_listings(RL.usable_pages(spark.createDataFrame(
+        listing_rows, "fetch_id long, url string, page int, status int, fetched_at timestamp, body string")))
+
+    def delivery(n, repos_url):
+        payload = {"action": "created", "starred_at": "2024-01-01T00:00:00Z",
+                   "repository": {"full_name": "org/tracked"},
+                   "sender": {"login": "ann", "avatar_url": "img", "repos_url": repos_url}}
+        return (f"d{n}", 1, 7, "star", dt.datetime(2024, 1, 1, 0, 0, 1), json.dumps(payload))
+
+    schema = "delivery_id string, hook_id long, target_id long, event_name string, received_at timestamp, payload string"
+    root = f"{scratch}/out"
+    handle = S.cascade_handler(root, listings)
+    batches = [spark.createDataFrame([delivery(1, "u/a")], schema), spark.createDataFrame([delivery(2, "u/b")], schema)]
+    for i, b in enumerate(batches):
+        handle(b, i)
+
+    all_projects = P.enrich_stargazers(WH.webhook_ledger_rows(batches[0].unionByName(batches[1])), listings)
+    deduped = P.dedup_projects(all_projects)
+    assert rows(S.read_projects_deduped(spark, root)) == rows(deduped)
+    expected = D.sort_profiles(D.developer_profiles(deduped))
+    got = S.read_developer_profiles(spark, root)
+    assert rows(got) == rows(expected.select(*got.columns))
+    assert rows(S.read_language_stats(spark, root)) == rows(LG.merge_language_state(LG.language_state(deduped)))
