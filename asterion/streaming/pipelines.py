@@ -3,13 +3,16 @@
 Table folders under a pipeline ``root``:
 
 ``star_ledger``, ``star_event_rejects``, ``ledger_rejects``, ``stargazer_projects``
-    base rows, one ``batch_id=<N>`` folder per micro-batch;
+    base rows, one ``batch_id=<N>/attempt=<version>`` folder per micro-batch
+    attempt (readers take the newest attempt of each batch);
 ``projects_deduped``
     the batch's deduplicated rows; readers collapse keys across batches;
 ``language_state``, ``developer_state``, ``daily_stars``
     mergeable partial states per batch; readers merge and finish them;
 ``current_listings``
     the enrichment lookup, written once when a pipeline starts;
+``<table>/_snapshots``
+    compacted or rebuilt states covering every batch up to an id;
 ``_checkpoints/<name>``
     stream progress, kept with the tables it describes.
 """
@@ -23,9 +26,9 @@ from asterion.operators import developers as D
 from asterion.operators import languages as LG
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROJECT_COLUMNS, PROFILE_COLUMNS
-from asterion.sources import ledger_batches as LB
 from asterion.operators.ledger import events_to_ledger
+from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
+from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
