@@ -1,7 +1,8 @@
 """Global row numbering without funnelling every row through one task.
 
 ``row_number()`` over an unpartitioned window moves the whole input into a
-single task. ``add_position`` instead range-partitions on the sort key, numbers
+single task. ``add_position`` instead range-partitions on the sort key, stores
+each row's range once (a checkpoint in the session's checkpoint folder), numbers
 rows inside each range in parallel, and adds to each range the number of rows
 in the ranges before it. Only one row per range (a few hundred at most) is
 combined centrally, so the step scales with the cluster.
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 def add_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... in ``order`` (which must be a strict total order)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # An explicit range count keeps adaptive execution from coalescing this
-    # exchange, so every branch below sees the same partition ids.
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id())
+    # The range of every row is fixed once by a reliable checkpoint: the two
+    # branches below (per-range numbering and per-range sizes) would otherwise
+    # each plan the range exchange and could sample different boundaries.
+    ranged = (
+        df.repartitionByRange(*order_cols)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
     )

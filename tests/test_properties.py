@@ -117,3 +117,21 @@ def test_keyed_join_paths_agree(spark, projects):
                         max_broadcast_rows=0)
     assert rows(broadcast) == rows(salted)
     assert "BroadcastHashJoin" in _plan(broadcast)
+
+
+def test_positions_hold_when_the_numbered_frame_is_pruned_and_written(spark, data_root, scratch):
+    """Numbering must not depend on which columns a consumer keeps (each branch of
+    the plan may otherwise draw its own range boundaries)."""
+    import os
+
+    big = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(big):
+        pytest.skip("no sf0.1 tables")
+    deduped = P.dedup_projects(spark.read.parquet(f"{big}/stargazer_projects.parquet"))
+    profiles = D.developer_profiles(deduped)
+    numbered = D.sort_profiles(profiles).select("position", "developer_login", "top_languages")
+    numbered.write.parquet(f"{scratch}/numbered")
+    got = {r.developer_login: r.position for r in spark.read.parquet(f"{scratch}/numbered").collect()}
+    ordered = sorted(profiles.collect(), key=lambda r: (r.total_stars, r.total_watchers,
+                                                        r.most_popular_repo_stars, r.developer_login.encode()))
+    assert got == {r.developer_login: i + 1 for i, r in enumerate(ordered)}
