@@ -29,7 +29,8 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
     """
     counts = df.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
     return (
-        counts.orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS)
+        # Ties broken by key, so every branch that plans this table picks the same keys.
+        counts.orderBy(F.col("count").desc(), F.col("_hot_key").asc()).limit(MAX_HOT_KEYS)
         .select(
             "_hot_key",
             F.least(F.lit(MAX_SALTS), F.ceil(F.col("count") / F.lit(rows_per_salt)))
