@@ -87,13 +87,17 @@ def ranked_languages(state: DataFrame, rank_by: str = "projects", sort_order: st
 
 
 def language_share(deduped: DataFrame) -> DataFrame:
-    """Each language's percentage of all deduplicated project rows."""
+    """Each language's percentage of all deduplicated project rows.
+
+    The grand total is a sum over the per-language counts, one row per language,
+    so the window that spans them all stays small.
+    """
+    from pyspark.sql import Window
+
     per_language = deduped.groupBy("language").agg(F.count(F.lit(1)).alias("_n"))
-    # The grand total is a single row, so broadcasting it is always safe.
-    total = per_language.agg(F.sum("_n").alias("_total"))
-    return per_language.crossJoin(F.broadcast(total)).select(
-        "language",
-        (F.lit(100.0) * F.col("_n") / F.col("_total")).cast("double").alias("percentage"),
+    total = F.sum("_n").over(Window.partitionBy())
+    return per_language.select(
+        "language", (F.lit(100.0) * F.col("_n") / total).cast("double").alias("percentage")
     )
 
 

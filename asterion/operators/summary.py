@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def key_metrics(ledger: DataFrame, projects: DataFrame) -> DataFrame:
     """One row: net stars, distinct (stargazer, repository) pairs and languages used.
 
-    Each number is a global aggregate of one row; the three single-row results
-    are combined by a cross join of one row with one row.
+    Each number is a global aggregate of one row; the three rows are stacked
+    (each filling its own column) and folded into one row, so no join is needed.
     """
-    stars = ledger.agg(F.coalesce(F.sum("stars_added"), F.lit(0)).cast("long").alias("total_stars"))
+    stars = ledger.agg(F.sum("stars_added").cast("long").alias("total_stars"))
     repos = (
         projects.select("stargazer_login", "repo_name").distinct()
         .agg(F.count(F.lit(1)).cast("long").alias("total_repos"))
@@ -21,7 +21,12 @@ def key_metrics(ledger: DataFrame, projects: DataFrame) -> DataFrame:
         projects.select("language").distinct()
         .agg(F.count(F.lit(1)).cast("long").alias("languages_used"))
     )
-    return stars.crossJoin(repos).crossJoin(langs)
+    stacked = stars.unionByName(repos, allowMissingColumns=True).unionByName(langs, allowMissingColumns=True)
+    return stacked.agg(
+        F.coalesce(F.max("total_stars"), F.lit(0)).cast("long").alias("total_stars"),
+        F.coalesce(F.max("total_repos"), F.lit(0)).cast("long").alias("total_repos"),
+        F.coalesce(F.max("languages_used"), F.lit(0)).cast("long").alias("languages_used"),
+    )
 
 
 def daily_star_churn(ledger: DataFrame) -> DataFrame:
