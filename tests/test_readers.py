@@ -59,3 +59,29 @@ def test_map_records_on_a_stream(spark, small_dir, scratch):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert len(seen) == webhooks.where("event_name = 'star'").count()
+
+
+def test_views_are_rebuilt_without_deleting_and_dropped_from_the_catalog(spark, scratch):
+    from asterion.sources.tables import drop_view, materialize_view, read_view
+
+    path = os.path.join(scratch, "view")
+    first = spark.createDataFrame([(1,), (2,)], "n long")
+    second = spark.createDataFrame([(3,)], "n long")
+    materialize_view(first, path, order_by=["n"], name="test_view")
+    materialize_view(second, path, order_by=["n"], name="test_view")
+    assert [r.n for r in read_view(spark, path).collect()] == [3]
+    assert [r.n for r in spark.table("test_view").collect()] == [3]
+    drop_view(spark, "test_view")
+    assert not spark.catalog.tableExists("test_view")
+    builds = [d for d in os.listdir(path) if d.startswith("build=")]
+    assert len(builds) == 2  # the earlier build is left in place
+
+
+def test_appended_loads_are_read_back_exactly(spark, scratch):
+    from asterion.sources.tables import append_table, scan_table
+
+    path = os.path.join(scratch, "base")
+    append_table(spark.createDataFrame([(1,), (2,)], "n long"), path, "a")
+    append_table(spark.createDataFrame([(3,)], "n long"), path, "b")
+    assert sorted(r.n for r in scan_table(spark, path).collect()) == [1, 2, 3]
+    assert [r.n for r in scan_table(spark, path, loads=["b"]).collect()] == [3]
