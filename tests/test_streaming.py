@@ -181,3 +181,20 @@ def test_cascade_rebuilds_states_when_a_key_gets_a_greater_copy(spark, scratch):
     got = S.read_developer_profiles(spark, root)
     assert rows(got) == rows(expected.select(*got.columns))
     assert rows(S.read_language_stats(spark, root)) == rows(LG.merge_language_state(LG.language_state(deduped)))
+
+
+def test_snapshots_and_attempts(spark, scratch):
+    from asterion.streaming.sinks import compact_batches, read_batches, write_batch
+
+    path = f"{scratch}/t"
+    for b in range(4):
+        write_batch(spark.createDataFrame([(b, 1)], "b long, n long"), path, b)
+    write_batch(spark.createDataFrame([(1, 5)], "b long, n long"), path, 1)  # a replayed attempt
+    def total(df):
+        return sorted((r.b, r.n) for r in df.collect())
+
+    assert total(read_batches(spark, path)) == [(0, 1), (1, 5), (2, 1), (3, 1)]
+    compact_batches(spark, path, 2, merge=lambda df: df.groupBy("b").agg(F.sum("n").alias("n")))
+    assert total(read_batches(spark, path)) == [(0, 1), (1, 5), (2, 1), (3, 1)]
+    assert total(read_batches(spark, path, before=2)) == [(0, 1), (1, 5)]
+    assert total(read_batches(spark, path, before=4)) == [(0, 1), (1, 5), (2, 1), (3, 1)]
