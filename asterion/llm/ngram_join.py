@@ -1,10 +1,10 @@
 """Group documents whose shingle sets have a Jaccard similarity of at least 0.75, exactly.
 
-Two such sets share one of the first quarter of their shingles in any common order, so
-only documents that meet at such a leading shingle are compared. Shingles that many
+Two such sets share some of the first quarter of their shingles in any common order, so
+only documents that meet at enough such leading shingles are compared. Shingles that many
 documents share come last in the order, which keeps common passages out of the lead.
 
-1. Sets that meet at a shingle are compared with the least of them. This joins groups of
+1. Sets that meet the least set at most of their leading shingles are compared with it. This joins groups of
    near copies of any size with few comparisons.
 2. Where a shingle still holds sets from different groups, signature trees find the rest:
    leaves are bitmaps of a set's shingles, inner nodes hold the combined bitmaps and size
@@ -40,9 +40,18 @@ BLOCK_SETS = 2000
 PAIRS_AT_ONCE = 1 << 15
 
 
+def shared_leads(size: int) -> int:
+    """How many leading shingles a set shares with any similar set that has no fewer shingles."""
+    return 1 + size // 50
+
+
 def lead(size: int) -> int:
-    """How many shingles must be looked up so that no similar set is missed."""
-    return size - -(-3 * size // 4) + 1 if size else 0
+    """How many shingles lead, so that similar sets share at least :func:`shared_leads` of them.
+
+    Similar sets miss at most a quarter of their shingles in each other. So of one shingle
+    more than that quarter at least one is shared, of two more at least two, and so on.
+    """
+    return min(size, size - -(-3 * size // 4) + shared_leads(size)) if size else 0
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
@@ -72,15 +81,15 @@ def signature(found: np.ndarray) -> bytes:
 
 
 def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Set id, size, leading shingles and signature of every document; no set id without words."""
+    """Hash of the whole set, its size, leading shingles and signature for every document."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            ids, sizes, leads, bits = [], [], [], []
+            hashes, sizes, leads, bits = [], [], [], []
             for found in shingle_sets(batch["text"]):
-                ids.append(int(mixed(found).sum().view(np.int64)) if len(found) else None)
+                hashes.append(int(mixed(found).sum().view(np.int64)))
                 sizes.append(len(found))
                 last = np.zeros(len(found), bool)
                 if len(common):
@@ -91,14 +100,14 @@ def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
             flat = np.concatenate([*leads, np.zeros(0, np.uint64)]).view(np.int64)
             columns = [
                 batch["doc_id"],
-                pa.array(ids, pa.int64()),
+                pa.array(hashes, pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
                 pa.array(bits, pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "set_id", "size", "lead", "bits"])
+            yield pa.record_batch(columns, names=["doc_id", "hash", "size", "lead", "bits"])
 
-    return texts.mapInArrow(profile, "doc_id long, set_id long, size long, lead array<long>, bits binary")
+    return texts.mapInArrow(profile, "doc_id long, hash long, size long, lead array<long>, bits binary")
 
 
 def overlap_allows(a_size: np.ndarray, b_size: np.ndarray, overlap: np.ndarray) -> np.ndarray:
@@ -160,7 +169,7 @@ class SignatureTree:
 
 
 def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Possible pairs of each (shingle, low, high) group; rows come sorted by group."""
+    """Possible pairs of each (shingle, low, high) group, the lesser size and how often they met; rows come sorted by group."""
     keys = ["shingle", "low", "high"]
     rest: pd.DataFrame | None = None
 
@@ -170,15 +179,17 @@ def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, sizes = rows["set_id"].to_numpy(), rows["size"].to_numpy()
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
         component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        left, right, least = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
             order = start + np.lexsort((sizes[start:end], component[start:end], block[start:end]))
             a, b = SignatureTree(sizes[order], bits[order], component[order]).pairs()
             across = (values[start][1] == values[start][2]) | (block[order[a]] != block[order[b]])  # else found elsewhere
             left.append(ids[order[a[across]]])
             right.append(ids[order[b[across]]])
+            least.append(np.minimum(sizes[order[a[across]]], sizes[order[b[across]]]))
         a, b = np.concatenate(left), np.concatenate(right)
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+        found = pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "size": np.concatenate(least)})
+        return found.groupby(["a", "b", "size"]).size().reset_index(name="n")
 
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -192,7 +203,18 @@ def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield search(rest)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def whole_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All shingles of the documents ``chosen`` (doc_id, set_id, size)."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
+            yield pa.record_batch([batch["set_id"], batch["size"], found], names=["set_id", "size", "shingles"])
+
+    return texts.join(chosen, "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets reach the threshold."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,22 +228,14 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(bool(overlap_allows(len(a), len(b), overlap)))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = (sets.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    fits = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * 75)
+    pairs = stored(pairs, "possible_pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets")
+    a, b = (whole.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+    fits = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * 75
     return pairs.join(a, "a").join(b, "b").where(fits).select("a", "b", "a_set", "b_set").mapInArrow(check, "a long, b long")
 
 
-def whole_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The shingles of the documents ``chosen`` (doc_id, set_id, size)."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
-            yield pa.record_batch([batch["set_id"], batch["size"], found], names=["set_id", "size", "shingles"])
-
-    return texts.join(chosen, "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -232,44 +246,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(profiles(texts, common_shingles(texts)), "shingle_profiles")
-    sets = stored(
-        found.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size")), "shingle_sets"
-    )
-    leading = found.select("set_id", F.explode("lead").alias("shingle"))
-    met = leading.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
-    members = stored(leading.join(stored(met.select("shingle", "least"), "shared_shingles"), "shingle").distinct(), "shingle_members")
-
-    stars = members.where("set_id <> least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct()
-    involved = members.select("set_id").distinct()
-    whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets")
-    links = stored(similar_pairs(stars, whole), "set_links")
+    # Documents with the same set count as one, under the least id among them.
+    same = stored(found.where("size > 0").groupBy("hash").agg(F.min("doc_id").alias("set_id")), "equal_sets")
+    copies = stored(found.where("size > 0").select("doc_id", "hash", "size").join(same, "hash").select("doc_id", "set_id", "size"), "set_copies")
+    sets = copies.where("doc_id = set_id").dropDuplicates(["set_id"])
+
+    leading = found.select("doc_id", F.explode("lead").alias("shingle"))
+    met = leading.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
+    meeting = leading.join(stored(met.select("shingle"), "shared_shingles"), "shingle")
+    meeting = stored(meeting.join(copies, "doc_id").select("shingle", "set_id", "size").distinct(), "meeting_sets")
+    shared = meeting.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
+    meeting = stored(meeting.join(stored(shared.select("shingle", "least"), "shared_shingles"), "shingle"), "meeting_sets")
+    # A similar set may have a quarter fewer shingles, and then shares fewer of them.
+    enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 50)
+    likely = stored(meeting.groupBy("set_id", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough), "likely_sets")
+    members = stored(meeting.join(likely.select("set_id"), "set_id"), "shingle_members")
+
+    stars = members.where("set_id <> least").groupBy("set_id", "size", "least").agg(F.count(F.lit(1)).alias("n"))
+    near = stars.where("n >= size / 8").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
+    links = stored(similar_pairs(near, texts, sets), "set_links")
     groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
 
     grouped = stored(members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
     split = (
         grouped.groupBy("shingle")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where("low <> high and n > 2")
+        .where("low <> high")
         .select("shingle", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
     )
     open_members = grouped.join(stored(split, "split_shingles"), "shingle").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    bits = stored(found.where("set_id is not null").select("set_id", "size", "bits").join(involved, "set_id").dropDuplicates(["set_id"]), "signatures")
+    bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(likely.select("set_id"), "set_id").dropDuplicates(["set_id"])
     dealt = (
         open_members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .join(bits, "set_id")
+        .join(stored(bits, "signatures"), "set_id")
         .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "component", "size", "bits")
     )
-    searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high").mapInPandas(search_groups, "a long, b long")
-    rest = searched.distinct().join(stars, ["a", "b"], "left_anti")
-    all_links = links.union(similar_pairs(rest, whole))
-    final = connected_components(all_links).withColumnRenamed("node", "set_id")
-
-    # Name every component by its least document.
-    named = sets.join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = stored(named.select("set_id", "component", "doc_id"), "named_sets")
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = stored(named.join(stored(least, "component_names"), "component").select("set_id", "component_id"), "set_components")
-    return found.join(ids, "set_id", "left").select(
+    searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
+    possible = searched.mapInPandas(search_groups, "a long, b long, size long, n long").groupBy("a", "b", "size").agg(F.sum("n").alias("n"))
+    met_enough = possible.where(F.col("n") >= 1 + F.floor(F.col("size") / 50)).select("a", "b")
+    all_links = stored(links.union(similar_pairs(met_enough, texts, sets)), "set_links")
+    components = stored(connected_components(all_links).withColumnRenamed("node", "set_id"), "set_components")
+    named = copies.join(components, "set_id", "left").select("doc_id", F.coalesce("component", "set_id").alias("component_id")).distinct()
+    return found.join(named, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from asterion.config import new_workspace
 
+#: Drops the shuffle files of a query once it has ended.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return it read back.
 
-    The files survive lost executors, and a join of two stored tables can be split
-    by adaptive execution where one key holds many rows.
+    The files survive lost executors, and a join of two stored tables can be split by
+    adaptive execution where one key holds many rows. The shuffle files behind the table
+    are of no more use once it is written, so Spark is asked to drop them then.
     """
-    path = new_workspace(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_workspace(spark, f"llm/{name}")
+    before = spark.conf.get(CLEANUP_CONF, "false")
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
