@@ -14,29 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probe rows per salt for a hot key, and the most salts one key may get.
+# Probe rows per salt for a hot key.
 ROWS_PER_SALT = 200_000
-MAX_SALTS = 256
-# Upper bound on the hot-key table: at most this many keys are salted, so the
-# table is always small enough to broadcast (keys beyond it join unsalted).
-MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Keys of ``df`` with more than ``rows_per_salt`` rows and their salt count.
-
-    At most ``MAX_HOT_KEYS`` rows (the heaviest keys), so callers may broadcast it.
-    """
+    """Keys of ``df`` with more than ``rows_per_salt`` rows and their salt count."""
     counts = df.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
-    return (
-        # Ties broken by key, so every branch that plans this table picks the same keys.
-        counts.orderBy(F.col("count").desc(), F.col("_hot_key").asc()).limit(MAX_HOT_KEYS)
-        .select(
-            "_hot_key",
-            F.least(F.lit(MAX_SALTS), F.ceil(F.col("count") / F.lit(rows_per_salt)))
-            .cast("int").alias("_salts"),
-        )
-    )
+    return counts.select("_hot_key", F.ceil(F.col("count") / F.lit(rows_per_salt)).cast("int").alias("_salts"))
 
 
 def salted_join(
@@ -56,7 +41,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(probe, probe_key, rows_per_salt))
+    hot = hot_keys(probe, probe_key, rows_per_salt)
     row_hash = F.xxhash64(*[F.col(c) for c in probe.columns])
     p = (
         probe.join(hot, probe[probe_key] == hot["_hot_key"], "left")
@@ -83,10 +68,6 @@ def salted_join(
     return p.join(b, cond, how).drop("_salt", "_bsalt")
 
 
-# Largest build side (rows) joined by broadcast after its size has been counted.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def keyed_join(
     probe: DataFrame,
     build: DataFrame,
@@ -94,17 +75,13 @@ def keyed_join(
     build_key: str,
     how: str = "inner",
     extra_on: list[tuple[str, str]] | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join a large probe side with a build side of one row per key.
+    """Join on differently named keys where the build side has one row per key.
 
-    The build side is counted first; when it holds at most ``max_broadcast_rows``
-    rows it is broadcast (no shuffle of the probe side, so no skew at all),
-    otherwise the join falls back to :func:`salted_join`. Same result either way.
+    No hint is given: adaptive execution measures both sides, broadcasts a small build
+    side and splits hot keys of the probe side.
     """
-    if build.count() <= max_broadcast_rows:
-        cond = probe[probe_key] == build[build_key]
-        for pc, bc in extra_on or []:
-            cond = cond & (probe[pc] == build[bc])
-        return probe.join(F.broadcast(build), cond, how)
-    return salted_join(probe, build, probe_key, build_key, how, extra_on=extra_on)
+    cond = probe[probe_key] == build[build_key]
+    for pc, bc in extra_on or []:
+        cond = cond & (probe[pc] == build[bc])
+    return probe.join(build, cond, how)

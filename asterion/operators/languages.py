@@ -8,10 +8,9 @@ slice merge into the same statistics as one pass over everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asterion.operators.ordering import add_position
 from asterion.schemas import LANGUAGE_STATS_COLUMNS
 
 # Sketch size: 2^16 nominal entries.
@@ -82,7 +81,8 @@ def ranked_languages(state: DataFrame, rank_by: str = "projects", sort_order: st
     metric = validate_ranking(rank_by, sort_order)
     stats = merge_language_state(state)
     key = F.col(metric).desc() if sort_order == "descending" else F.col(metric).asc()
-    ranked = add_position(stats, [key, F.col("language").asc()])
+    # One row per language: few enough to number in one task.
+    ranked = stats.withColumn("position", F.row_number().over(Window.orderBy(key, F.col("language").asc())).cast("long"))
     return ranked.select("position", *LANGUAGE_STATS_COLUMNS)
 
 

@@ -1,10 +1,10 @@
 """Global row numbering without funnelling every row through one task.
 
 ``row_number()`` over an unpartitioned window moves the whole input into a
-single task. ``add_position`` instead range-partitions on the sort key, stores
-each row's range once (a checkpoint in the session's checkpoint folder), numbers
-rows inside each range in parallel, and adds to each range the number of rows
-in the ranges before it. Only one row per range (a few hundred at most) is
+single task. ``add_position`` instead range-partitions and sorts on the key, lets Spark
+number the rows of each partition, and adds to each partition the number of rows
+in those before it. Rows stay in order across partitions, so files written from
+them are in order too. Only one row per range (a few hundred at most) is
 combined centrally, so the step scales with the cluster.
 """
 
@@ -17,43 +17,24 @@ from pyspark.sql import functions as F
 def add_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... in ``order`` (which must be a strict total order)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # The range of every row is fixed once by a reliable checkpoint: the two
-    # branches below (per-range numbering and per-range sizes) would otherwise
-    # each plan the range exchange and could sample different boundaries.
+    # The checkpoint fixes every row's range: planned twice, the exchange could sample other bounds.
     ranged = (
         df.repartitionByRange(*order_cols)
-        .withColumn("_range", F.spark_partition_id())
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+        .withColumn("_range", F.shiftright("_id", 33))
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"),
-    )
+    offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
     # One row per range partition: bounded by the partition count, safe to broadcast.
-    numbered = local.join(F.broadcast(offsets), "_range")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_range", "_local", "_offset"
-    )
-
-
-# Largest k numbered in a single task; beyond it top_k numbers in parallel.
-TOP_K_IN_ONE_TASK = 100_000
+    numbered = ranged.join(F.broadcast(offsets), "_range")
+    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return numbered.withColumn(name, (F.col("_offset") + local).cast("long")).drop("_range", "_id", "_offset")
 
 
 def top_k(df: DataFrame, order: list[Column | str], k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1.
-
-    Small ``k`` plans as a take-ordered (each task keeps its best ``k``); a very
-    large ``k`` is numbered with :func:`add_position` and cut, so no single task
-    ever holds more than ``TOP_K_IN_ONE_TASK`` rows.
-    """
+    """The first ``k`` rows in ``order``, numbered from 1."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if k > TOP_K_IN_ONE_TASK:
-        return add_position(df, order_cols, name).where(F.col(name) <= k)
     head = df.orderBy(*order_cols).limit(k)
-    # At most k rows remain, so numbering them in one task is cheap.
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))

@@ -67,22 +67,24 @@ def fill_gaps(
 ) -> DataFrame:
     """Add every missing period between the first and last present one.
 
-    Missing periods get 0 in every other numeric column (or the values in
-    ``fill``). The spine is generated per partition from its own ``min``/``max``,
-    so its size is the number of periods, never the number of ledger rows. Empty
-    input gives no rows.
+    Missing periods get 0 in every other column (or the values in ``fill``). Each bucket
+    is followed by the missing ones before its successor, in one pass over the buckets.
+    Empty input gives no rows.
     """
     validate_interval(interval)
     keys = list(partition_by or [])
-    bounds = buckets.groupBy(*keys).agg(F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-    spine = bounds.select(
-        *keys, F.explode(F.expr(f"sequence(_lo, _hi, {_STEP[interval]})")).alias(time_col)
-    )
+    step = _STEP[interval]
+    successor = F.lead(time_col).over(Window.partitionBy(*keys).orderBy(time_col))
+    periods = F.expr(f"explode(sequence(`{time_col}`, coalesce(_next - {step}, `{time_col}`), {step}))")
     values = [c for c in buckets.columns if c not in keys and c != time_col]
-    filled = spine.join(buckets, keys + [time_col], "left")
-    if fill is None:
-        fill = {c: 0 for c in values}
-    return filled.fillna(fill).select(*keys, time_col, *values)
+    filled = buckets.withColumn("_next", successor).select("*", periods.alias("_period"))
+    own = F.col("_period") == F.col(time_col)
+    fill = {c: 0 for c in values} if fill is None else fill
+    return filled.select(
+        *keys,
+        F.col("_period").alias(time_col),
+        *[F.coalesce(F.when(own, F.col(c)), F.lit(fill.get(c)).cast(buckets.schema[c].dataType)).alias(c) for c in values],
+    )
 
 
 def stars_over_time(

@@ -118,10 +118,13 @@ def ranked_stargazers(
     rank_by: str = "total_stars",
     sort_desc: bool = True,
     limit: int = 10,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """Top (or bottom) ``limit`` developer profiles; parameters are checked before reading."""
+    """Top (or bottom) ``limit`` developer profiles; parameters are checked before reading.
+
+    With stored ``profiles`` no project rows are read."""
     D.validate_stargazer_ranking(rank_by, limit)
-    profiles = D.developer_profiles(deduped_projects(spark, data_dir))
+    profiles = D.developer_profiles(deduped_projects(spark, data_dir)) if profiles is None else profiles
     return D.ranked_stargazers(profiles, rank_by, sort_desc, limit)
 
 
@@ -131,6 +134,17 @@ FROM profiles ORDER BY position LIMIT 10
 """
 
 
+def ranked_stargazers_by_top_repo(spark: SparkSession, data_dir: str, profiles: DataFrame | None = None) -> DataFrame:
+    """The ten profiles whose most-starred own repository has the fewest stars."""
+    return ranked_stargazers(spark, data_dir, "top_repo", sort_desc=False, profiles=profiles)
+
+
+RANKED_STARGAZERS_BY_TOP_REPO_SQL = "WITH " + deduped_from("stargazer_projects") + "," + PROFILES_CTE + """
+SELECT row_number() OVER (ORDER BY most_popular_repo_stars ASC, developer_login ASC) AS position, *
+FROM profiles ORDER BY position LIMIT 10
+"""
+
+
 def ranked_stargazers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten profiles by project count, over each stargazer's latest repository copies."""
     prepare_session(spark)

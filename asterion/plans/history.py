@@ -44,6 +44,26 @@ ORDER BY s.period
 """
 
 
+def stars_over_time_weekly_bounded(
+    spark: SparkSession, data_dir: str, start_date: str = "2022-03-09 00:00:00", end_date: str = "2024-02-29 00:00:00"
+) -> DataFrame:
+    """Weekly star history between two times, both inclusive; weeks start on Monday."""
+    return stars_over_time(spark, data_dir, start_date=start_date, end_date=end_date, interval="week")
+
+
+STARS_OVER_TIME_WEEKLY_BOUNDED_SQL = """
+WITH buckets AS (
+    SELECT date_trunc('week', starred_at) AS period, SUM(stars_added) AS stars_in_period FROM star_ledger
+    WHERE starred_at BETWEEN TIMESTAMP '2022-03-09 00:00:00' AND TIMESTAMP '2024-02-29 00:00:00' GROUP BY 1
+), spine AS (
+    SELECT unnest(generate_series(min(period), max(period), INTERVAL 7 DAY)) AS period FROM buckets HAVING count(*) > 0
+)
+SELECT s.period, CAST(COALESCE(b.stars_in_period, 0) AS BIGINT) AS stars_in_period,
+       CAST(SUM(COALESCE(b.stars_in_period, 0)) OVER (ORDER BY s.period) AS BIGINT) AS cumulative_stars
+FROM spine s LEFT JOIN buckets b ON s.period = b.period
+"""
+
+
 def period_stars(spark: SparkSession, data_dir: str, interval: str = "day") -> DataFrame:
     """Net stars per period that holds ledger rows, without filling or accumulating."""
     validate_interval(interval)

@@ -17,7 +17,7 @@ from asterion.sources import stargazer_pages as SP
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import lookup_responses
 from asterion.sources.webhooks import webhook_ledger_rows
-from asterion.sources.tables import LOAD_COLUMN, append_table, read_table, scan_table
+from asterion.sources.tables import LOAD_COLUMN, append_table, latest_versions, read_table, scan_table
 
 LEDGER_SORT = ["starred_at"]
 
@@ -36,31 +36,24 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "ingest_star_webhooks")
     load = uuid.uuid4().hex
-    # One parse serves both the accepted events and the quarantine.
-    parsed = WH.parse_star_deliveries(webhooks).persist()
-    accepted = parsed.where(F.col("reason").isNull()).select("delivery_id", "received_at", "starred_ts", "event")
-    append_table(accepted, f"{workspace}/star_events", load)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+    fields = WH.delivery_fields(webhooks)
+    append_table(WH.accepted_events(fields), f"{workspace}/star_events", load)
+    rejected = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
     append_table(rejected, f"{workspace}/star_event_rejects", load)
-    parsed.unpersist()
     stored = scan_table(spark, f"{workspace}/star_events", loads=[load])
-    ev = F.col("event")
     return stored.select(
-        "delivery_id", "received_at", ev["action"].alias("action"),
-        F.col("starred_ts").alias("starred_at"),
-        ev["repository"]["full_name"].alias("repo_full_name"),
-        ev["sender"]["login"].alias("sender_login"),
-        ev["sender"]["avatar_url"].alias("sender_avatar_url"),
-        ev["sender"]["repos_url"].alias("sender_repos_url"),
+        "delivery_id", "received_at", "action", "starred_at", "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url"
     )
 
 
-def webhooks_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhooks_to_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the signed ledger rows of valid deliveries to the ledger (rejects to
-    quarantine) and return the appended rows, read back."""
+    quarantine) and return the appended rows, read back.
+
+    Jobs called with the same ``root`` share the ledger in its ``star_ledger`` folder."""
     prepare_session(spark)
     webhooks = read_table(spark, data_dir, "star_webhooks")
-    workspace = new_workspace(spark, "webhooks_to_ledger")
+    workspace = root or new_workspace(spark, "webhooks_to_ledger")
     load = uuid.uuid4().hex
     write_webhook_ledger(webhooks, f"{workspace}/star_ledger", f"{workspace}/star_event_rejects", load)
     return scan_table(spark, f"{workspace}/star_ledger", loads=[load]).select(*LEDGER_COLUMNS)
@@ -83,22 +76,22 @@ def validate_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return LB.validate_ledger_batches(read_table(spark, data_dir, "ledger_batches"))
 
 
-def ingest_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append valid posted records to the ledger and invalid ones to quarantine;
-    return the valid records with their batch id."""
+def ingest_ledger_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append valid posted records to the ledger below ``root`` and invalid ones to
+    quarantine; return the valid records with their batch id."""
     prepare_session(spark)
     batches = read_table(spark, data_dir, "ledger_batches")
-    workspace = new_workspace(spark, "ingest_ledger_batches")
+    workspace = root or new_workspace(spark, "ingest_ledger_batches")
     load = uuid.uuid4().hex
     checked = LB.batch_records(batches).persist()
     records = checked.where(F.col("reason").isNull()).select(
         "batch_id", *LEDGER_COLUMNS[:-1], F.col("stars_added").cast("long").alias("stars_added")
     )
-    append_table(records, f"{workspace}/ledger_records", load, LEDGER_SORT)
+    append_table(records, f"{workspace}/star_ledger", load, LEDGER_SORT)
     rejects = checked.where(F.col("reason").isNotNull()).select("batch_id", "element", "reason")
     append_table(rejects, f"{workspace}/ledger_rejects", load)
     checked.unpersist()
-    stored = scan_table(spark, f"{workspace}/ledger_records", loads=[load])
+    stored = scan_table(spark, f"{workspace}/star_ledger", loads=[load])
     return stored.select("batch_id", *LEDGER_COLUMNS)
 
 
@@ -115,13 +108,15 @@ def run_cutoffs(pages: DataFrame) -> DataFrame:
     return pages.groupBy("run_id").agg(previous_evening_cutoff(F.min("fetched_at")).alias("cutoff"))
 
 
-def backfill_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kept stargazers of every run, and one status row per run.
+def backfill_rows(pages: DataFrame, before=None) -> tuple[DataFrame, DataFrame]:
+    """Kept stargazers of every run (up to ``before`` or its own cutoff), and one status row per run.
 
     The first frame has ``run_id, repo_full_name, cutoff, loaded`` and the
     stargazer columns; the second ``run_id, repo_full_name, cutoff, loaded``.
     """
     cutoffs = run_cutoffs(pages).withColumnRenamed("run_id", "_cut_run")
+    if before is not None:
+        cutoffs = cutoffs.withColumn("cutoff", F.lit(before).cast("timestamp"))
     with_cutoff = keyed_join(pages, cutoffs, "run_id", "_cut_run").drop("_cut_run")
     walked = SP.walk_pages(with_cutoff, F.col("cutoff"))
     kept = walked.where(F.col("page") < F.col("stop_page")).select(
@@ -135,47 +130,70 @@ def backfill_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ), walked.select("run_id", "repo_full_name", "cutoff", (~F.col("stop_failed")).alias("loaded")).distinct()
 
 
-def backfill_ledger(pages: DataFrame, ledger_path: str, load: str) -> DataFrame:
-    """Append the kept stargazers of loaded runs to the ledger at ``ledger_path``.
+def backfill_ledger(pages: DataFrame, ledger_path: str, load: str, before=None) -> DataFrame:
+    """Append the kept stargazers of loaded runs to the ledger at ``ledger_path`` as one load.
 
-    Each run lands in its own ``load_id=<load>-run<run_id>`` folder. Returns the
-    per-run report ``run_id, repo_full_name, cutoff, status, rows_written`` with
-    the counts taken from what was written.
+    Returns the per-run report ``run_id, repo_full_name, cutoff, status, rows_written``
+    with the counts taken from what was written.
     """
-    rows, runs = backfill_rows(pages)
-    loaded = rows.where(F.col("loaded"))
-    to_write = loaded.select(
-        *[F.col(c) for c in ("starred_at", "login", "avatar_url", "repos_url")],
-        F.lit(1).cast("long").alias("stars_added"),
-        F.concat(F.lit(f"{load}-run"), F.col("run_id").cast("string")).alias(LOAD_COLUMN),
+    rows, runs = backfill_rows(pages, before)
+    written = rows.where(F.col("loaded")).select(
+        "run_id", "starred_at", "login", "avatar_url", "repos_url", F.lit(1).cast("long").alias("stars_added")
     )
-    # No shuffle by run: a large run would land in one task. Each task writes
-    # one sorted file per run it holds.
-    (to_write.sortWithinPartitions(LOAD_COLUMN, "starred_at")
-     .write.mode("append").partitionBy(LOAD_COLUMN).parquet(ledger_path))
-    spark = pages.sparkSession
-    try:
-        written = (
-            spark.read.parquet(ledger_path)
-            .where(F.col(LOAD_COLUMN).startswith(f"{load}-run"))
-            .groupBy(F.regexp_extract(F.col(LOAD_COLUMN), r"-run(-?\d+)$", 1).cast("long").alias("run_id"))
-            .agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
-        )
-    except Exception:  # nothing was written at all
-        written = spark.createDataFrame([], "run_id long, rows_written long")
-    return runs.join(written, "run_id", "left").select(
+    append_table(written, ledger_path, load, LEDGER_SORT)
+    counts = scan_table(pages.sparkSession, ledger_path, loads=[load]).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    return runs.join(counts, "run_id", "left").select(
         "run_id", "repo_full_name", "cutoff",
         F.when(F.col("loaded"), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
         F.coalesce(F.col("rows_written"), F.lit(0)).cast("long").alias("rows_written"),
     )
 
 
-def backfill_stargazers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every backfill run into the ledger and report per run what was written."""
+def backfill_stargazers(spark: SparkSession, data_dir: str, root: str | None = None, before=None) -> DataFrame:
+    """Load every backfill run into the ledger below ``root`` and report per run what was written.
+
+    ``before`` is one cutoff for all runs; without it each run has its own."""
     prepare_session(spark)
     pages = read_table(spark, data_dir, "stargazer_pages")
-    ledger_path = new_workspace(spark, "backfill_stargazers") + "/star_ledger"
-    return backfill_ledger(pages, ledger_path, uuid.uuid4().hex)
+    ledger_path = (root or new_workspace(spark, "backfill_stargazers")) + "/star_ledger"
+    return backfill_ledger(pages, ledger_path, uuid.uuid4().hex, before)
+
+
+def backfill_stargazers_fixed_cutoff(spark: SparkSession, data_dir: str, before: str = "2023-07-01 00:00:00") -> DataFrame:
+    """Load every backfill run up to one cutoff and report per run what was written."""
+    return backfill_stargazers(spark, data_dir, before=before)
+
+
+def load_shared_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every feed to the ledger below ``root``, each as a load of its own.
+
+    One row per load with the rows it wrote, and the rows and net stars of the ledger
+    after it. A ledger that already holds rows keeps them and is extended."""
+    prepare_session(spark)
+    root = root or new_workspace(spark, "load_shared_ledger")
+    ledger_path = f"{root}/star_ledger"
+
+    def stored_rows() -> None:
+        append_table(read_table(spark, data_dir, "star_ledger").select(*LEDGER_COLUMNS), ledger_path, uuid.uuid4().hex, LEDGER_SORT)
+
+    loads = {
+        "stored": stored_rows,
+        "live": lambda: webhooks_to_ledger(spark, data_dir, root),
+        "batches": lambda: ingest_ledger_batches(spark, data_dir, root),
+        "backfill": lambda: backfill_stargazers(spark, data_dir, root),
+    }
+
+    def totals() -> tuple[int, int]:
+        ledger = scan_table(spark, ledger_path)
+        return tuple(ledger.agg(F.count(F.lit(1)), F.coalesce(F.sum("stars_added"), F.lit(0))).first())
+
+    report, before = [], totals()[0] if latest_versions(spark, ledger_path, LOAD_COLUMN) else 0
+    for number, (source, load) in enumerate(loads.items(), 1):
+        load()
+        rows, net = totals()
+        report.append((number, source, rows - before, rows, net))
+        before = rows
+    return spark.createDataFrame(report, "load_no int, source string, rows_written long, ledger_rows long, net_stars long")
 
 
 # --- listings --------------------------------------------------------------------

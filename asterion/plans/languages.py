@@ -43,11 +43,14 @@ SELECT * FROM stats
 
 
 def ranked_languages(
-    spark: SparkSession, data_dir: str, rank_by: str = "projects", sort_order: str = "descending"
+    spark: SparkSession, data_dir: str, rank_by: str = "projects", sort_order: str = "descending", state: DataFrame | None = None
 ) -> DataFrame:
-    """All languages ranked by one statistic; parameters are checked before reading."""
+    """All languages ranked by one statistic; parameters are checked before reading.
+
+    With a stored language ``state`` no project rows are read."""
     LG.validate_ranking(rank_by, sort_order)
-    return LG.ranked_languages(LG.language_state(deduped_projects(spark, data_dir)), rank_by, sort_order)
+    state = LG.language_state(deduped_projects(spark, data_dir)) if state is None else state
+    return LG.ranked_languages(state, rank_by, sort_order)
 
 
 RANKED_LANGUAGES_SQL = "WITH " + deduped_from("stargazer_projects") + "," + LANGUAGE_STATS_CTE + """
@@ -56,6 +59,17 @@ FROM stats
 """
 
 
+def ranked_languages_by_developers(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
+    """All languages ranked by distinct developers, fewest first."""
+    return ranked_languages(spark, data_dir, "developers", "ascending", state)
+
+
+RANKED_LANGUAGES_BY_DEVELOPERS_SQL = "WITH " + deduped_from("stargazer_projects") + "," + LANGUAGE_STATS_CTE + """
+SELECT row_number() OVER (ORDER BY unique_developers ASC, language ASC) AS position, *
+FROM stats
+"""
+
+
 def ranked_languages_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages ranked by project count over each stargazer's latest repository copies."""
     prepare_session(spark)

@@ -1,8 +1,9 @@
 """Streaming jobs over the stored tables of a data folder.
 
-Each job streams its input table's files through a pipeline rooted in a fresh
-warehouse folder, processes everything available, and returns the finished
-table read from what the stream wrote.
+Each job streams its input table's files through a pipeline, processes everything
+available, and returns the finished table read from what the stream wrote. A job
+called again with the same ``root`` goes on where it left off; without one it
+starts afresh in a folder of its own.
 """
 
 from __future__ import annotations
@@ -15,38 +16,34 @@ from asterion.plans.projects import current_listings, deduped_projects
 from asterion.sources.tables import read_table, stream_files, stream_table
 from asterion.streaming import pipelines as S
 
-# Files the deduplicated input is split into when it is replayed as a stream.
-REPLAY_FILES = 4
-
-
-def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream star deliveries into ledger rows; return the rows the stream wrote."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_ledger")
+    root = root or new_workspace(spark, "stream_ledger")
     S.stream_ledger(stream_table(spark, data_dir, "star_webhooks"), root)
     return S.read_ledger(spark, root)
 
 
-def stream_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream posted ledger batches into the ledger; return the rows written."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_ledger_batches")
+    root = root or new_workspace(spark, "stream_ledger_batches")
     S.stream_ledger_batches(stream_table(spark, data_dir, "ledger_batches"), root)
     return S.read_ledger(spark, root)
 
 
-def stream_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_projects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the ledger through enrichment against the stored listings."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_projects")
+    root = root or new_workspace(spark, "stream_projects")
     S.stream_projects(stream_table(spark, data_dir, "star_ledger"), current_listings(spark, data_dir), root)
     return S.read_projects(spark, root)
 
 
-def stream_dedup_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_projects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream project rows through deduplication; return the maintained table."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_dedup_projects")
+    root = root or new_workspace(spark, "stream_dedup_projects")
     S.stream_dedup_projects(stream_table(spark, data_dir, "stargazer_projects"), root)
     return S.read_projects_deduped(spark, root)
 
@@ -55,38 +52,38 @@ def _replayed_deduped(spark: SparkSession, data_dir: str, root: str) -> DataFram
     """The deduplicated projects written as several files and read back as a stream."""
     path = f"{root}/deduped_input"
     deduped = deduped_projects(spark, data_dir)
-    deduped.repartition(REPLAY_FILES).write.mode("errorifexists").parquet(path)
-    return stream_files(spark, path, spark.read.parquet(path).schema, files_per_batch=1)
+    deduped.write.mode("ignore").parquet(path)  # a resumed stream goes on with the files it began
+    return stream_files(spark, path, deduped.schema)
 
 
-def stream_language_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_language_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream deduplicated projects into per-batch language states; return them merged."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_language_state")
+    root = root or new_workspace(spark, "stream_language_state")
     S.stream_language_state(_replayed_deduped(spark, data_dir, root), root)
     return S.read_language_stats(spark, root)
 
 
-def stream_developer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_developer_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream deduplicated projects into per-batch profile states; return the profiles."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_developer_profiles")
+    root = root or new_workspace(spark, "stream_developer_profiles")
     S.stream_developer_profiles(_replayed_deduped(spark, data_dir, root), root)
     return S.read_developer_profiles(spark, root)
 
 
-def stream_daily_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_stars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the ledger into daily partial sums; return the finished daily table."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_daily_stars")
+    root = root or new_workspace(spark, "stream_daily_stars")
     S.stream_daily_stars(stream_table(spark, data_dir, "star_ledger"), root)
     return S.read_daily_stars(spark, root)
 
 
-def stream_star_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_analytics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the whole cascade from star deliveries; return the finished daily table."""
     prepare_session(spark)
-    root = new_workspace(spark, "stream_star_analytics")
+    root = root or new_workspace(spark, "stream_star_analytics")
     listings = current_listings(spark, data_dir)
     S.stream_star_analytics(stream_table(spark, data_dir, "star_webhooks"), listings, root)
     return S.read_daily_stars(spark, root)

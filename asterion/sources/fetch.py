@@ -60,30 +60,27 @@ def _page_count(body: str | None) -> int | None:
 def fetch_responses(
     urls: DataFrame,
     fetch: Callable[[str, int], tuple[int, str | None]],
-    partitions: int = 8,
-    max_pages: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fetch every page of each distinct ``url``: ``url, page, status, body``.
 
-    Paging stops after a failed page, a page that is not a full array, or
-    ``max_pages`` pages when given.
+    Paging stops after a failed page or one that is not a full array. So many tasks call
+    the API at a time as ``partitions`` says, by default as the session has cores. Each
+    user's responses are handed on before the next user is fetched.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for url in pdf["url"]:
-                page = 1
-                while True:
-                    status, body = fetch(url, page)
-                    out.append((url, page, int(status), body))
-                    n = _page_count(body) if status == 200 else None
-                    if n is None or n < PAGE_SIZE or (max_pages and page >= max_pages):
-                        break
-                    page += 1
-            yield pd.DataFrame(out, columns=["url", "page", "status", "body"])
+                out, full = [], True
+                while full:
+                    status, body = fetch(url, len(out) + 1)
+                    out.append((url, len(out) + 1, int(status), body))
+                    full = status == 200 and (_page_count(body) or 0) >= PAGE_SIZE
+                yield pd.DataFrame(out, columns=["url", "page", "status", "body"])
 
     distinct = urls.select(F.col("url").cast("string")).where(F.col("url").isNotNull()).distinct()
+    partitions = partitions or urls.sparkSession.sparkContext.defaultParallelism
     return distinct.repartition(partitions, "url").mapInPandas(run, RESPONSE_SCHEMA)
 
 
@@ -91,8 +88,7 @@ def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
     """Stored responses for each distinct ``url`` (every page and fetch on record).
 
     A join with the distinct wanted urls (one row each, so it keeps each response
-    once): broadcast when the url set is counted small, else salted on urls
-    with very many stored pages.
+    once); adaptive execution splits urls with very many stored pages.
     """
     wanted = (
         urls.select(F.col("url").cast("string").alias("_wanted"))
@@ -106,7 +102,7 @@ def fetch_and_store(
     fetch: Callable[[str, int], tuple[int, str | None]],
     path: str,
     load_id: str,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fetch listings once, append them to the response table at ``path``, and
     return them read back, so no later stage (or task retry downstream) calls

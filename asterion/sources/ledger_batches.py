@@ -1,8 +1,7 @@
 """Ledger records posted as JSON arrays: one row per element, validated.
 
-A body is split into its elements once (as raw JSON text); each element is then
-typed against the record schema. ``stars_added`` is typed as a JSON integer, so
-the text ``"1"`` or a fraction does not pass as a valid sign.
+A body is parsed once and split into its elements. Every field must have its own JSON
+type: a number is no login, and the text ``"1"`` or a fraction is no valid sign.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.functions.json import is_json_array, is_json_object, json_elements
+from asterion.functions.json import is_object, json_elements, json_value, text_field, typed_field
 from asterion.functions.time import parse_iso_utc
 from asterion.schemas import LEDGER_RECORD_JSON
 
@@ -34,26 +33,21 @@ def batch_records(batches: DataFrame) -> DataFrame:
     ``starred_at`` (parsed), ``login, avatar_url, repos_url, stars_added`` and
     ``reason`` (null when the record is valid).
     """
-    readable = is_json_array(F.col("body"))
-    bad_batches = batches.where(~F.coalesce(readable, F.lit(False))).select(
+    parsed = batches.select("batch_id", F.inline_outer(F.array(F.struct(json_elements(json_value(F.col("body"))).alias("_elements")))))
+    bad_batches = parsed.where(F.col("_elements").isNull()).select(
         "batch_id", F.lit(None).cast("int").alias("element"), F.lit("bad_json").alias("reason")
     )
-    elements = batches.where(readable).select(
-        "batch_id", F.posexplode(json_elements(F.col("body"))).alias("_pos", "_el")
-    )
-    rec = F.col("_rec")
+    elements = parsed.select("batch_id", F.posexplode("_elements").alias("_pos", "_el"))
+    record = F.col("_el")
     typed = elements.select(
         "batch_id",
         (F.col("_pos") + 1).cast("int").alias("element"),
-        F.coalesce(is_json_object(F.col("_el")), F.lit(False)).alias("_is_obj"),
-        F.from_json(F.col("_el"), LEDGER_RECORD_JSON).alias("_rec"),
-    ).select(
-        "batch_id", "element", "_is_obj",
-        parse_iso_utc(rec["starred_at"]).alias("starred_at"),
-        rec["login"].alias("login"),
-        rec["avatar_url"].alias("avatar_url"),
-        rec["repos_url"].alias("repos_url"),
-        rec["stars_added"].alias("stars_added"),
+        is_object(record).alias("_is_obj"),
+        parse_iso_utc(text_field(record, "$.starred_at")).alias("starred_at"),
+        text_field(record, "$.login").alias("login"),
+        text_field(record, "$.avatar_url").alias("avatar_url"),
+        text_field(record, "$.repos_url").alias("repos_url"),
+        typed_field(record, "$.stars_added", "BIGINT", "long").alias("stars_added"),
     )
     checked = typed.withColumn(
         "reason",

@@ -10,12 +10,10 @@ storage's retention rules.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from asterion.config import table_path
 
@@ -23,23 +21,8 @@ LOAD_COLUMN = "load_id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the stored input table ``name`` from a data folder, spread over the cluster."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task, and
-    everything up to the first shuffle (JSON parsing, partial aggregation) would
-    run there. Large tables arrive in many splits and pass through unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext leave the frame as is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Read the stored input table ``name`` from a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def append_table(
@@ -81,24 +64,19 @@ def new_version() -> str:
 def latest_versions(spark: SparkSession, path: str, level: str, within: str | None = None) -> dict[str, str]:
     """Newest ``<level>=<version>`` folder under each ``<within>=<key>`` folder of ``path``.
 
-    Reads only the file listing (no data). Returns ``{key: version}``; the key is
-    ``""`` when ``within`` is None.
+    Returns ``{key: version}``; the key is ``""`` when ``within`` is None. A version counts
+    once its write has ended, which Spark marks with a ``_SUCCESS`` file. Only folders are
+    listed. A missing ``path`` has no versions; any other error is raised.
     """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:  # nothing written yet
-        return {}
-    pattern = re.compile(
-        (rf"/{within}=([^/]+)" if within else "") + rf"/{level}=([^/]+)/"
-    )
+    root = path.rstrip("/") + (f"/{within}=*" if within else "")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{level}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern) or []
     newest: dict[str, str] = {}
-    for f in files:
-        m = pattern.search(f)
-        if not m:
-            continue
-        key, version = (m.group(1), m.group(2)) if within else ("", m.group(1))
-        if version > newest.get(key, ""):
-            newest[key] = version
+    for status in found:
+        folder = status.getPath().getParent()
+        version = folder.getName().partition("=")[2]
+        key = folder.getParent().getName().partition("=")[2] if within else ""
+        newest[key] = max(version, newest.get(key, ""))
     return newest
 
 
@@ -123,8 +101,11 @@ def materialize_view(
     build = f"{path.rstrip('/')}/build={new_version()}"
     df.write.mode("errorifexists").parquet(build)
     if name:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=build, source="parquet")
+        if spark.catalog.tableExists(name):  # repointed in one step, so readers always find the table
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{build}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=build, source="parquet")
     out = spark.read.parquet(build)
     return out.orderBy(*order_by) if order_by and global_order else out
 
@@ -148,11 +129,10 @@ def drop_view(spark: SparkSession, name: str) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the stored table ``name`` of a data folder as a stream of its files."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    # As a pattern the path covers a table stored as one file and one stored as a folder of files.
+    folder, _, file = path.rpartition("/")
+    return stream_files(spark, f"{folder}/{{{file}}}", spark.read.parquet(path).schema, files_per_batch)
 
 
 def stream_files(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:

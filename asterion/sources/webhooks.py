@@ -1,8 +1,7 @@
 """Star webhook deliveries: parse, validate and turn into star events.
 
-Each payload is parsed once against the full nested event schema. Spark prunes
-that schema to the fields a plan actually uses, so the ledger path reads five
-leaves while the stored event table keeps the whole payload.
+Checks and ledger rows take only the fields they need from each payload. The full
+nested event schema is applied where whole events are stored.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.functions.json import is_json_object
+from asterion.functions.json import is_object, json_value, text_field
 from asterion.functions.time import parse_iso_utc
 from asterion.schemas import STAR_EVENT
 
@@ -26,81 +25,64 @@ def read_star_events(spark: SparkSession, path: str, stream: bool = False) -> Da
     return reader.schema(STAR_EVENT).json(path)
 
 
-def parse_star_deliveries(webhooks: DataFrame) -> DataFrame:
-    """``star`` deliveries with the parsed ``event``, its parsed ``starred_ts`` and a
-    ``reason`` that is null for valid deliveries. Other event names are skipped.
+def delivery_fields(webhooks: DataFrame) -> DataFrame:
+    """Every ``star`` delivery with the fields the ledger needs, and a ``reason`` that is
+    null for valid deliveries. Other event names are skipped.
 
-    The payload is parsed exactly once: the parsed struct is produced by a
-    generator, which the optimizer does not inline into later filters (inlining
-    would re-parse the payload for every field a check reads).
+    Columns: ``delivery_id, received_at, payload, reason, action, starred_at,
+    repo_full_name, sender_login, sender_avatar_url, sender_repos_url``. Only these fields
+    are taken from the payload; a field of another JSON type counts as missing.
     """
     stars = webhooks.where(F.col("event_name") == F.lit(STAR_EVENT_NAME))
+    # Generators keep the parsed value and its fields from being worked out again by later filters.
     parsed = stars.select(
-        *stars.columns,
-        F.inline_outer(F.array(F.struct(F.from_json(F.col("payload"), STAR_EVENT).alias("event")))),
+        "delivery_id", "received_at", "payload", F.inline_outer(F.array(F.struct(json_value(F.col("payload")).alias("_value"))))
     )
-    ev = F.col("event")
-    # Leaf checks only (a missing object has null leaves).
-    sender_ok = (
-        ev["sender"]["login"].isNotNull()
-        & ev["sender"]["avatar_url"].isNotNull()
-        & ev["sender"]["repos_url"].isNotNull()
+    value = F.col("_value")
+    fields = F.struct(
+        is_object(value).alias("_is_object"),
+        text_field(value, "$.action").alias("action"),
+        text_field(value, "$.starred_at").alias("_starred_at"),
+        text_field(value, "$.repository.full_name").alias("repo_full_name"),
+        text_field(value, "$.sender.login").alias("sender_login"),
+        text_field(value, "$.sender.avatar_url").alias("sender_avatar_url"),
+        text_field(value, "$.sender.repos_url").alias("sender_repos_url"),
     )
-    created = ev["action"] == F.lit("created")
-    parsed = parsed.withColumn("starred_ts", F.when(created, parse_iso_utc(ev["starred_at"])))
-    return parsed.withColumn(
-        "reason",
-        F.when(~F.coalesce(is_json_object(F.col("payload")), F.lit(False)), F.lit("bad_json"))
-        .when(ev["action"].isNull(), F.lit("no_action"))
-        .when(ev["repository"]["full_name"].isNull(), F.lit("no_repository"))
-        .when(~sender_ok, F.lit("no_sender"))
-        .when(created & F.col("starred_ts").isNull(), F.lit("bad_starred_at")),
+    rows = parsed.select("delivery_id", "received_at", "payload", F.inline_outer(F.array(fields)))
+    created = F.col("action") == F.lit("created")
+    rows = rows.withColumn("starred_at", F.when(created, parse_iso_utc(F.col("_starred_at"))))
+    no_sender = F.col("sender_login").isNull() | F.col("sender_avatar_url").isNull() | F.col("sender_repos_url").isNull()
+    reason = (
+        F.when(~F.col("_is_object"), F.lit("bad_json"))
+        .when(F.col("action").isNull(), F.lit("no_action"))
+        .when(F.col("repo_full_name").isNull(), F.lit("no_repository"))
+        .when(no_sender, F.lit("no_sender"))
+        .when(created & F.col("starred_at").isNull(), F.lit("bad_starred_at"))
     )
-
-
-def delivery_fields(webhooks: DataFrame) -> DataFrame:
-    """Every ``star`` delivery flattened to the fields the ledger needs, with ``reason``.
-
-    Columns: ``delivery_id, received_at, reason, action, starred_at,
-    repo_full_name, sender_login, sender_avatar_url, sender_repos_url``. Valid
-    and rejected deliveries can both be taken from one (persisted) result.
-    """
-    ev = F.col("event")
-    return parse_star_deliveries(webhooks).select(
-        "delivery_id",
-        "received_at",
-        "reason",
-        ev["action"].alias("action"),
-        F.col("starred_ts").alias("starred_at"),
-        ev["repository"]["full_name"].alias("repo_full_name"),
-        ev["sender"]["login"].alias("sender_login"),
-        ev["sender"]["avatar_url"].alias("sender_avatar_url"),
-        ev["sender"]["repos_url"].alias("sender_repos_url"),
+    return rows.select(
+        "delivery_id", "received_at", "payload", reason.alias("reason"), "action", "starred_at",
+        "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url",
     )
 
 
 def validate_star_events(webhooks: DataFrame) -> DataFrame:
     """Star deliveries that fail the event record rules: ``delivery_id, received_at, reason``."""
     return (
-        parse_star_deliveries(webhooks)
+        delivery_fields(webhooks)
         .where(F.col("reason").isNotNull())
         .select("delivery_id", "received_at", "reason")
     )
 
 
-def accepted_events(webhooks: DataFrame) -> DataFrame:
-    """Valid star deliveries with the whole parsed event (for the stored event table)."""
-    return (
-        parse_star_deliveries(webhooks)
-        .where(F.col("reason").isNull())
-        .select("delivery_id", "received_at", "starred_ts", "event")
-    )
+def accepted_events(fields: DataFrame) -> DataFrame:
+    """The valid rows of :func:`delivery_fields` with the whole payload as a typed ``event``."""
+    return fields.where(F.col("reason").isNull()).withColumn("event", F.from_json("payload", STAR_EVENT)).drop("payload", "reason")
 
 
 def star_events(webhooks: DataFrame) -> DataFrame:
     """Valid star deliveries, flattened: ``delivery_id, received_at, action, starred_at,
     repo_full_name, sender_login, sender_avatar_url, sender_repos_url``."""
-    return delivery_fields(webhooks).where(F.col("reason").isNull()).drop("reason")
+    return delivery_fields(webhooks).where(F.col("reason").isNull()).drop("reason", "payload")
 
 
 def webhook_ledger_rows(webhooks: DataFrame) -> DataFrame:

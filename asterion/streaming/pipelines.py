@@ -32,7 +32,7 @@ from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
-from asterion.sources.tables import new_version, spread
+from asterion.sources.tables import new_version
 from asterion.streaming.sinks import SNAPSHOTS, compact_batches, read_batches, run_stream, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
@@ -53,7 +53,7 @@ def write_deliveries(batch: DataFrame, root: str, batch_id: int) -> str:
 
     Returns the folder holding this attempt's ledger rows.
     """
-    fields = WH.delivery_fields(spread(batch)).persist()
+    fields = WH.delivery_fields(batch).persist()
     rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
     write_batch(rejects, _path(root, "star_event_rejects"), batch_id)
     ledger = events_to_ledger(fields.where(F.col("reason").isNull()))
@@ -80,7 +80,7 @@ def batches_handler(root: str):
     """foreachBatch body: valid posted records to the ledger, the rest to quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = batch.persist()
         records = LB.ingest_ledger_batches(batch).select(*LEDGER_COLUMNS)
         write_batch(records, _path(root, "star_ledger"), f"posted-{batch_id}", ["starred_at"])
         write_batch(LB.validate_ledger_batches(batch), _path(root, "ledger_rejects"), batch_id)
@@ -128,7 +128,7 @@ def stream_projects(ledger: DataFrame, listings: DataFrame, root: str, available
     return run_stream(ledger, projects_handler(root, stored), _checkpoint(root, "projects"), available_now)
 
 
-def live_projects_handler(root: str, fetch, partitions: int = 8):
+def live_projects_handler(root: str, fetch, partitions: int | None = None):
     """foreachBatch body: fetch the listings of the batch's stargazers, then enrich.
 
     Each distinct ``repos_url`` of the batch is fetched once; the responses are

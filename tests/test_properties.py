@@ -97,26 +97,27 @@ def test_date_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(starred_at), GreaterThanOrEqual(starred_at" in plan
 
 
-def test_top_k_large_path_matches_small_path(spark, projects, monkeypatch):
-    from asterion.operators import ordering
-
-    keys = projects.select("stargazer_login", "repo_name", "starred_at").distinct()
-    order = [F.col("stargazer_login").desc(), "repo_name", "starred_at"]
-    small = rows(ordering.top_k(keys, order, 50))
-    monkeypatch.setattr(ordering, "TOP_K_IN_ONE_TASK", 10)
-    assert rows(ordering.top_k(keys, order, 50)) == small
-
-
-def test_keyed_join_paths_agree(spark, projects):
-    from asterion.operators.joins import keyed_join
-
-    probe = projects.select("stargazer_login", "repo_name", "repo_stars")
-    best = projects.groupBy(F.col("stargazer_login").alias("login")).agg(F.max("repo_stars").alias("m"))
-    broadcast = keyed_join(probe, best, "stargazer_login", "login", extra_on=[("repo_stars", "m")])
-    salted = keyed_join(probe, best, "stargazer_login", "login", extra_on=[("repo_stars", "m")],
-                        max_broadcast_rows=0)
-    assert rows(broadcast) == rows(salted)
-    assert "BroadcastHashJoin" in _plan(broadcast)
+def test_positions_are_in_order_across_stored_files(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    frame = spark.range(5000).select((F.col("id") * 7919 % 5003).alias("key")).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        add_position(frame, ["key"]).write.parquet(f"{scratch}/numbered")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [pq.read_table(f).to_pylist() for f in sorted(glob.glob(f"{scratch}/numbered/*.parquet"))]
+    stored = [(r["position"], r["key"]) for rows in files for r in rows]
+    assert len([f for f in files if f]) > 1
+    assert [p for p, _ in stored] == list(range(1, 5001)) and [k for _, k in stored] == sorted(k for _, k in stored)
+
+
+def test_salted_join_splits_a_key_far_hotter_than_the_rest(spark):
+    probe = spark.range(3000).select(F.when(F.col("id") % 10 < 9, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    build = spark.range(3000).select(F.col("id").alias("b"), (F.col("id") * 2).alias("w"))
+    assert rows(salted_join(probe, build, "k", "b", rows_per_salt=7)) == rows(probe.join(build, F.col("k") == F.col("b")))
 
 
 def test_positions_hold_when_the_numbered_frame_is_pruned_and_written(spark, data_root, scratch):
