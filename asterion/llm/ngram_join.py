@@ -34,6 +34,9 @@ COMMON_SHARE = 1 / 1000
 #: So many common shingles at most are put last; the order changes the work, not the result.
 MOST_COMMON = 500_000
 DOCS_COUNTED_TOGETHER = 4000
+#: Similar sets share one more leading shingle for every so many shingles. Fewer make the
+#: lead longer, but spare comparing documents that have no more than a passage in common.
+SHINGLES_PER_LEAD = 25
 BITS = 2048
 FAN = 8
 BLOCK_SETS = 2000
@@ -42,7 +45,7 @@ PAIRS_AT_ONCE = 1 << 15
 
 def shared_leads(size: int) -> int:
     """How many leading shingles a set shares with any similar set that has no fewer shingles."""
-    return 1 + size // 50
+    return 1 + size // SHINGLES_PER_LEAD
 
 
 def lead(size: int) -> int:
@@ -258,7 +261,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = meeting.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
     meeting = stored(meeting.join(stored(shared.select("shingle", "least"), "shared_shingles"), "shingle"), "meeting_sets")
     # A similar set may have a quarter fewer shingles, and then shares fewer of them.
-    enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 50)
+    enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / SHINGLES_PER_LEAD)
     likely = stored(meeting.groupBy("set_id", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough), "likely_sets")
     members = stored(meeting.join(likely.select("set_id"), "set_id"), "shingle_members")
 
@@ -283,7 +286,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
     possible = searched.mapInPandas(search_groups, "a long, b long, size long, n long").groupBy("a", "b", "size").agg(F.sum("n").alias("n"))
-    met_enough = possible.where(F.col("n") >= 1 + F.floor(F.col("size") / 50)).select("a", "b")
+    met_enough = possible.where(F.col("n") >= 1 + F.floor(F.col("size") / SHINGLES_PER_LEAD)).select("a", "b")
     all_links = stored(links.union(similar_pairs(met_enough, texts, sets)), "set_links")
     components = stored(connected_components(all_links).withColumnRenamed("node", "set_id"), "set_components")
     named = copies.join(components, "set_id", "left").select("doc_id", F.coalesce("component", "set_id").alias("component_id")).distinct()
