@@ -4,8 +4,9 @@ Two such sets share some of the first quarter of their shingles in any common or
 only documents that meet at enough such leading shingles are compared. Shingles that many
 documents share come last in the order, which keeps common passages out of the lead.
 
-1. Sets that meet the least set at most of their leading shingles are compared with it. This joins groups of
-   near copies of any size with few comparisons.
+1. At each shingle the set that shares most of its own is the centre. Sets that often meet
+   the same centre are compared with it, which joins groups of near copies of any size
+   with few comparisons.
 2. Where a shingle still holds sets from different groups, signature trees find the rest:
    leaves are bitmaps of a set's shingles, inner nodes hold the combined bitmaps and size
    range of their children. Both sides of a pair of nodes are followed only while the
@@ -258,15 +259,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = leading.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
     meeting = leading.join(stored(met.select("shingle"), "shared_shingles"), "shingle")
     meeting = stored(meeting.join(copies, "doc_id").select("shingle", "set_id", "size").distinct(), "meeting_sets")
-    shared = meeting.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
-    meeting = stored(meeting.join(stored(shared.select("shingle", "least"), "shared_shingles"), "shingle"), "meeting_sets")
+    shared = meeting.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first <> last")
+    meeting = stored(meeting.join(stored(shared.select("shingle"), "shared_shingles"), "shingle"), "meeting_sets")
     # A similar set may have a quarter fewer shingles, and then shares fewer of them.
     enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / SHINGLES_PER_LEAD)
     likely = stored(meeting.groupBy("set_id", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough), "likely_sets")
-    members = stored(meeting.join(likely.select("set_id"), "set_id"), "shingle_members")
+    members = stored(meeting.join(likely.select("set_id", (F.col("n") / F.col("size")).alias("share")), "set_id"), "shingle_members")
 
-    stars = members.where("set_id <> least").groupBy("set_id", "size", "least").agg(F.count(F.lit(1)).alias("n"))
-    near = stars.where("n >= size / 8").select(F.col("set_id").alias("a"), F.col("least").alias("b"))
+    # The text that others were copied from shares the largest part of its shingles.
+    centres = members.groupBy("shingle").agg(F.max(F.struct("share", "set_id"))["set_id"].alias("centre"))
+    stars = members.join(stored(centres, "centres"), "shingle").where("set_id <> centre").groupBy("set_id", "size", "centre").count()
+    near = stars.where("count >= size / 8").select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
     links = stored(similar_pairs(near, texts, sets), "set_links")
     groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
 
