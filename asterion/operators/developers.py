@@ -163,7 +163,7 @@ def sort_profiles(profiles: DataFrame) -> DataFrame:
 def validate_stargazer_ranking(rank_by: str, limit: int) -> str:
     """Check the ranking parameters; return the profile column to sort by."""
     if rank_by not in RANK_BY:
-        raise ValueError(f"Invalid rank_by value. Must be one of: {', '.join(RANK_BY)}")
+        raise ValueError(f"{rank_by!r} is no rank_by; choose from {sorted(RANK_BY)}")
     if not isinstance(limit, int) or isinstance(limit, bool) or limit < 0:
         raise ValueError("limit must be a non-negative integer")
     return RANK_BY[rank_by]

@@ -70,9 +70,9 @@ def unique_developers(deduped: DataFrame, exact: bool = False) -> DataFrame:
 def validate_ranking(rank_by: str, sort_order: str) -> str:
     """Check ``sort_order`` first, then ``rank_by``; return the statistic to sort by."""
     if sort_order not in SORT_ORDERS:
-        raise ValueError(f"Invalid sort_order value. Must be one of: {', '.join(SORT_ORDERS)}")
+        raise ValueError(f"{sort_order!r} is no sort_order; choose from {sorted(SORT_ORDERS)}")
     if rank_by not in RANK_BY:
-        raise ValueError(f"Invalid rank_by value. Must be one of: {', '.join(RANK_BY)}")
+        raise ValueError(f"{rank_by!r} is no rank_by; choose from {sorted(RANK_BY)}")
     return RANK_BY[rank_by]
 
 
