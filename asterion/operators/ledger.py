@@ -21,6 +21,15 @@ def _ledger(df: DataFrame) -> DataFrame:
     )
 
 
+def event_star_columns() -> tuple[Column, Column]:
+    """``starred_at`` and ``stars_added`` of a star event, as :func:`events_to_ledger` defines them."""
+    created = F.col("action") == F.lit("created")
+    return (
+        F.when(created, F.col("starred_at")).otherwise(F.date_trunc("second", F.col("received_at"))).alias("starred_at"),
+        F.when(created, F.lit(1)).otherwise(F.lit(-1)).cast("long").alias("stars_added"),
+    )
+
+
 def events_to_ledger(events: DataFrame) -> DataFrame:
     """Sign each star event: ``created`` is +1 at the star time, anything else -1.
 
@@ -30,15 +39,13 @@ def events_to_ledger(events: DataFrame) -> DataFrame:
     Expects ``action``, ``starred_at`` (parsed timestamp), ``received_at`` and the
     ``sender`` fields as ``sender_login``, ``sender_avatar_url``, ``sender_repos_url``.
     """
-    created = F.col("action") == F.lit("created")
+    starred_at, stars_added = event_star_columns()
     return events.select(
-        F.when(created, F.col("starred_at"))
-        .otherwise(F.date_trunc("second", F.col("received_at")))
-        .alias("starred_at"),
+        starred_at,
         F.col("sender_login").alias("login"),
         F.col("sender_avatar_url").alias("avatar_url"),
         F.col("sender_repos_url").alias("repos_url"),
-        F.when(created, F.lit(1)).otherwise(F.lit(-1)).cast("long").alias("stars_added"),
+        stars_added,
     )
 
 

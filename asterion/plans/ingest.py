@@ -15,7 +15,7 @@ from asterion.schemas import LEDGER_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import stargazer_pages as SP
 from asterion.sources import webhooks as WH
-from asterion.sources.fetch import lookup_responses
+from asterion.sources.fetch import fetch_stargazer_responses, lookup_responses
 from asterion.sources.webhooks import webhook_ledger_rows
 from asterion.sources.tables import LOAD_COLUMN, append_table, latest_versions, read_table, scan_table
 
@@ -196,6 +196,22 @@ def load_shared_ledger(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.createDataFrame(report, "load_no int, source string, rows_written long, ledger_rows long, net_stars long")
 
 
+def fetch_stargazer_pages(spark: SparkSession, data_dir: str, fetch=None, root: str | None = None) -> DataFrame:
+    """Fetch the stargazer pages of every backfill run once and store them as ``stargazer_pages``.
+
+    ``fetch(repo_full_name, page)`` gives status and body of a page, as
+    :func:`asterion.sources.fetch.stargazer_fetcher` does from the live API; without it the
+    stored pages answer. The stored responses can be read as pages of a backfill."""
+    prepare_session(spark)
+    pages = read_table(spark, data_dir, "stargazer_pages")
+    responses = SP.replay_pages(pages) if fetch is None else fetch_stargazer_responses(pages.select("run_id", "repo_full_name"), fetch)
+    path = (root or new_workspace(spark, "fetch_stargazer_pages")) + "/stargazer_pages"
+    load = uuid.uuid4().hex
+    fetched = responses.withColumns({"fetch_id": F.xxhash64("run_id", "page"), "fetched_at": F.current_timestamp()})
+    append_table(fetched, path, load, ["run_id", "page"])
+    return scan_table(spark, path, loads=[load]).select("run_id", "repo_full_name", "page", "status", "body")
+
+
 # --- listings --------------------------------------------------------------------
 
 def fetch_repo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +414,29 @@ UNION_LEDGERS_CTE = WEBHOOK_LEDGER_CTE + "," + BATCH_RECORDS_CTE + "," + BACKFIL
 
 UNION_LEDGERS_SQL = "WITH " + UNION_LEDGERS_CTE + " SELECT * FROM all_ledger"
 
+FETCH_STARGAZER_PAGES_SQL = """
+WITH RECURSIVE firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at, fetch_id) AS nth
+        FROM stargazer_pages) WHERE nth = 1
+), answers AS (
+    SELECT run_id, repo_full_name, page, status, body,
+           COALESCE(status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0, FALSE) AS more
+    FROM firsts
+), asked AS (
+    SELECT r.run_id, r.repo_full_name, 1 AS page, COALESCE(a.status, 200) AS status,
+           CASE WHEN a.run_id IS NULL THEN '[]' ELSE a.body END AS body, COALESCE(a.more, FALSE) AS more
+    FROM (SELECT DISTINCT run_id, repo_full_name FROM stargazer_pages) r
+    LEFT JOIN answers a ON a.run_id = r.run_id AND a.page = 1
+    UNION ALL
+    SELECT q.run_id, q.repo_full_name, q.page + 1, COALESCE(a.status, 200),
+           CASE WHEN a.run_id IS NULL THEN '[]' ELSE a.body END, COALESCE(a.more, FALSE)
+    FROM asked q LEFT JOIN answers a ON a.run_id = q.run_id AND a.page = q.page + 1
+    WHERE q.more
+)
+SELECT run_id, repo_full_name, page, status, body FROM asked
+"""
+
 FETCH_REPO_LISTINGS_SQL = """
 SELECT url, page, status, body FROM repo_listings
 WHERE url IN (SELECT repos_url FROM star_ledger)

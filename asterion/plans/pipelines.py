@@ -64,12 +64,7 @@ def stars_over_time_by_repository(spark: SparkSession, data_dir: str) -> DataFra
     """
     prepare_session(spark)
     events = WH.star_events(read_table(spark, data_dir, "star_webhooks"))
-    signed = events.select(
-        "repo_full_name",
-        F.when(F.col("action") == "created", F.col("starred_at"))
-        .otherwise(F.date_trunc("second", F.col("received_at"))).alias("starred_at"),
-        F.when(F.col("action") == "created", F.lit(1)).otherwise(F.lit(-1)).cast("long").alias("stars_added"),
-    )
+    signed = events.select("repo_full_name", *L.event_star_columns())
     days = TS.period_stars(signed, "day", by=["repo_full_name"]).withColumnRenamed("period", "day")
     filled = TS.fill_gaps(days, "day", "day", partition_by=["repo_full_name"])
     return TS.running_total(

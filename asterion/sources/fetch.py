@@ -1,4 +1,4 @@
-"""Fetching users' repository listings.
+"""Fetching users' repository listings and repositories' stargazer pages.
 
 Two ways to obtain listing responses for a set of ``repos_url`` values:
 
@@ -25,9 +25,15 @@ from asterion.operators.joins import keyed_join
 
 RESPONSE_SCHEMA = "url string, page int, status int, body string"
 PAGE_SIZE = 30
+PAGE_RESPONSE_SCHEMA = "run_id long, repo_full_name string, page int, status int, body string"
+STARGAZERS_PER_PAGE = 100
+#: Media type that makes the API add the star time to every stargazer.
+WITH_STAR_TIMES = "application/vnd.github.star+json"
 
 
-def http_fetcher(token: str | None = None, timeout: float = 10.0) -> Callable[[str, int], tuple[int, str | None]]:
+def http_fetcher(
+    token: str | None = None, timeout: float = 10.0, page_size: int = PAGE_SIZE, accept: str | None = None
+) -> Callable[[str, int], tuple[int, str | None]]:
     """A ``fetch(url, page) -> (status, body)`` for a REST listing endpoint.
 
     The token is captured in the function, never placed in a column or a plan.
@@ -35,9 +41,11 @@ def http_fetcher(token: str | None = None, timeout: float = 10.0) -> Callable[[s
     """
 
     def fetch(url: str, page: int) -> tuple[int, str | None]:
-        req = urllib.request.Request(f"{url}?per_page={PAGE_SIZE}&page={page}")
+        req = urllib.request.Request(f"{url}?per_page={page_size}&page={page}")
         if token:
             req.add_header("Authorization", f"Bearer {token}")
+        if accept:
+            req.add_header("Accept", accept)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
@@ -49,6 +57,14 @@ def http_fetcher(token: str | None = None, timeout: float = 10.0) -> Callable[[s
     return fetch
 
 
+def stargazer_fetcher(api: str, token: str | None = None, timeout: float = 10.0) -> Callable[[str, int], tuple[int, str | None]]:
+    """A ``fetch(repo_full_name, page)`` for the stargazers of a repository, with star times.
+
+    ``api`` is the address of the REST API; a page holds 100 stargazers."""
+    fetch = http_fetcher(token, timeout, STARGAZERS_PER_PAGE, WITH_STAR_TIMES)
+    return lambda repo, page: fetch(f"{api.rstrip('/')}/repos/{repo}/stargazers", page)
+
+
 def _page_count(body: str | None) -> int | None:
     try:
         data = json.loads(body) if body is not None else None
@@ -84,6 +100,31 @@ def fetch_responses(
     return distinct.repartition(partitions, "url").mapInPandas(run, RESPONSE_SCHEMA)
 
 
+def fetch_stargazer_responses(
+    runs: DataFrame,
+    fetch: Callable[[str, int], tuple[int, str | None]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Fetch the stargazer pages of each run (``run_id, repo_full_name``) from page 1 on.
+
+    A run ends after its first page that failed or holds no stargazers; other runs go on.
+    Each response is handed on before the next page is asked for.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for run_id, repo in zip(pdf["run_id"], pdf["repo_full_name"], strict=True):
+                page, more = 0, True
+                while more:
+                    page += 1
+                    status, body = fetch(repo, page)
+                    yield pd.DataFrame([(run_id, repo, page, int(status), body)], columns=["run_id", "repo_full_name", "page", "status", "body"])
+                    more = status == 200 and bool(_page_count(body))
+
+    partitions = partitions or runs.sparkSession.sparkContext.defaultParallelism
+    return runs.select("run_id", "repo_full_name").distinct().repartition(partitions, "run_id").mapInPandas(run, PAGE_RESPONSE_SCHEMA)
+
+
 def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
     """Stored responses for each distinct ``url`` (every page and fetch on record).
 

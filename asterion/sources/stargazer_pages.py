@@ -106,6 +106,25 @@ def walk_pages(pages: DataFrame, before=None) -> DataFrame:
     return keyed_join(classified, stops, "run_id", "_stop_run").drop("_stop_run")
 
 
+def replay_pages(pages: DataFrame) -> DataFrame:
+    """The responses that fetching every run again would give, answered from stored ``pages``.
+
+    A run is asked for pages 1, 2, 3 and so on up to the first that failed or holds no
+    stargazers. A page that isn't stored answers with status 200 and an empty array.
+    """
+    first = earliest_fetches(pages.where(F.col("page") >= 1))
+    holds_any = (F.col("status") == 200) & is_json_array(F.col("body")) & (F.json_array_length("body") > 0)
+    flags = first.select("run_id", "page", F.lit(False).alias("failed"), (~F.coalesce(holds_any, F.lit(False))).alias("stops"))
+    stops = stop_pages(flags).select("run_id", "stop_page")
+    asked = first.join(stops, "run_id").where(F.col("page") <= F.col("stop_page"))
+    unstored = stops.join(first.select("run_id", F.col("page").alias("stop_page")), ["run_id", "stop_page"], "left_anti")
+    repos = first.groupBy("run_id").agg(F.min("repo_full_name").alias("repo_full_name"))
+    empty = unstored.join(repos, "run_id").select(
+        "run_id", "repo_full_name", F.col("stop_page").alias("page"), F.lit(200).alias("status"), F.lit("[]").alias("body")
+    )
+    return asked.select("run_id", "repo_full_name", "page", "status", "body").unionByName(empty)
+
+
 def read_stargazer_pages(pages: DataFrame, before=None) -> DataFrame:
     """One row per stargazer on the pages before each run's stop, strictly before
     the cutoff when one is given.

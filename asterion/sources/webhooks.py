@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.functions.json import is_object, json_value, text_field
+from asterion.functions.json import is_object, json_value, text_field, typed_field
 from asterion.functions.time import parse_iso_utc
 from asterion.schemas import STAR_EVENT
 
@@ -25,14 +25,16 @@ def read_star_events(spark: SparkSession, path: str, stream: bool = False) -> Da
     return reader.schema(STAR_EVENT).json(path)
 
 
-def delivery_fields(webhooks: DataFrame) -> DataFrame:
+def delivery_fields(webhooks: DataFrame, more: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
     """Every ``star`` delivery with the fields the ledger needs, and a ``reason`` that is
     null for valid deliveries. Other event names are skipped.
 
     Columns: ``delivery_id, received_at, payload, reason, action, starred_at,
     repo_full_name, sender_login, sender_avatar_url, sender_repos_url``. Only these fields
-    are taken from the payload; a field of another JSON type counts as missing.
+    are taken from the payload; a field of another JSON type counts as missing. ``more``
+    adds columns from the payload: name to (path, JSON type as a variant names it, column type).
     """
+    more = more or {}
     stars = webhooks.where(F.col("event_name") == F.lit(STAR_EVENT_NAME))
     # Generators keep the parsed value and its fields from being worked out again by later filters.
     parsed = stars.select(
@@ -47,6 +49,7 @@ def delivery_fields(webhooks: DataFrame) -> DataFrame:
         text_field(value, "$.sender.login").alias("sender_login"),
         text_field(value, "$.sender.avatar_url").alias("sender_avatar_url"),
         text_field(value, "$.sender.repos_url").alias("sender_repos_url"),
+        *[typed_field(value, *field).alias(name) for name, field in more.items()],
     )
     rows = parsed.select("delivery_id", "received_at", "payload", F.inline_outer(F.array(fields)))
     created = F.col("action") == F.lit("created")
@@ -61,7 +64,7 @@ def delivery_fields(webhooks: DataFrame) -> DataFrame:
     )
     return rows.select(
         "delivery_id", "received_at", "payload", reason.alias("reason"), "action", "starred_at",
-        "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url",
+        "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url", *more,
     )
 
 
@@ -79,10 +82,10 @@ def accepted_events(fields: DataFrame) -> DataFrame:
     return fields.where(F.col("reason").isNull()).withColumn("event", F.from_json("payload", STAR_EVENT)).drop("payload", "reason")
 
 
-def star_events(webhooks: DataFrame) -> DataFrame:
+def star_events(webhooks: DataFrame, more: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
     """Valid star deliveries, flattened: ``delivery_id, received_at, action, starred_at,
-    repo_full_name, sender_login, sender_avatar_url, sender_repos_url``."""
-    return delivery_fields(webhooks).where(F.col("reason").isNull()).drop("reason", "payload")
+    repo_full_name, sender_login, sender_avatar_url, sender_repos_url`` and ``more`` fields."""
+    return delivery_fields(webhooks, more).where(F.col("reason").isNull()).drop("reason", "payload")
 
 
 def webhook_ledger_rows(webhooks: DataFrame) -> DataFrame:

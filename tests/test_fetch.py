@@ -70,3 +70,31 @@ def test_live_enrichment_stream(spark, small_dir, scratch):
     projects = S.read_projects(spark, f"{scratch}/out")
     assert projects.count() == 2 * ledger.count()
     assert projects.where("language <> 'Multiple Languages'").count() == 0
+
+
+def make_stargazer_api():
+    """A stand-in API for stargazer pages (all responses are made up for the test)."""
+
+    def stargazer_api(repo, page):
+        if repo == "o/down" and page == 2:
+            return 502, "<html>"
+        if page > 2:
+            return 200, "[]"
+        user = {"login": f"u{page}", "avatar_url": "a", "repos_url": "r"}
+        return 200, json.dumps([{"starred_at": f"2024-01-0{page}T00:00:00Z", "user": user}])
+
+    return stargazer_api
+
+
+def test_fetched_stargazer_pages_can_be_backfilled(spark, scratch):
+    from asterion.plans import ingest
+
+    wanted = spark.createDataFrame([(1, "o/up"), (1, "o/up"), (2, "o/down")], "run_id long, repo_full_name string")
+    wanted.write.parquet(f"{scratch}/in/stargazer_pages.parquet")
+    fetched = ingest.fetch_stargazer_pages(spark, f"{scratch}/in", make_stargazer_api(), f"{scratch}/out")
+    assert sorted((r.run_id, r.page, r.status) for r in fetched.collect()) == [(1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 200), (2, 2, 502)]
+    from asterion.sources.stargazer_pages import read_stargazer_pages
+    from asterion.sources.tables import scan_table
+
+    stars = read_stargazer_pages(scan_table(spark, f"{scratch}/out/stargazer_pages"))
+    assert sorted((r.run_id, r.login) for r in stars.collect()) == [(1, "u1"), (1, "u2"), (2, "u1")]

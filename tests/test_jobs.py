@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from asterion.plans import developers, history, ingest, languages, pipelines, projects, streams, summary
+from asterion.plans import audiences, developers, history, ingest, languages, pipelines, projects, streams, summary
 from tests.helpers import duck, norm, rows
 
 WITH_SQL = [
@@ -57,6 +57,14 @@ WITH_SQL = [
     (streams.stream_star_analytics, streams.STREAM_STAR_ANALYTICS_SQL),
     (streams.stream_ledger_batches, streams.STREAM_LEDGER_BATCHES_SQL),
     (languages.language_trends, languages.LANGUAGE_TRENDS_SQL),
+    (ingest.fetch_stargazer_pages, ingest.FETCH_STARGAZER_PAGES_SQL),
+    (audiences.repository_star_ledger, audiences.REPOSITORY_STAR_LEDGER_SQL),
+    (audiences.current_stargazers, audiences.CURRENT_STARGAZERS_SQL),
+    (audiences.shared_stargazers, audiences.SHARED_STARGAZERS_SQL),
+    (audiences.repository_audience_languages, audiences.REPOSITORY_AUDIENCE_LANGUAGES_SQL),
+    (audiences.notable_new_stargazers, audiences.NOTABLE_NEW_STARGAZERS_SQL),
+    (audiences.star_count_drift, audiences.STAR_COUNT_DRIFT_SQL),
+    (audiences.stargazer_project_growth, audiences.STARGAZER_PROJECT_GROWTH_SQL),
 ]
 
 
