@@ -18,7 +18,7 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 def validate_interval(interval: str) -> str:
     """Return ``interval`` if it is a known period, else raise ``ValueError``."""
     if interval not in INTERVALS:
-        raise ValueError(f"{interval!r} is no interval; choose from {sorted(INTERVALS)}")
+        raise ValueError(f"{interval!r} is no interval; choose from {', '.join(INTERVALS)}")
     return interval
 
 
