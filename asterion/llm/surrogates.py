@@ -16,6 +16,7 @@ outside the form, or one that another entity holds, is permuted again until it i
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -56,13 +57,19 @@ class Permutation:
         self.key = key
 
     def _mix(self, kind: str, turn: int, value: int, bits: int) -> int:
-        data = f"{kind} {turn} {value}".encode()
-        return int.from_bytes(hashlib.blake2b(data, key=self.key, digest_size=-(-bits // 8)).digest()) & ((1 << bits) - 1)
+        """``bits`` keyed bits: one hash of the input, drawn out by as many numbered hashes of it as they need."""
+        seed = hashlib.blake2b(f"{kind} {turn} {value:x}".encode(), key=self.key)
+        blocks = []
+        for block in range(-(-bits // 512)):
+            numbered = seed.copy()
+            numbered.update(f" {block}".encode())
+            blocks.append(numbered.digest())
+        return int.from_bytes(b"".join(blocks)) & ((1 << bits) - 1)
 
     def _shuffled(self, kind: str, value: int, size: int, turns: range) -> int:
         """A Feistel network on the next even number of bits, walked until it is back in range."""
         half = max(1, -(-(size - 1).bit_length() // 2))
-        kind, low = f"{kind} {size}", (1 << half) - 1
+        kind, low = f"{kind} {size:x}", (1 << half) - 1
         while True:
             left, right = value >> half, value & low
             for turn in turns:
@@ -78,11 +85,35 @@ class Permutation:
         """Shuffle, step on by a keyed distance, shuffle back: one-to-one and never ``value`` itself."""
         if size < 2:
             return value
-        step = 1 + self._mix(f"{kind} step", 0, size, 512) % (size - 1)
+        step = 1 + self._mix(f"{kind} step", 0, size, size.bit_length() + 128) % (size - 1)
         there = (self._shuffled(kind, value, size, range(6)) + step) % size
         return self._shuffled(kind, there, size, range(5, -1, -1))
 
 
+def products(sizes: list[int]) -> list[list[int]]:
+    """``sizes``, then the products of its neighbours two by two, up to the product of all."""
+    levels = [sizes or [1]]
+    while len(levels[-1]) > 1:
+        levels.append([math.prod(levels[-1][i : i + 2]) for i in range(0, len(levels[-1]), 2)])
+    return levels
+
+
+def joined(digits: list[int], levels: list[list[int]]) -> int:
+    """The number with these digits, each below its size; halves are joined first, which keeps long ones fast."""
+    digits = digits or [0]
+    for sizes in levels[:-1]:
+        digits = [digits[i] * sizes[i + 1] + digits[i + 1] if i + 1 < len(sizes) else digits[i] for i in range(0, len(sizes), 2)]
+    return digits[0]
+
+
+def parted(value: int, levels: list[list[int]]) -> list[int]:
+    """The digits that :func:`joined` makes ``value`` of."""
+    digits = [value]
+    for sizes in reversed(levels[:-1]):
+        digits = [d for i, v in enumerate(digits) for d in (divmod(v, sizes[2 * i + 1]) if 2 * i + 1 < len(sizes) else (v,))]
+    return digits
+
+
 def checksum(digits: str) -> int:
     """The Luhn check digit that belongs after ``digits``."""
     doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits))]
@@ -98,20 +129,20 @@ class Surrogates:
 
     def _letters(self, kind: str, text: str) -> str:
         """Permute digits, vowels and consonants among themselves; keep case and all other signs."""
-        value, size = 0, 1
-        alphabets = [_CLASS.get(c) for c in text.lower()] if len(text.lower()) == len(text) else [None] * len(text)
-        for c, alphabet in zip(text.lower(), alphabets, strict=False):
-            if alphabet:
-                value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
-        form = "".join("." if a else c for a, c in zip(alphabets, text.lower(), strict=False))
-        value = self.permutation.of(f"{kind} {form} {[a and a[0] for a in alphabets]}", value, size)
+        lower = text.lower()
+        alphabets = [_CLASS.get(c) for c in lower] if len(lower) == len(text) else [None] * len(text)
+        levels = products([len(a) for a in alphabets if a])
+        value = joined([a.index(c) for c, a in zip(lower, alphabets, strict=False) if a], levels)
+        form = "".join("." if a else c for a, c in zip(alphabets, lower, strict=False))
+        value = self.permutation.of(f"{kind} {form} {[a and a[0] for a in alphabets]}", value, levels[-1][0])
+        new = iter(parted(value, levels))
         out = []
-        for c, alphabet in zip(reversed(text), reversed(alphabets), strict=True):
+        for c, alphabet in zip(text, alphabets, strict=True):
             if alphabet:
-                value, at = divmod(value, len(alphabet))
-                c = alphabet[at].upper() if c.isupper() else alphabet[at]
+                letter = alphabet[next(new)]
+                c = letter.upper() if c.isupper() else letter
             out.append(c)
-        return "".join(reversed(out))
+        return "".join(out)
 
     def number(self, text: str) -> tuple[str, str] | None:
         """Kind and surrogate of a number, or nothing if it only looks like one."""
