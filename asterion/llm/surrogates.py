@@ -18,20 +18,15 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "f"): "Alice Amelia Anna Camille Carmen Charlotte Clara Claire Elena Emily Emma Greta Hannah Helga Ingrid Isabel Julia Laura Lucia Maria Marie Olivia Sophie Ursula".split(),
-    ("latin", "m"): "Alexander Andreas Antonio Carlos Daniel David Diego Felix Henri Jack James Javier John Jorge Klaus Liam Lukas Manuel Michael Oliver Pierre Stefan Thomas William".split(),
-    ("cyrillic", "f"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "m"): "Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Сергей Юрий".split(),
-}
+from asterion.llm.given_names import ALSO_WORDS, GIVEN_NAMES, with_names
+
 TITLES = frozenset("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split())
 #: Letters that may stand for each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
@@ -45,9 +40,9 @@ _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _DIGITS = re.compile(r"[+(0-9][0-9 .()+-]{6,}")
 _QUOTED = re.compile(r"""[=:]\s*(["'])([^"'\s]{8,})\1""")
 _SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|api[_-]?key)["']?\s*\Z""", re.IGNORECASE)
-_GIVEN = {n: (names, i) for names in GIVEN_NAMES.values() for i, n in enumerate(names)}
-_CAPITAL = re.compile(r"[A-ZÀ-ÖØ-ÞА-Я]\w+")
-_SURNAME = re.compile(r"\.? ([A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+)")
+_UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_CAPITAL = re.compile(rf"[{_UPPER}]\w+")
+_SURNAME = re.compile(rf"\.? ([{_UPPER}][^\W\d_]+)")
 
 
 class Permutation:
@@ -121,9 +116,10 @@ def checksum(digits: str) -> int:
 
 
 class Surrogates:
-    """Surrogates under one key."""
+    """Surrogates under one key; ``given_names`` by script and gender tell persons."""
 
-    def __init__(self, key: str):
+    def __init__(self, key: str, given_names: Mapping[tuple[str, str], list[str]] = GIVEN_NAMES):
+        self.given_names = {n: (names, i) for names in given_names.values() for i, n in enumerate(names)}
         self.permutation = Permutation(hashlib.sha256(key.encode()).digest())
         self.letters = lru_cache(100_000)(self._letters)
 
@@ -169,7 +165,7 @@ class Surrogates:
         return f"{self.letters('email', name)}.{domain}"
 
     def given(self, name: str) -> str:
-        names, at = _GIVEN[name]
+        names, at = self.given_names[name]
         return names[self.permutation.of(names[0], at, len(names))]
 
 
@@ -193,14 +189,20 @@ def find_and_replace(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
             continue
         if new := surrogates.number(m[0]):
             found.append((new[0], *m.span(), new[1]))
+    given_names = surrogates.given_names
+    after_title = -1
     for m in _CAPITAL.finditer(text):
         name = m[0]
-        if name not in _GIVEN and name not in TITLES or m.start() and text[m.start() - 1].isalnum():
+        if name not in given_names and name not in TITLES or m.start() and text[m.start() - 1].isalnum():
             continue
-        if name in _GIVEN:
-            found.append(("person", *m.span(), surrogates.given(name)))
         surname = _SURNAME.match(text, m.end())
-        if surname and surname[1] not in _GIVEN and surname[1] not in TITLES:
+        if name in given_names:
+            if name in ALSO_WORDS and not surname and m.start() != after_title:
+                continue
+            found.append(("person", *m.span(), surrogates.given(name)))
+        elif surname:
+            after_title = surname.start(1)
+        if surname and surname[1] not in given_names and surname[1] not in TITLES:
             found.append(("person", *surname.span(1), surrogates.letters("surname", surname[1])))
     found.sort(key=lambda f: (f[1], -f[2]))
     kept, parts, at = [], [], 0
@@ -212,9 +214,18 @@ def find_and_replace(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
     return "".join([*parts, text[at:]]), kept
 
 
-def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", entities_col: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame,
+    key: str,
+    text_col: str = "text",
+    entities_col: str | None = None,
+    more_names: Mapping[tuple[str, str], Iterable[str]] | None = None,
+) -> DataFrame:
     """``docs`` with surrogates in its texts; null texts stay null.
 
+    Persons are told by given names. ``more_names`` adds to the known ones, by script and
+    gender like ``{("latin", "f"): ["Ngozi"]}``; other lists give other surrogates.
+
     With ``entities_col`` a column of that name lists what was replaced: kind, start and end
     in the old text, and the surrogate. All other columns and repeated rows stay as they are.
     """
@@ -223,8 +234,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", ent
     entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())]))
     schema = docs.withColumn(entities_col, F.lit(None).cast(kind)).schema if entities_col else docs.schema
 
+    given_names = with_names({group: list(names) for group, names in (more_names or {}).items()})
+
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surrogates = Surrogates(key)
+        surrogates = Surrogates(key, given_names)
         names = ("kind", "start", "end", "surrogate")
         for batch in batches:
             done = [(None, []) if t is None else find_and_replace(t, surrogates) for t in batch[at].to_pylist()]
