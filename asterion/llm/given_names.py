@@ -95,7 +95,7 @@ ALSO_WORDS = frozenset(
     """
     Amber April August Aurora Austin Bill Blanca Brooke Carolina Chase Chelsea Christian Cliff Concepción Constance Consuelo Crystal Daisy Dale Dawn Dean
     Dolores Don Drew Earl Ernst Esperanza Eve Faith Flora Florence Frank Georgia Ginger Glen Gloria Grace Grant Guadalupe Guy Hardy Hazel Heather Holly Hope
-    Hunter Iris Ivy Jade Jasmin Jasmine Jay Jean Jordan Joy June Kai Lance Laurence Lee Lily Lourdes Luz Madison Manon Mark Mason Max Mercedes Miles Orlando
+    Hunter Iris Ivy Jade Jordan Joy June Lance Lily Lourdes Luz Madison Manon Mark Mason Mercedes Miles Orlando
     Penny Per Pilar Piper Ray Regina Rocío Roman Rosa Rosario Rose Ruby Salvador Sandy Santiago Savannah Scarlett Sierra Soledad Spencer Sue Summer
     Sydney Taylor Trinity Victoria Violet Virginia Wade Will Wolf Вера Герман Лев Любовь Надежда Роман София
     """.split()

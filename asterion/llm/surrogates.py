@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,8 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterion.llm.given_names import ALSO_WORDS, GIVEN_NAMES, with_names
+from asterion.llm.html_text import STOP_WORDS
 
 TITLES = frozenset("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Господин Госпожа".split())
+#: Small words inside a surname, such as in "Klaus von Berg"; they stay.
+PARTICLES = "von und zu|von der|von dem|von|vom|van der|van den|van de|van|ter|ten|de la|de las|de los|de|del|della|di|da|do|dos|das|du|la|le|af|av|al|el|bin|ibn|ben|y"
+#: What follows a name in the names of places and bodies.
+NAMED_AFTER = frozenset(
+    "Academy Airport Avenue Award Bridge Center Centre Church College Company Corporation Foundation Hospital House Inc Institute Library Ltd Museum Park Prize Road School "
+    "Square Stadium Street University GmbH Platz Preis Schule Stiftung Straße Universität".split()
+)
+MOST_SURNAMES = 4
 #: Letters that may stand for each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
 _CLASS = {c: a for a in ALPHABETS for c in a}
@@ -41,8 +50,9 @@ _DIGITS = re.compile(r"[+(0-9][0-9 .()+-]{6,}")
 _QUOTED = re.compile(r"""[=:]\s*(["'])([^"'\s]{8,})\1""")
 _SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|api[_-]?key)["']?\s*\Z""", re.IGNORECASE)
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
-_CAPITAL = re.compile(rf"[{_UPPER}]\w+")
-_SURNAME = re.compile(rf"\.? ([{_UPPER}][^\W\d_]+)")
+_NAME = re.compile(rf"(?<![^\W_])(?:[OD]['’])?[{_UPPER}][^\W\d_]+(?![^\W_])")
+_NEXT_NAME = re.compile(rf"[ \u00a0-](?:(?i:{PARTICLES}) )?({_NAME.pattern}|[{_UPPER}](?=\. | [{_UPPER}]))")
+_SMALL_WORD = re.compile(rf"(?<!\w)[^\W\d_{_UPPER}]+(?!\w)")
 
 
 class Permutation:
@@ -122,6 +132,7 @@ class Surrogates:
         self.given_names = {n: (names, i) for names in given_names.values() for i, n in enumerate(names)}
         self.permutation = Permutation(hashlib.sha256(key.encode()).digest())
         self.letters = lru_cache(100_000)(self._letters)
+        self.given = lru_cache(10_000)(self._given)
 
     def _letters(self, kind: str, text: str) -> str:
         """Permute digits, vowels and consonants among themselves; keep case and all other signs."""
@@ -164,10 +175,71 @@ class Surrogates:
         name, _, domain = text.rpartition(".")
         return f"{self.letters('email', name)}.{domain}"
 
-    def given(self, name: str) -> str:
+    def _given(self, name: str) -> str:
         names, at = self.given_names[name]
         return names[self.permutation.of(names[0], at, len(names))]
 
+    def name(self, name: str) -> str:
+        return self.given(name) if name in self.given_names else self.letters("surname", name)
+
+
+def further_names(text: str, first: re.Match[str], small_words: set[str]) -> list[tuple[int, int]]:
+    """Where the middle names, initials and surnames stand that follow a title or given name."""
+    spans: list[tuple[int, int]] = []
+    last, at, surnames = first[0], first.end(), 0
+    while surnames < MOST_SURNAMES:
+        at += text.startswith(".", at) and (last in TITLES or len(last) == 1)
+        part = _NEXT_NAME.match(text, at)
+        if not part or part[1] in TITLES:
+            break
+        last, at = part[1], part.end()
+        no_name = last.lower() in STOP_WORDS or last in NAMED_AFTER
+        if surnames and (no_name or last.lower() in small_words):
+            break
+        spans.append(part.span(1))
+        if no_name:
+            break
+        surnames += len(last) > 1
+    return spans
+
+
+def find_persons(text: str, given_names: Container[str]) -> list[tuple[int, int]]:
+    """Where names of persons stand.
+
+    Names are collected where they follow a title or given name, then found wherever the
+    text repeats them, before or after.
+    """
+    starts = [m for m in _NAME.finditer(text) if m[0] in given_names or m[0] in TITLES]
+    if not starts:
+        return []
+    small_words = set(_SMALL_WORD.findall(text))
+    spans: set[tuple[int, int]] = set()
+    known: set[str] = set()
+    at = 0
+    for m in starts:
+        if m.start() < at:
+            continue
+        further = further_names(text, m, small_words)
+        names = {text[start:end] for start, end in further if end - start > 1}
+        names = {n for n in names if n.lower() not in STOP_WORDS and n not in NAMED_AFTER}
+        if m[0] in ALSO_WORDS:
+            if not names:
+                continue
+            spans.add(m.span())
+            if text[max(0, m.start() - 4) : m.start()].rstrip(" \"'“„«(")[-1:] in ("", ".", "!", "?", ":", "\n"):
+                names = set()  # a sentence may start with the word, as in "Will Parliament agree"
+        elif m[0] in given_names:
+            known.add(m[0])
+        spans.update(further)
+        known |= names
+        at = max([m.end(), *(end for _, end in further)])
+    for m in _NAME.finditer(text):
+        if m[0] in known:
+            spans.add(m.span())
+        elif m[0][-1] == "s" and m[0][:-1] in known and m.span() not in spans:
+            spans.add((m.start(), m.end() - 1))
+    return sorted(spans)
+
 
 def find_and_replace(text: str, surrogates: Surrogates) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with surrogates, and what was found: kind, start, end (in the old text), surrogate."""
@@ -189,21 +261,7 @@ def find_and_replace(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
             continue
         if new := surrogates.number(m[0]):
             found.append((new[0], *m.span(), new[1]))
-    given_names = surrogates.given_names
-    after_title = -1
-    for m in _CAPITAL.finditer(text):
-        name = m[0]
-        if name not in given_names and name not in TITLES or m.start() and text[m.start() - 1].isalnum():
-            continue
-        surname = _SURNAME.match(text, m.end())
-        if name in given_names:
-            if name in ALSO_WORDS and not surname and m.start() != after_title:
-                continue
-            found.append(("person", *m.span(), surrogates.given(name)))
-        elif surname:
-            after_title = surname.start(1)
-        if surname and surname[1] not in given_names and surname[1] not in TITLES:
-            found.append(("person", *surname.span(1), surrogates.letters("surname", surname[1])))
+    found += (("person", start, end, surrogates.name(text[start:end])) for start, end in find_persons(text, surrogates.given_names))
     found.sort(key=lambda f: (f[1], -f[2]))
     kept, parts, at = [], [], 0
     for kind, start, end, new in found:
