@@ -55,6 +55,10 @@ def exact_duplicates(
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without the copies that :func:`exact_duplicates` marks."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each text: the one with the largest id, whether or not ids repeat.
+
+    Null and empty texts are one text, as in :func:`exact_duplicates`.
+    """
+    text = F.coalesce("text", F.lit(""))
+    row = F.max_by(F.struct(*docs.columns), F.struct("doc_id")).alias("row")
+    return docs.groupBy(content_hash(text).alias("hash"), text.alias("same_text")).agg(row).select("row.*")

@@ -299,6 +299,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near duplicates of one with a lesser id."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that are near duplicates of one with a lesser id.
+
+    Where ids repeat, rows are told apart by a number of their own, so that none goes or
+    stays for the text of another.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row_number", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows, "_row_number").withColumnRenamed("doc_id", "_row_number")
+    members = rows.select("_row_number", "doc_id").join(groups, "_row_number")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row_number"))["_row_number"].alias("_row_number"))
+    return rows.join(kept, "_row_number", "left_semi").select(*docs.columns)
