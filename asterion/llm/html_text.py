@@ -4,7 +4,8 @@ The markup cuts a page into blocks. The first pass judges each block by the shar
 stop words, its length and the share of its characters inside links; blocks too short
 or too plain to tell stay open. In the second pass an open block takes the label of its
 nearest decided neighbours, and counts as main text where they disagree only if it lies
-inside the page's article. Elements that never hold article text (menus, forms, scripts
+inside the page's article. Where no block has enough stop words, open neighbours are judged
+by their joint length. Elements that never hold article text (menus, forms, scripts
 and the like) are left out before the first pass, also when their end tag is missing.
 """
 
@@ -19,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of European languages.
 STOP_WORDS = frozenset(
     """
     a and are as at be by for from in is it not of on or that the this to was which with
     als auf das dem den der des die ein eine im ist mit nicht sich und von zu
     au avec dans de des du elle en est et la le les par pas pour que qui sur un une
     al como con del el es las lo los no por se su una y
+    che della di gli il non per sono ao da do dos em mais não os para uma aan een het niet op te van voor att det från för och på som til
+    jest na nie się to w z że a je ve bir bu için ile
+    и в во не на что он она с со как а то все это по но из у к от за для о был была его
+    і та що до є και το του την της να με στο για
     """.split()
 )
 #: Elements whose whole content is left out.
@@ -48,6 +53,8 @@ WORD = re.compile(r"\w+")
 
 LONG, DENSE, LINKED = 70, 0.12, 0.4
 GOOD, BAD, OPEN = 1, -1, 0
+#: Start tags that end an open paragraph.
+ENDS_P = frozenset("address article aside blockquote details dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
 
 
 @dataclass
@@ -58,6 +65,7 @@ class Block:
     link_chars: int
     in_article: bool
     heading: bool
+    within: tuple[int, ...] = ()  # open elements with a boilerplate name
 
     def label(self) -> int:
         """First pass: main text, boilerplate or still open."""
@@ -75,16 +83,31 @@ def blocks_of(html: str) -> list[Block]:
     found: list[Block] = []
     text: list[str] = []
     links: list[int] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each is left out
-    hidden = article = linked = heading = 0
+    stack: list[tuple[str, bool, bool]] = []  # open elements, whether each is left out, and whether its name speaks against it
+    hidden = article = linked = heading = count = 0
+    named_open: list[int] = []
+    around_article: set[int] | None = None  # named elements around the page's first article
 
     def close_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            found.append(Block(joined, sum(links), article > 0, heading > 0))
+            found.append(Block(joined, sum(links), article > 0, heading > 0, tuple(named_open)))
         text.clear()
         links.clear()
 
+    def close_element(name: str) -> None:
+        nonlocal hidden, article, linked, heading
+        while stack:
+            last, was_hidden, was_named = stack.pop()
+            hidden -= was_hidden
+            article -= last in ("article", "main")
+            linked -= last == "a"
+            heading -= last in ("h1", "h2", "h3", "h4", "h5", "h6")
+            if was_named:
+                named_open.pop()
+            if last == name:
+                break
+
     at = 0
     while True:
         tag = MARKUP.search(html, at)
@@ -95,47 +118,84 @@ def blocks_of(html: str) -> list[Block]:
                 links.append(len(" ".join(unescape(piece).split())))
         if not tag:
             close_block()
-            return found
+            return without_named(found, around_article)
         at = tag.end()
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name not in INLINE and not hidden:
             close_block()
+        if not closing:
+            for ended, inside in (("p", ("table", "td", "th", "button", "object")), ("li", ("ul", "ol", "menu"))):
+                if name in ENDS_P if ended == "p" else name == "li":
+                    if next((n for n, *_ in reversed(stack) if n == ended or n in inside), "") == ended:
+                        close_element(ended)
         if closing:
-            if any(n == name for n, _ in stack):
-                while stack:
-                    last, was_hidden = stack.pop()
-                    hidden -= was_hidden
-                    article -= last in ("article", "main")
-                    linked -= last == "a"
-                    heading -= last in ("h1", "h2", "h3", "h4", "h5", "h6")
-                    if last == name:
-                        break
+            if any(n == name for n, *_ in stack):
+                close_element(name)
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].rstrip().endswith("/"):
             named = any(BOILERPLATE_NAMES.search(a or b or c) for a, b, c in NAMED.findall(tag[3]))
-            out = name in LEFT_OUT and not (name == "header" and article) or named and name not in ("html", "body", "article", "main")
-            stack.append((name, out))
+            named = named and name not in ("html", "body", "article", "main")
+            out = name in LEFT_OUT and not (name == "header" and article) or named and name in INLINE
+            named = named and not out
+            if named:
+                named_open.append(count)
+                count += 1
+            if name in ("article", "main") and around_article is None and not hidden:
+                around_article = set(named_open)
+            stack.append((name, out, named))
             hidden += out
             article += name in ("article", "main")
             linked += name == "a"
             heading += name in ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
+def without_named(blocks: list[Block], around_article: set[int] | None) -> list[Block]:
+    """Leave out elements with a boilerplate name, but none around the article or, without one, most of the text."""
+    kept = around_article or set()
+    if around_article is None:
+        total = sum(len(b.text) for b in blocks)
+        chars: dict[int, int] = {}
+        for block in blocks:
+            for element in block.within:
+                chars[element] = chars.get(element, 0) + len(block.text)
+        kept = {element for element, n in chars.items() if 2 * n > total}
+    return [b for b in blocks if kept.issuperset(b.within)]
+
+
+def first_labels(blocks: list[Block]) -> list[int]:
+    """Labels of the first pass. Where no block has enough stop words, neighbours that are open count by their joint length."""
+    labels = [b.label() for b in blocks]
+    if GOOD in labels:
+        return labels
+    start = 0
+    for end in range(len(blocks) + 1):
+        if end == len(blocks) or labels[end] == BAD:
+            if sum(len(b.text) for b in blocks[start:end]) >= LONG:
+                labels[start:end] = [GOOD] * (end - start)
+            start = end + 1
+    return labels
+
+
+def nearest(blocks: list[Block], labels: list[int]) -> list[int]:
+    """The last label decided before each block; inside the article only its own blocks count."""
+    found, last, last_inside = [], OPEN, OPEN
+    for block, label in zip(blocks, labels, strict=True):
+        found.append(last_inside if block.in_article else last)
+        last = label or last
+        if block.in_article:
+            last_inside = label or last_inside
+    return found
+
+
 def main_text(html: str) -> str:
     """The main text of one page; empty if it has none."""
     blocks = blocks_of(html)
-    first = [b.label() for b in blocks]
-    before, after = [OPEN] * len(blocks), [OPEN] * len(blocks)
-    last = OPEN
-    for i, label in enumerate(first):
-        before[i], last = last, label or last
-    last = OPEN
-    for i in range(len(blocks) - 1, -1, -1):
-        after[i], last = last, first[i] or last
+    first = first_labels(blocks)
+    before, after = nearest(blocks, first), nearest(blocks[::-1], first[::-1])[::-1]
     kept = []
     for block, label, a, b in zip(blocks, first, before, after, strict=True):
         near = a + b or (GOOD if block.in_article else BAD)
