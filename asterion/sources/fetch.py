@@ -5,7 +5,7 @@ Two ways to obtain listing responses for a set of ``repos_url`` values:
 * ``lookup_responses`` answers from a stored response table with a join (the
   replayable form: the same input always gives the same responses).
 * ``fetch_responses`` calls a remote API from the executors. Each distinct URL is
-  fetched once, pages are followed until a short or failed page, and the
+  fetched once, pages are followed until an empty or failed page, and the
   concurrency is the number of partitions. Task retries repeat requests, so
   callers should write the result once and read it back rather than recompute.
 """
@@ -80,7 +80,7 @@ def fetch_responses(
 ) -> DataFrame:
     """Fetch every page of each distinct ``url``: ``url, page, status, body``.
 
-    Paging stops after a failed page or one that is not a full array. So many tasks call
+    Paging stops after a page that failed or lists nothing, whatever size pages have. So many tasks call
     the API at a time as ``partitions`` says, by default as the session has cores. Each
     user's responses are handed on before the next user is fetched.
     """
@@ -88,11 +88,11 @@ def fetch_responses(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for url in pdf["url"]:
-                out, full = [], True
-                while full:
+                out, more = [], True
+                while more:
                     status, body = fetch(url, len(out) + 1)
                     out.append((url, len(out) + 1, int(status), body))
-                    full = status == 200 and (_page_count(body) or 0) >= PAGE_SIZE
+                    more = status == 200 and bool(_page_count(body))
                 yield pd.DataFrame(out, columns=["url", "page", "status", "body"])
 
     distinct = urls.select(F.col("url").cast("string")).where(F.col("url").isNotNull()).distinct()

@@ -14,7 +14,7 @@ def make_fake_api():
             return 404, '{"message":"Not Found"}'
         if url.endswith("/down"):
             return 0, "connection refused"
-        sizes = {"/many": [size, size, 5], "/none": [0], "/full": [size, size]}
+        sizes = {"/many": [size, size, 5], "/none": [0], "/full": [size, size], "/small": [20, 20]}
         counts = sizes[url[url.rindex("/"):]]
         n = counts[page - 1] if page <= len(counts) else 0
         return 200, json.dumps([{"name": f"r{page}-{i}"} for i in range(n)])
@@ -22,25 +22,26 @@ def make_fake_api():
     return fake_api
 
 
-def test_paging_stops_at_short_or_failed_pages(spark):
+def test_paging_stops_at_empty_or_failed_pages(spark):
     urls = spark.createDataFrame(
-        [("u/many",), ("u/many",), ("u/none",), ("u/full",), ("u/gone",), ("u/down",), (None,)], "url string"
+        [("u/many",), ("u/many",), ("u/none",), ("u/full",), ("u/small",), ("u/gone",), ("u/down",), (None,)], "url string"
     )
     got = sorted((r.url, r.page, r.status) for r in fetch_responses(urls, make_fake_api(), partitions=3).collect())
     assert got == [
         ("u/down", 1, 0),
         ("u/full", 1, 200), ("u/full", 2, 200), ("u/full", 3, 200),
         ("u/gone", 1, 404),
-        ("u/many", 1, 200), ("u/many", 2, 200), ("u/many", 3, 200),
+        ("u/many", 1, 200), ("u/many", 2, 200), ("u/many", 3, 200), ("u/many", 4, 200),
         ("u/none", 1, 200),
+        ("u/small", 1, 200), ("u/small", 2, 200), ("u/small", 3, 200),
     ]
 
 
 def test_fetched_pages_are_stored_once(spark, scratch):
     urls = spark.createDataFrame([("u/many",)], "url string")
     stored = fetch_and_store(urls, make_fake_api(), f"{scratch}/responses", "first")
-    assert stored.count() == 3
-    assert sorted(r.page for r in stored.collect()) == [1, 2, 3]
+    assert stored.count() == 4
+    assert sorted(r.page for r in stored.collect()) == [1, 2, 3, 4]
 
 
 def make_listing_api():
