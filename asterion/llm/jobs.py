@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterion.config import table_path
-from asterion.llm import exact_dedup, html_text, packing, pieces, surrogates, token_files, toxicity, url_rules
+from asterion.llm import exact_dedup, html_text, packing, pieces, sharding, surrogates, token_files, toxicity, url_rules, vector_codes, whitening
 from asterion.llm import embedding_links as embeddings
 from asterion.llm import ngram_join as ngrams
 
@@ -82,3 +82,18 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     return url_rules.judge_urls(read(spark, data_dir, "pages"))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes each, and report the error by vector and label."""
+    return vector_codes.compress_vectors(read(spark, data_dir, "embeddings"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to 16 shards with the same number of rows."""
+    return sharding.shard_documents(read(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project all embeddings on their four main axes, scaled to variance 1."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
