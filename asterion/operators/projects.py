@@ -20,14 +20,15 @@ from asterion.schemas import DEDUPED_COLUMNS, PROJECT_COLUMNS
 _PICK_ORDER = ["repo_stars", "repo_watchers", "repo_size_kb", "language", "repo_description"]
 
 
-def project_repo_fields(repos: DataFrame) -> DataFrame:
+def project_repo_fields(repos: DataFrame, keep: tuple[str, ...] = ("fetch_id", "url", "page", "fetched_at")) -> DataFrame:
     """Rename listing fields to project columns and default the language.
 
     Expects parsed listing columns ``name, full_name, description, html_url,
     stargazers_count, watchers_count, language, size, created_at, updated_at``.
+    Columns named in ``keep`` pass through.
     """
     return repos.select(
-        *[c for c in ("fetch_id", "url", "page", "fetched_at") if c in repos.columns],
+        *[c for c in keep if c in repos.columns],
         F.col("name").alias("repo_name"),
         F.col("full_name").alias("repo_full_name"),
         F.col("description").alias("repo_description"),
@@ -48,17 +49,21 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     array of repository objects. Output keeps those page columns and adds the
     project fields (language defaulted, dates parsed).
     """
-    rows = pages.select(
-        "fetch_id", "url", "page", "fetched_at", F.explode("repos").alias("r")
-    ).select(
-        "fetch_id", "url", "page", "fetched_at",
+    return _listed_repos(pages.select("fetch_id", "url", "page", "fetched_at", F.explode("repos").alias("r")))
+
+
+def _listed_repos(repos: DataFrame) -> DataFrame:
+    """Project fields of the repository objects ``r``, next to all other columns."""
+    others = tuple(c for c in repos.columns if c != "r")
+    rows = repos.select(
+        *others,
         *[F.col(f"r.{f}").alias(f) for f in (
             "name", "full_name", "description", "html_url", "stargazers_count",
             "watchers_count", "language", "size")],
         parse_iso_text(F.col("r.created_at")).alias("created_at"),
         parse_iso_text(F.col("r.updated_at")).alias("updated_at"),
     )
-    return project_repo_fields(rows)
+    return project_repo_fields(rows, others)
 
 
 def current_listings(pages: DataFrame) -> DataFrame:
@@ -100,6 +105,42 @@ def enrich_stargazers(ledger: DataFrame, listings: DataFrame) -> DataFrame:
     return joined.select(*PROJECT_COLUMNS)
 
 
+def enrich_stargazers_as_of(ledger: DataFrame, pages: DataFrame) -> DataFrame:
+    """One project row per ledger row and repository its stargazer had at the star's time.
+
+    ``pages`` holds all usable listing pages ever fetched (``fetch_id, url, page, fetched_at,
+    repos``). A page is in force from its fetch until the next fetch of the same page number.
+    A repository on several pages in force counts once, from the one fetched last, and there
+    from its last element. Stars before a user's first fetch give no rows. ``listed_at`` tells
+    when the page was fetched.
+
+    Stars meet the pages of their user month by month, so the stars of one busy user are
+    spread over many tasks, and each sees only the pages of its month.
+    """
+    fetches = Window.partitionBy("url", "page").orderBy("fetched_at", "fetch_id")
+    last = ledger.agg(F.max("starred_at")).first()[0]
+    until = F.lead("fetched_at").over(fetches)
+    in_force = pages.withColumn("until", until).where(F.col("fetched_at") <= F.lit(last)).where("until IS NULL OR until > fetched_at")
+    months = F.sequence(F.date_trunc("month", "fetched_at"), F.date_trunc("month", F.least("until", F.lit(last))), F.expr("INTERVAL 1 MONTH"))
+    monthly = in_force.withColumn("month", F.explode(months))
+    # Equal ledger rows are looked up once; counted per input task, so that no count is large.
+    rows = ledger.select("starred_at", F.col("login").alias("stargazer_login"), "repos_url", F.spark_partition_id().alias("task"))
+    stars = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("star_month", F.date_trunc("month", "starred_at"))
+    met = stars.join(
+        monthly,
+        (F.col("repos_url") == F.col("url"))
+        & (F.col("star_month") == F.col("month"))
+        & (F.col("fetched_at") <= F.col("starred_at"))
+        & (F.col("until").isNull() | (F.col("starred_at") < F.col("until"))),
+    )
+    key = ["starred_at", "stargazer_login", "repos_url", "task", "copies"]
+    listed = _listed_repos(met.select(*key, "fetched_at", "fetch_id", F.posexplode("repos").alias("element", "r")))
+    fields = [c for c in PROJECT_COLUMNS if c not in ("starred_at", "stargazer_login", "repo_full_name")]
+    best = listed.groupBy(*key, "repo_full_name").agg(F.max(F.struct("fetched_at", "fetch_id", "element", *fields)).alias("repo"))
+    repeated = best.select("starred_at", "stargazer_login", "repo_full_name", "repo.*", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*PROJECT_COLUMNS, F.col("fetched_at").alias("listed_at"))
+
+
 def dedup_projects(projects: DataFrame) -> DataFrame:
     """One row per (repo_name, stargazer_login, starred_at).
 

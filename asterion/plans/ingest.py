@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,31 +165,35 @@ def backfill_stargazers_fixed_cutoff(spark: SparkSession, data_dir: str, before:
     return backfill_stargazers(spark, data_dir, before=before)
 
 
-def load_shared_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append every feed to the ledger below ``root``, each as a load of its own.
-
-    One row per load with the rows it wrote, and the rows and net stars of the ledger
-    after it. A ledger that already holds rows keeps them and is extended."""
-    prepare_session(spark)
-    root = root or new_workspace(spark, "load_shared_ledger")
-    ledger_path = f"{root}/star_ledger"
+def ledger_loads(spark: SparkSession, data_dir: str, root: str) -> dict[str, Callable[[], object]]:
+    """What appends each feed to the ledger below ``root``, by the feed's name."""
 
     def stored_rows() -> None:
-        append_table(read_table(spark, data_dir, "star_ledger").select(*LEDGER_COLUMNS), ledger_path, uuid.uuid4().hex, LEDGER_SORT)
+        append_table(read_table(spark, data_dir, "star_ledger").select(*LEDGER_COLUMNS), f"{root}/star_ledger", uuid.uuid4().hex, LEDGER_SORT)
 
-    loads = {
+    return {
         "stored": stored_rows,
         "live": lambda: webhooks_to_ledger(spark, data_dir, root),
         "batches": lambda: ingest_ledger_batches(spark, data_dir, root),
         "backfill": lambda: backfill_stargazers(spark, data_dir, root),
     }
 
+
+def load_shared_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every feed to the ledger below ``root``, each as a load of its own.
+
+    One row per load with the rows it wrote, and the rows and net stars of the ledger
+    after it. A ledger that already holds rows keeps them and is extended."""
+    prepare_session(spark)
+    root = root or new_workspace(spark, "load_shared_ledger")
+    ledger_path = f"{root}/star_ledger"
+
     def totals() -> tuple[int, int]:
         ledger = scan_table(spark, ledger_path)
         return tuple(ledger.agg(F.count(F.lit(1)), F.coalesce(F.sum("stars_added"), F.lit(0))).first())
 
     report, before = [], totals()[0] if latest_versions(spark, ledger_path, LOAD_COLUMN) else 0
-    for number, (source, load) in enumerate(loads.items(), 1):
+    for number, (source, load) in enumerate(ledger_loads(spark, data_dir, root).items(), 1):
         load()
         rows, net = totals()
         report.append((number, source, rows - before, rows, net))

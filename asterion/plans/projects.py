@@ -72,6 +72,17 @@ def enrich_stargazers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, projects_path, loads=["0"]).select(*PROJECT_COLUMNS)
 
 
+def enrich_stargazers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each ledger row to the repositories its stargazer had at that time, so that old
+    stars don't get today's counts; append the rows to a projects table and return them."""
+    prepare_session(spark)
+    pages = RL.usable_pages(read_table(spark, data_dir, "repo_listings"))
+    projects = P.enrich_stargazers_as_of(read_table(spark, data_dir, "star_ledger"), pages)
+    projects_path = new_workspace(spark, "enrich_stargazers_as_of") + "/stargazer_projects"
+    append_table(projects, projects_path, "0", sort_by=["stargazer_login"])
+    return scan_table(spark, projects_path, loads=["0"]).select(*PROJECT_COLUMNS, "listed_at")
+
+
 # The listing of a url: usable pages, latest fetch per page, each full_name once (latest).
 LISTING_CTE = """
 pages AS (
@@ -110,6 +121,28 @@ SELECT l.starred_at, l.login AS stargazer_login, x.name AS repo_name, x.full_nam
 FROM star_ledger l JOIN listing x ON l.repos_url = x.url
 """
 
+ENRICH_STARGAZERS_AS_OF_SQL = "WITH " + LISTING_CTE + """, stars AS (
+    SELECT DISTINCT repos_url, starred_at FROM star_ledger
+), pages_then AS (
+    SELECT * FROM (
+        SELECT s.*, u.page, u.fetch_id, u.fetched_at, u.repos, row_number() OVER (
+            PARTITION BY s.repos_url, s.starred_at, u.page ORDER BY u.fetched_at DESC, u.fetch_id DESC) AS rn
+        FROM stars s JOIN usable u ON s.repos_url = u.url AND u.fetched_at <= s.starred_at) WHERE rn = 1
+), listed_then AS (
+    SELECT * FROM (
+        SELECT repos_url, starred_at, fetched_at, r.*, row_number() OVER (
+            PARTITION BY repos_url, starred_at, r.full_name ORDER BY fetched_at DESC, fetch_id DESC, i DESC) AS rn3
+        FROM (SELECT * EXCLUDE (repos), unnest(repos) AS r, generate_subscripts(repos, 1) AS i FROM pages_then)) WHERE rn3 = 1
+)
+SELECT l.starred_at, l.login AS stargazer_login, x.name AS repo_name, x.full_name AS repo_full_name,
+       x.description AS repo_description, x.html_url AS repo_url,
+       x.stargazers_count AS repo_stars, x.watchers_count AS repo_watchers,
+       COALESCE(NULLIF(x.language, ''), 'Multiple Languages') AS language, x.size AS repo_size_kb,
+       CAST(x.created_at AS TIMESTAMPTZ) AS created_at, CAST(x.updated_at AS TIMESTAMPTZ) AS updated_at,
+       x.fetched_at AS listed_at
+FROM star_ledger l JOIN listed_then x ON l.repos_url = x.repos_url AND l.starred_at = x.starred_at
+"""
+
 VALIDATE_REPO_LISTINGS_SQL = """
 SELECT fetch_id, url, page, status,
        CASE WHEN status <> 200 THEN 'http_error'

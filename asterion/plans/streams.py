@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asterion.config import new_workspace, prepare_session
-from asterion.plans.ingest import BATCH_RECORDS_CTE, WEBHOOK_LEDGER_CTE
+from asterion.plans.ingest import BATCH_RECORDS_CTE, WEBHOOK_LEDGER_CTE, backfill_ledger
 from asterion.plans.projects import current_listings, deduped_projects
-from asterion.sources.tables import read_table, stream_files, stream_table
+from asterion.sources.tables import finished_loads, read_table, stream_files, stream_table
 from asterion.streaming import pipelines as S
 
 def stream_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -89,6 +89,19 @@ def stream_star_analytics(spark: SparkSession, data_dir: str, root: str | None =
     return S.read_daily_stars(spark, root)
 
 
+def stream_all_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole cascade for live deliveries, posted batches and backfill runs; return the
+    developer profiles. The backfill is loaded once for each ``root``."""
+    prepare_session(spark)
+    root = root or new_workspace(spark, "stream_all_feeds")
+    backfilled, load = f"{root}/backfilled", "stored_pages"
+    if load not in finished_loads(spark, backfilled):
+        backfill_ledger(read_table(spark, data_dir, "stargazer_pages"), backfilled, load)
+    feeds = [stream_table(spark, data_dir, table) for table in ("star_webhooks", "ledger_batches")]
+    S.stream_all_feeds(*feeds, current_listings(spark, data_dir), root)
+    return S.read_developer_profiles(spark, root)
+
+
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a record function to every star delivery: each valid ``star`` delivery
     becomes one compact record, other deliveries none."""

@@ -80,6 +80,13 @@ def latest_versions(spark: SparkSession, path: str, level: str, within: str | No
     return newest
 
 
+def finished_loads(spark: SparkSession, path: str) -> list[str]:
+    """Ids of the loads of a base table whose write has ended; none for a missing ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{LOAD_COLUMN}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern) or []
+    return sorted(status.getPath().getParent().getName().partition("=")[2] for status in found)
+
+
 def materialize_view(
     df: DataFrame,
     path: str,

@@ -6,9 +6,11 @@ Table folders under a pipeline ``root``:
     base rows, one ``batch_id=<N>/attempt=<version>`` folder per micro-batch
     attempt (readers take the newest attempt of each batch);
 ``projects_deduped``
-    the batch's deduplicated rows; readers collapse keys across batches;
+    the project copies that a batch adds or replaces; readers take the greatest of each key;
 ``language_state``, ``developer_state``, ``daily_stars``
     mergeable partial states per batch; readers merge and finish them;
+``backfilled``
+    ledger rows of backfill runs on their way into the stream;
 ``current_listings``
     the enrichment lookup, written once when a pipeline starts;
 ``<table>/_snapshots``
@@ -19,6 +21,8 @@ Table folders under a pipeline ``root``:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +30,19 @@ from asterion.operators import developers as D
 from asterion.operators import languages as LG
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.operators.ledger import events_to_ledger
-from asterion.schemas import LEDGER, LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
+from asterion.operators.ledger import event_star_columns, events_to_ledger
+from asterion.schemas import DEDUPED_COLUMNS, LEDGER, LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
-from asterion.sources.tables import new_version
-from asterion.streaming.sinks import SNAPSHOTS, compact_batches, read_batches, run_stream, write_batch
+from asterion.sources.tables import append_table, finished_loads, new_version, stream_files
+from asterion.streaming import upkeep as U
+from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
+from asterion.streaming.upkeep import DEDUP_KEY, read_projects_deduped
 
-DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _path(root: str, table: str) -> str:
@@ -162,31 +169,42 @@ def read_projects(spark: SparkSession, root: str) -> DataFrame:
 
 # --- deduplicated projects ---------------------------------------------------------
 
-def dedup_handler(root: str):
-    """foreachBatch body: store the batch's deduplicated rows."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(P.dedup_projects(batch), _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
+def changed_copies(projects: DataFrame) -> DataFrame:
+    """The greatest copy of every key of a stream, each time that it becomes the greatest.
 
-    return handle
+    The state of a key is its greatest copy with the time of the micro-batch that brought it
+    first, so a copy seen before doesn't come out again.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    copy = [F.coalesce(c, F.lit("")).alias(c) if c == "repo_description" else F.col(c) for c in U.COPY]
+    kept = projects.select(*DEDUP_KEY, F.struct(*copy, (-now).alias("since")).alias("copy")).groupBy(*DEDUP_KEY).agg(F.max("copy").alias("copy"))
+    return kept.where(F.col("copy.since") == -now).select(*DEDUP_KEY, "copy.*").select(*DEDUPED_COLUMNS)
 
 
 def stream_dedup_projects(projects: DataFrame, root: str, available_now: bool = True):
-    """Keep the deduplicated projects table current as project rows arrive."""
-    return run_stream(projects, dedup_handler(root), _checkpoint(root, "dedup"), available_now)
+    """Keep the deduplicated projects table current as project rows arrive.
 
+    The greatest copy of every key is kept in a state store on disk, for as long as the
+    stream lives. So a micro-batch reads no earlier one, and rows of any age count.
+    """
+    spark = projects.sparkSession
 
-def read_projects_deduped(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated table: batch parts collapsed per key with the same pick rule,
-    so a key carried by several batches appears once, from its greatest copy."""
-    return P.dedup_projects(read_batches(spark, _path(root, "projects_deduped")))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
+
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ON_DISK)
+    try:
+        return run_stream(changed_copies(projects), handle, _checkpoint(root, "dedup"), available_now, "update")
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 # --- language state ----------------------------------------------------------------
 
 def language_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(LG.language_state(batch), _path(root, "language_state"), batch_id)
+        write_batch(U.numbered(LG.language_state(batch), batch_id), _path(root, "language_state"), batch_id)
 
     return handle
 
@@ -198,14 +216,14 @@ def stream_language_state(deduped: DataFrame, root: str, available_now: bool = T
 
 def read_language_stats(spark: SparkSession, root: str) -> DataFrame:
     """Merge every stored language state into final statistics."""
-    return LG.merge_language_state(read_batches(spark, _path(root, "language_state")))
+    return LG.merge_language_state(U.read_language_state(spark, root))
 
 
 # --- developer profiles ------------------------------------------------------------
 
 def profiles_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(D.profile_state(batch), _path(root, "developer_state"), batch_id)
+        write_batch(U.numbered(D.profile_state(batch), batch_id), _path(root, "developer_state"), batch_id)
 
     return handle
 
@@ -217,8 +235,7 @@ def stream_developer_profiles(deduped: DataFrame, root: str, available_now: bool
 
 def read_developer_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Merge the stored states into one numbered profile per developer."""
-    state = D.merge_profile_state(read_batches(spark, _path(root, "developer_state")))
-    return D.sort_profiles(D.finish_profiles(state)).select("position", *PROFILE_COLUMNS)
+    return D.sort_profiles(D.finish_profiles(U.read_developer_state(spark, root))).select("position", *PROFILE_COLUMNS)
 
 
 # --- daily stars -------------------------------------------------------------------
@@ -243,75 +260,46 @@ def read_daily_stars(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole cascade ---------------------------------------------------------------
 
-_PICK = ["repo_stars", "repo_watchers", "repo_size_kb", "language", "repo_description"]
+def checked_deliveries(webhooks: DataFrame) -> DataFrame:
+    """Ledger rows of star deliveries, each with the ``reason`` it is rejected for, or null."""
+    return WH.delivery_fields(webhooks).select(
+        F.lit("live").alias("feed"), "delivery_id", "received_at", "reason", *_star_columns()
+    )
 
 
-def split_keys(spark: SparkSession, root: str, deduped: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Split this batch's deduplicated rows by what they do to the table.
+def _star_columns() -> list:
+    starred_at, stars_added = event_star_columns()
+    sender = [F.col(f"sender_{c}").alias(c) for c in ("login", "avatar_url", "repos_url")]
+    return [starred_at, *sender, stars_added]
 
-    Returns ``(fresh, superseding)``: rows whose key no earlier batch carried,
-    and rows whose key was carried before but with a lesser copy (so the
-    table's row for that key changes). Earlier parts are read only within this
-    batch's star-time range, so the join touches the row groups that can hold
-    a matching key.
-    """
-    bounds = deduped.agg(F.min("starred_at").alias("lo"), F.max("starred_at").alias("hi")).first()
-    empty = deduped.limit(0)
-    if bounds is None or bounds["lo"] is None:
-        return deduped, empty
-    earlier = read_batches(
-        spark, _path(root, "projects_deduped"),
-        "stargazer_login string, repo_name string, starred_at timestamp, repo_description string, "
-        "repo_size_kb long, language string, repo_stars long, repo_watchers long",
-        before=batch_id,
-    ).where(F.col("starred_at").between(bounds["lo"], bounds["hi"]))
-    best = P.dedup_projects(earlier).select(*DEDUP_KEY, F.struct(*_PICK).alias("_old"))
-    joined = deduped.join(best, DEDUP_KEY, "left")
-    fresh = joined.where(F.col("_old").isNull()).drop("_old")
-    superseding = joined.where(F.col("_old").isNotNull() & (F.struct(*_PICK) > F.col("_old"))).drop("_old")
-    return fresh, superseding
-
-
-def rebuild_states(spark: SparkSession, root: str, through: int) -> None:
-    """Recompute language and developer states from the whole deduplicated table
-    as snapshots covering every batch up to ``through``.
-
-    Used when a batch replaces a stored copy of a key: the replaced copy's
-    contribution (a sketch member, a best repository) cannot be subtracted, so
-    the states are rebuilt from the table, which is exact.
-    """
-    deduped = read_projects_deduped(spark, root)
-    for table, state in (("language_state", LG.language_state(deduped)),
-                         ("developer_state", D.profile_state(deduped))):
-        folder = f"{_path(root, table)}/{SNAPSHOTS}/upto={through:012d}/v={new_version()}"
-        state.write.mode("errorifexists").parquet(folder)
 
+def checked_records(batches: DataFrame) -> DataFrame:
+    """Posted ledger records, each with the ``reason`` it is rejected for, or null."""
+    return LB.batch_records(batches).select(F.lit("posted").alias("feed"), "batch_id", "element", "reason", *LEDGER_COLUMNS)
 
-def cascade_handler(root: str, listings: DataFrame):
-    """foreachBatch body of the cascade: deliveries -> ledger -> projects -> all views.
 
-    Each stage writes its part and the next stage reads that part back, so a
-    stage never recomputes the ones before it. Language and developer states
-    add the keys new to the deduplicated table; if the batch carries a greater
-    copy of a key stored earlier, the states are rebuilt from the table instead.
+def cascade_step(checked: DataFrame, listings: DataFrame, root: str, batch_id: int) -> None:
+    """Take one micro-batch of checked rows through the whole cascade.
+
+    The rows are parsed once, on their way into ``arrivals``. Ledger, quarantine and derived
+    tables are written from there.
     """
+    arrivals = checked.sparkSession.read.parquet(write_batch(checked, _path(root, "arrivals"), batch_id))
+    rejects = {"star_event_rejects": ["delivery_id", "received_at", "reason"], "ledger_rejects": ["batch_id", "element", "reason"]}
+    for table, columns in rejects.items():
+        if columns[0] in arrivals.columns:
+            rejected = arrivals.where(F.col("reason").isNotNull() & F.col(columns[0]).isNotNull())
+            write_batch(rejected.select(*columns), _path(root, table), batch_id)
+    valid = arrivals.where("reason IS NULL").select(*LEDGER_COLUMNS)
+    ledger = arrivals.sparkSession.read.parquet(write_batch(valid, _path(root, "star_ledger"), batch_id, ["starred_at"]))
+    U.add_ledger_rows(ledger, listings, root, batch_id)
+
+
+def cascade_handler(root: str, listings: DataFrame):
+    """foreachBatch body of the cascade: deliveries -> ledger -> projects -> all views."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = spark.read.parquet(write_deliveries(batch, root, batch_id))
-        write_batch(TS.daily_stars(ledger), _path(root, "daily_stars"), batch_id)
-        projects = P.enrich_stargazers(ledger, listings)
-        folder = write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
-        deduped_all = P.dedup_projects(spark.read.parquet(folder))
-        folder = write_batch(deduped_all, _path(root, "projects_deduped"), batch_id, DEDUP_KEY)
-        deduped = spark.read.parquet(folder)
-        fresh, superseding = split_keys(spark, root, deduped, batch_id)
-        fresh = fresh.persist()
-        write_batch(LG.language_state(fresh), _path(root, "language_state"), batch_id)
-        write_batch(D.profile_state(fresh), _path(root, "developer_state"), batch_id)
-        fresh.unpersist()
-        if superseding.limit(1).count() > 0:
-            rebuild_states(spark, root, batch_id)
+        cascade_step(checked_deliveries(batch), listings, root, batch_id)
 
     return handle
 
@@ -323,21 +311,52 @@ def stream_star_analytics(webhooks: DataFrame, listings: DataFrame, root: str, a
     return run_stream(webhooks, cascade_handler(root, stored), _checkpoint(root, "cascade"), available_now)
 
 
+def backfilled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger rows that backfills leave below ``root``, as a stream."""
+    path = _path(root, "backfilled")
+    if not finished_loads(spark, path):  # a file stream needs a folder to watch
+        append_table(spark.createDataFrame([], LEDGER), path, "none")
+    rows = stream_files(spark, f"{path}/load_id=*", LEDGER)
+    return rows.select(F.lit("backfilled").alias("feed"), F.lit(None).cast("string").alias("reason"), *LEDGER_COLUMNS)
+
+
+def stream_all_feeds(webhooks: DataFrame, batches: DataFrame, listings: DataFrame, root: str, available_now: bool = True):
+    """One checkpointed stream from every feed to the ledger, the project rows and all four derived tables.
+
+    ``webhooks`` and ``batches`` are streams of deliveries and posted batches. Backfills join in
+    by leaving their rows in the ``backfilled`` folder below ``root``, before or while the stream runs.
+    """
+    stored = store_listings(listings, root)
+    feeds = [checked_deliveries(webhooks), checked_records(batches), backfilled_rows(webhooks.sparkSession, root)]
+    checked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+    return run_stream(checked, lambda batch, batch_id: cascade_step(batch, stored, root, batch_id), _checkpoint(root, "all_feeds"), available_now)
+
+
 # --- compaction --------------------------------------------------------------------
 
 def _daily_merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("date").agg(F.sum("daily_stars").cast("long").alias("daily_stars"))
 
 
+# A snapshot's states carry the least number, so that later replacements still apply to them.
+def _merged_languages(parts: DataFrame) -> DataFrame:
+    return U.numbered(LG.combine_language_state(U.in_force(parts, "language")), -1)
+
+
+def _merged_developers(parts: DataFrame) -> DataFrame:
+    return U.numbered(D.merge_profile_state(U.in_force(parts, "stargazer_login")), -1)
+
+
 # How each table's parts fold into a snapshot: None keeps rows as they are.
 COMPACTION = {
+    "arrivals": None,
     "star_ledger": None,
     "star_event_rejects": None,
     "ledger_rejects": None,
     "stargazer_projects": None,
     "projects_deduped": P.dedup_projects,
-    "language_state": LG.combine_language_state,
-    "developer_state": D.merge_profile_state,
+    "language_state": _merged_languages,
+    "developer_state": _merged_developers,
     "daily_stars": _daily_merge,
 }
 

@@ -63,13 +63,13 @@ def read_batches(spark: SparkSession, path: str, schema=None, before: int | None
     return spark.read.parquet(*folders)
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, output_mode: str = "append"):
     """Start ``stream`` with ``handler`` as its ``foreachBatch`` and the given checkpoint.
 
     With ``available_now`` the query processes everything available and stops;
     the call then waits for it and re-raises any failure.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
