@@ -28,7 +28,7 @@ def json_value(text: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """True when a variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 
 def typed_field(value: Column, path: str, json_type: str, as_type: str) -> Column:

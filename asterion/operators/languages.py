@@ -8,9 +8,12 @@ slice merge into the same statistics as one pass over everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from asterion.functions.time import period_start
 from asterion.schemas import LANGUAGE_STATS_COLUMNS
 
 # Sketch size: 2^16 nominal entries.
@@ -67,6 +70,58 @@ def unique_developers(deduped: DataFrame, exact: bool = False) -> DataFrame:
     return deduped.groupBy("language").agg(agg.cast("long").alias("unique_developers"))
 
 
+def monthly_developers(deduped: DataFrame) -> DataFrame:
+    """Mergeable state of the developers that each language has in a month: ``language, month, developer_state``."""
+    month = period_start(F.col("starred_at"), "month")
+    return deduped.groupBy("language", month.alias("month")).agg(
+        F.theta_sketch_agg("stargazer_login", SKETCH_LG_NOM_ENTRIES).alias("developer_state")
+    )
+
+
+def developer_turnover(pairs: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` of ``pairs`` with the developers there ``now``, and of them and those
+    ``before`` the new, returning and lost ones. A null state stands for no developers."""
+    before, now = F.col("before"), F.col("now")
+
+    def count(state: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(state), F.lit(0)).cast("long")
+
+    def without(state: Column, other: Column) -> Column:
+        return F.when(other.isNull(), state).otherwise(F.theta_difference(state, other))
+
+    return pairs.select(
+        *keys,
+        count(now).alias("developers"),
+        count(without(now, before)).alias("new_developers"),
+        count(F.theta_intersection(now, before)).alias("returning_developers"),
+        count(without(before, now)).alias("lost_developers"),
+    )
+
+
+def turnover_by_month(monthly: DataFrame) -> DataFrame:
+    """Turnover of each language from every month to the next, up to the last month that has any row."""
+    last = monthly.agg(F.max("month")).first()[0]
+    none = F.lit(None).cast("binary")
+    sides = F.array(
+        F.struct(F.col("month"), F.col("developer_state").alias("now"), none.alias("before")),
+        F.struct((F.col("month") + F.expr("INTERVAL 1 MONTH")).alias("month"), none.alias("now"), F.col("developer_state").alias("before")),
+    )
+    states = monthly.select("language", F.inline(sides)).where(F.col("month") <= F.lit(last))
+    union = [F.theta_union_agg(side, SKETCH_LG_NOM_ENTRIES).alias(side) for side in ("now", "before")]
+    return developer_turnover(states.groupBy("language", "month").agg(*union), "language", "month")
+
+
+def turnover_between(monthly: DataFrame, before: tuple[datetime, datetime], now: tuple[datetime, datetime]) -> DataFrame:
+    """Turnover of each language between two periods, each given by its first and last month."""
+
+    def union(period: tuple[datetime, datetime]) -> Column:
+        return F.theta_union_agg(F.when(F.col("month").between(*period), F.col("developer_state")), SKETCH_LG_NOM_ENTRIES)
+
+    within = F.col("month").between(*before) | F.col("month").between(*now)
+    pairs = monthly.where(within).groupBy("language").agg(union(before).alias("before"), union(now).alias("now"))
+    return developer_turnover(pairs, "language")
+
+
 def validate_ranking(rank_by: str, sort_order: str) -> str:
     """Check ``sort_order`` first, then ``rank_by``; return the statistic to sort by."""
     if sort_order not in SORT_ORDERS:

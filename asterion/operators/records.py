@@ -1,17 +1,19 @@
 """Apply a user's record function to every row, on a batch or a stream.
 
 The function receives one record as a dict and returns a dict, a list of dicts,
-or None. Records travel to Python in Arrow batches (``mapInPandas``), so the
-per-record call is the only row-at-a-time step.
+or None. Records travel to Python in Arrow batches, so the per-record call is the
+only row-at-a-time step. Values arrive as plain Python ones: a null is None, whole
+numbers keep all their digits, times carry their zone, and maps are dicts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_records(
@@ -19,18 +21,20 @@ def map_records(
     fn: Callable[[dict], dict | list[dict] | None],
     schema: T.StructType | str,
 ) -> DataFrame:
-    """Map each record of ``df`` to zero, one or several records of ``schema``."""
+    """Map each record of ``df`` to zero, one or several records of ``schema``.
+
+    A field that a returned record lacks is null; one that ``schema`` lacks is ignored."""
     out_schema = schema if isinstance(schema, T.StructType) else df.sparkSession.createDataFrame([], schema).schema
-    names = [f.name for f in out_schema.fields]
+    kinds = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             out: list[dict] = []
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist(maps_as_pydicts="strict"):
                 res = fn(rec)
                 if res is None:
                     continue
                 out.extend(res if isinstance(res, list) else [res])
-            yield pd.DataFrame([[r.get(n) for n in names] for r in out], columns=names)
+            yield pa.RecordBatch.from_pylist(out, schema=kinds)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)

@@ -18,7 +18,7 @@ from asterion.sources import stargazer_pages as SP
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_stargazer_responses, lookup_responses
 from asterion.sources.webhooks import webhook_ledger_rows
-from asterion.sources.tables import LOAD_COLUMN, append_table, latest_versions, read_table, scan_table
+from asterion.sources.tables import LOAD_COLUMN, append_table, kept, latest_versions, read_table, scan_table
 
 LEDGER_SORT = ["starred_at"]
 
@@ -37,10 +37,10 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "ingest_star_webhooks")
     load = uuid.uuid4().hex
-    fields = WH.delivery_fields(webhooks)
-    append_table(WH.accepted_events(fields), f"{workspace}/star_events", load)
-    rejected = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
-    append_table(rejected, f"{workspace}/star_event_rejects", load)
+    with kept(WH.delivery_fields(webhooks)) as fields:
+        append_table(WH.accepted_events(fields), f"{workspace}/star_events", load)
+        rejected = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+        append_table(rejected, f"{workspace}/star_event_rejects", load)
     stored = scan_table(spark, f"{workspace}/star_events", loads=[load])
     return stored.select(
         "delivery_id", "received_at", "action", "starred_at", "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url"
@@ -62,12 +62,11 @@ def webhooks_to_ledger(spark: SparkSession, data_dir: str, root: str | None = No
 
 def write_webhook_ledger(webhooks: DataFrame, ledger_path: str, rejects_path: str, load: str) -> None:
     """Parse deliveries once; append their ledger rows and their rejects as load ``load``."""
-    fields = WH.delivery_fields(webhooks).persist()
-    ledger = L.events_to_ledger(fields.where(F.col("reason").isNull()))
-    append_table(ledger, ledger_path, load, LEDGER_SORT)
-    rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
-    append_table(rejects, rejects_path, load)
-    fields.unpersist()
+    with kept(WH.delivery_fields(webhooks).drop("payload")) as fields:
+        ledger = L.events_to_ledger(fields.where(F.col("reason").isNull()))
+        append_table(ledger, ledger_path, load, LEDGER_SORT)
+        rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+        append_table(rejects, rejects_path, load)
 
 
 # --- posted batches --------------------------------------------------------------
@@ -84,14 +83,13 @@ def ingest_ledger_batches(spark: SparkSession, data_dir: str, root: str | None =
     batches = read_table(spark, data_dir, "ledger_batches")
     workspace = root or new_workspace(spark, "ingest_ledger_batches")
     load = uuid.uuid4().hex
-    checked = LB.batch_records(batches).persist()
-    records = checked.where(F.col("reason").isNull()).select(
-        "batch_id", *LEDGER_COLUMNS[:-1], F.col("stars_added").cast("long").alias("stars_added")
-    )
-    append_table(records, f"{workspace}/star_ledger", load, LEDGER_SORT)
-    rejects = checked.where(F.col("reason").isNotNull()).select("batch_id", "element", "reason")
-    append_table(rejects, f"{workspace}/ledger_rejects", load)
-    checked.unpersist()
+    with kept(LB.batch_records(batches)) as checked:
+        records = checked.where(F.col("reason").isNull()).select(
+            "batch_id", *LEDGER_COLUMNS[:-1], F.col("stars_added").cast("long").alias("stars_added")
+        )
+        append_table(records, f"{workspace}/star_ledger", load, LEDGER_SORT)
+        rejects = checked.where(F.col("reason").isNotNull()).select("batch_id", "element", "reason")
+        append_table(rejects, f"{workspace}/ledger_rejects", load)
     stored = scan_table(spark, f"{workspace}/star_ledger", loads=[load])
     return stored.select("batch_id", *LEDGER_COLUMNS)
 

@@ -42,6 +42,29 @@ SELECT * FROM stats
 """
 
 
+def language_developer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developers that each language gains, keeps and loses from month to month.
+
+    Stores one mergeable state per language and month; any two periods can be compared from
+    these alone (``operators.languages.turnover_between``)."""
+    monthly = LG.monthly_developers(deduped_projects(spark, data_dir))
+    path = new_workspace(spark, "language_developer_turnover") + "/monthly_developers"
+    return LG.turnover_by_month(materialize_view(monthly, path, order_by=["month", "language"]))
+
+
+LANGUAGE_DEVELOPER_TURNOVER_SQL = "WITH " + deduped_from("stargazer_projects") + """, active AS (
+    SELECT DISTINCT language, date_trunc('month', starred_at) AS month, stargazer_login AS login FROM dd
+), paired AS (
+    SELECT COALESCE(n.language, b.language) AS language, COALESCE(n.month, b.month + INTERVAL 1 MONTH) AS month,
+           n.login AS now, b.login AS before
+    FROM active n FULL JOIN active b ON n.language = b.language AND n.login = b.login AND n.month = b.month + INTERVAL 1 MONTH
+)
+SELECT language, month, count(now) AS developers, count(*) FILTER (before IS NULL) AS new_developers,
+       count(*) FILTER (now = before) AS returning_developers, count(*) FILTER (now IS NULL) AS lost_developers
+FROM paired WHERE month <= (SELECT max(month) FROM active) GROUP BY language, month
+"""
+
+
 def ranked_languages(
     spark: SparkSession, data_dir: str, rank_by: str = "projects", sort_order: str = "descending", state: DataFrame | None = None
 ) -> DataFrame:

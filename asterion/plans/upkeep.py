@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,11 @@ from asterion.operators.joins import keyed_join
 from asterion.plans.ingest import BACKFILL_CTE, BATCH_RECORDS_CTE, RUN_CUTOFF_SQL, WEBHOOK_LEDGER_CTE, backfill_rows, ledger_loads
 from asterion.plans.projects import LISTING_CTE, current_listings
 from asterion.plans.sql import PROFILES_CTE, deduped_from
-from asterion.sources.tables import read_table
+from asterion.schemas import LEDGER_COLUMNS
+from asterion.sources.clustering import cluster_loads, scan_clustered
+from asterion.sources.fetch import answers_from, fetch_all_pages
+from asterion.sources.repo_listings import usable_pages
+from asterion.sources.tables import append_table, finished_loads, read_table
 from asterion.streaming import pipelines as S
 from asterion.streaming import upkeep as U
 from asterion.streaming.sinks import read_batches, write_batch
@@ -92,6 +98,53 @@ def backfill_uncovered(pages: DataFrame, root: str) -> DataFrame:
     )
 
 
+def compact_star_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the stored ledger month by month, merge the loads into files that are close in time
+    and login, and return the whole ledger as readers find it afterwards.
+
+    A later job with the same ``root`` loads only months that aren't there yet."""
+    prepare_session(spark)
+    path = U.table(root or new_workspace(spark, "compact_star_ledger"), "star_ledger")
+    ledger = read_table(spark, data_dir, "star_ledger").select(*LEDGER_COLUMNS)
+    loaded = finished_loads(spark, path)
+    month = F.date_format("starred_at", "yyyy-MM")
+    months = [r["month"] for r in ledger.select(month.alias("month")).distinct().collect()]
+    for name in sorted(set(months) - set(loaded)):
+        append_table(ledger.where(month == name), path, name, ["starred_at"])
+    if not months:
+        return ledger
+    cluster_loads(spark, path, "starred_at", "login")
+    return scan_clustered(spark, path)
+
+
+def refresh_repo_listings(
+    spark: SparkSession,
+    data_dir: str,
+    now: str = "2023-07-01 00:00:00",
+    max_age_days: int = 90,
+    ask: Callable[[DataFrame], DataFrame] | None = None,
+    root: str | None = None,
+    budget: int | None = None,
+) -> DataFrame:
+    """Fetch the repository listings of those stargazers who have no usable one from the last
+    ``max_age_days`` days before ``now``; return the responses: ``url, page, status, body``.
+
+    ``ask`` answers requests, as ``sources.fetch.asking`` makes it from a function that fetches
+    one page. Without it, stored responses from ``now`` on stand in for the remote API. With a
+    ``budget`` the job makes no more requests than that. Another job with the same ``root`` goes
+    on from there, and repeats no request whose response is stored."""
+    prepare_session(spark)
+    listings = read_table(spark, data_dir, "repo_listings")
+    moment = F.lit(now).cast("timestamp")
+    stored = listings.where(F.col("fetched_at") < moment)
+    recent = usable_pages(stored.where((F.col("page") == 1) & (F.col("fetched_at") >= moment - F.make_dt_interval(F.lit(max_age_days)))))
+    urls = read_table(spark, data_dir, "star_ledger").select(F.col("repos_url").alias("url")).where("url IS NOT NULL").distinct()
+    due = urls.join(recent.select("url").distinct(), "url", "left_anti")
+    ask = ask or answers_from(listings.where(F.col("fetched_at") >= moment))
+    path = U.table(root or new_workspace(spark, "refresh_repo_listings"), "repo_listings")
+    return fetch_all_pages(due, ask, path, budget).select("url", "page", "status", "body")
+
+
 # --- reference SQL -----------------------------------------------------------------
 
 # Ledger rows of all feeds with the load that brings them, and the current listing of every url.

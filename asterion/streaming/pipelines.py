@@ -36,7 +36,7 @@ from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
-from asterion.sources.tables import append_table, finished_loads, new_version, stream_files
+from asterion.sources.tables import append_table, finished_loads, kept, new_version, stream_files
 from asterion.streaming import upkeep as U
 from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
 from asterion.streaming.upkeep import DEDUP_KEY, read_projects_deduped
@@ -60,13 +60,11 @@ def write_deliveries(batch: DataFrame, root: str, batch_id: int) -> str:
 
     Returns the folder holding this attempt's ledger rows.
     """
-    fields = WH.delivery_fields(batch).persist()
-    rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
-    write_batch(rejects, _path(root, "star_event_rejects"), batch_id)
-    ledger = events_to_ledger(fields.where(F.col("reason").isNull()))
-    folder = write_batch(ledger, _path(root, "star_ledger"), batch_id, ["starred_at"])
-    fields.unpersist()
-    return folder
+    with kept(WH.delivery_fields(batch).drop("payload")) as fields:
+        rejects = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+        write_batch(rejects, _path(root, "star_event_rejects"), batch_id)
+        ledger = events_to_ledger(fields.where(F.col("reason").isNull()))
+        return write_batch(ledger, _path(root, "star_ledger"), batch_id, ["starred_at"])
 
 
 def ledger_handler(root: str):
@@ -87,11 +85,10 @@ def batches_handler(root: str):
     """foreachBatch body: valid posted records to the ledger, the rest to quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records = LB.ingest_ledger_batches(batch).select(*LEDGER_COLUMNS)
-        write_batch(records, _path(root, "star_ledger"), f"posted-{batch_id}", ["starred_at"])
-        write_batch(LB.validate_ledger_batches(batch), _path(root, "ledger_rejects"), batch_id)
-        batch.unpersist()
+        with kept(batch) as posted:
+            records = LB.ingest_ledger_batches(posted).select(*LEDGER_COLUMNS)
+            write_batch(records, _path(root, "star_ledger"), f"posted-{batch_id}", ["starred_at"])
+            write_batch(LB.validate_ledger_batches(posted), _path(root, "ledger_rejects"), batch_id)
 
     return handle
 

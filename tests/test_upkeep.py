@@ -11,7 +11,7 @@ from asterion.operators import developers as D
 from asterion.operators import languages as LG
 from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
-from asterion.plans import ingest, projects, upkeep
+from asterion.plans import ingest, languages, projects, streams, upkeep
 from asterion.plans.projects import current_listings
 from asterion.schemas import LEDGER, LEDGER_COLUMNS
 from asterion.sources.tables import append_table
@@ -118,6 +118,8 @@ def test_refresh_takes_new_loads_only(spark, small_dir, scratch):
     (upkeep.refresh_derived_tables, upkeep.REFRESH_DERIVED_TABLES_SQL),
     (upkeep.resume_backfill, upkeep.RESUME_BACKFILL_SQL),
     (projects.enrich_stargazers_as_of, projects.ENRICH_STARGAZERS_AS_OF_SQL),
+    (streams.stream_all_feeds, upkeep.STREAM_ALL_FEEDS_SQL),
+    (languages.language_developer_turnover, languages.LANGUAGE_DEVELOPER_TURNOVER_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_jobs_match_reference_sql(spark, small_dir, job, sql):
     got = job(spark, small_dir)
@@ -164,3 +166,16 @@ def test_listings_as_of_each_star_match_a_plain_walk(spark):
     got = P.enrich_stargazers_as_of(spark.createDataFrame(stars, LEDGER).repartition(3), usable_pages(listings))
     assert sorted(tuple(r) for r in got.select("starred_at", "stargazer_login", "repo_name", "repo_stars", "listed_at").collect()) == sorted(expected)
     assert P.enrich_stargazers_as_of(spark.createDataFrame([], LEDGER), usable_pages(listings)).count() == 0
+
+
+def test_turnover_of_any_two_periods(spark):
+    month = lambda n: dt.datetime(2024, n, 1)
+    stars = [("Go", 1, "ann"), ("Go", 2, "bob"), ("Go", 2, "bob"), ("Go", 4, "bob"), ("Go", 5, "cid"), ("Rust", 2, "ann"), ("Rust", 6, "ann")]
+    projects_ = spark.createDataFrame([(lang, month(n) + dt.timedelta(days=9), login) for lang, n, login in stars], "language string, starred_at timestamp, stargazer_login string")
+    monthly = LG.monthly_developers(projects_)
+    got = LG.turnover_between(monthly, (month(1), month(2)), (month(4), month(5)))
+    assert sorted(map(tuple, got.collect())) == [("Go", 2, 1, 1, 1), ("Rust", 0, 0, 0, 1)]
+    by_month = {(r["language"], r["month"].month): tuple(r)[2:] for r in LG.turnover_by_month(monthly).collect()}
+    assert by_month[("Go", 2)] == (1, 1, 0, 1) and by_month[("Go", 3)] == (0, 0, 0, 1) and by_month[("Rust", 6)] == (1, 1, 0, 0)
+    assert ("Rust", 7) not in by_month and ("Rust", 4) not in by_month
+    assert LG.turnover_by_month(monthly.where("false")).count() == 0
