@@ -12,6 +12,7 @@ and the like) are left out before the first pass, also when their end tag is mis
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -37,6 +38,7 @@ STOP_WORDS = frozenset(
 LEFT_OUT = frozenset("aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg template textarea".split())
 #: Elements that hold text up to their end tag, whatever it looks like.
 RAW = frozenset("script style textarea title noscript iframe template".split())
+RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in RAW}
 #: Elements that run on inside a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -48,13 +50,24 @@ BOILERPLATE_NAMES = re.compile(
     re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+#: A comment or a tag. A quote without a partner ends with its tag, so no part of a page is searched twice.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|"""
+    r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?>"[^"]*"|'[^']*'|[^'">]++)*+)(?:>|["'][^>]*(?:>|\Z)|\Z)""",
+    re.DOTALL,
+)
 WORD = re.compile(r"\w+")
 
 LONG, DENSE, LINKED = 70, 0.12, 0.4
 GOOD, BAD, OPEN = 1, -1, 0
-#: Start tags that end an open paragraph.
-ENDS_P = frozenset("address article aside blockquote details dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Start tags that end an open paragraph or list item.
+ENDED_BY = {
+    "p": frozenset("address article aside blockquote details dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()),
+    "li": frozenset(["li"]),
+}
+#: Elements inside which those further out stay open.
+SCOPES = {"p": frozenset("table td th button object".split()), "li": frozenset("ul ol menu".split())}
 
 
 @dataclass
@@ -65,7 +78,7 @@ class Block:
     link_chars: int
     in_article: bool
     heading: bool
-    within: tuple[int, ...] = ()  # open elements with a boilerplate name
+    within: int = -1  # the innermost open element with a boilerplate name
 
     def label(self) -> int:
         """First pass: main text, boilerplate or still open."""
@@ -79,38 +92,50 @@ class Block:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The page's blocks of text outside elements that are left out."""
+    """The page's blocks of text outside elements that are left out.
+
+    Every tag is looked at once, and an element is left once, so the time grows with the
+    page's length also where tags, quotes or elements are never closed.
+    """
     found: list[Block] = []
     text: list[str] = []
     links: list[int] = []
     stack: list[tuple[str, bool, bool]] = []  # open elements, whether each is left out, and whether its name speaks against it
-    hidden = article = linked = heading = count = 0
-    named_open: list[int] = []
-    around_article: set[int] | None = None  # named elements around the page's first article
+    open_names: Counter[str] = Counter()
+    scopes: dict[str, list[str]] = {name: [] for name in ENDED_BY}
+    hidden = article = linked = heading = 0
+    around: list[int] = []  # for each named element the one around it, or -1
+    named = -1
+    around_article: int | None = None  # innermost named element around the page's first article
 
     def close_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            found.append(Block(joined, sum(links), article > 0, heading > 0, tuple(named_open)))
+            found.append(Block(joined, sum(links), article > 0, heading > 0, named))
         text.clear()
         links.clear()
 
     def close_element(name: str) -> None:
-        nonlocal hidden, article, linked, heading
-        while stack:
+        nonlocal hidden, article, linked, heading, named
+        last = ""
+        while stack and last != name:
             last, was_hidden, was_named = stack.pop()
+            open_names[last] -= 1
             hidden -= was_hidden
             article -= last in ("article", "main")
             linked -= last == "a"
-            heading -= last in ("h1", "h2", "h3", "h4", "h5", "h6")
+            heading -= last in HEADINGS
             if was_named:
-                named_open.pop()
-            if last == name:
-                break
+                named = around[named]
+            for ended, scope in scopes.items():
+                if last == ended or last in SCOPES[ended]:
+                    scope.pop()
 
-    at = 0
+    at, last_end = 0, html.rfind(">")
     while True:
         tag = MARKUP.search(html, at)
+        if tag and tag[2] and tag.start() > last_end:
+            tag = None  # no tag ends after this place, so the rest is text
         if not hidden:
             piece = html[at : tag.start() if tag else len(html)]
             text.append(piece)
@@ -118,57 +143,80 @@ def blocks_of(html: str) -> list[Block]:
                 links.append(len(" ".join(unescape(piece).split())))
         if not tag:
             close_block()
-            return without_named(found, around_article)
+            return without_named(found, around, around_article)
         at = tag.end()
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name not in INLINE and not hidden:
             close_block()
-        if not closing:
-            for ended, inside in (("p", ("table", "td", "th", "button", "object")), ("li", ("ul", "ol", "menu"))):
-                if name in ENDS_P if ended == "p" else name == "li":
-                    if next((n for n, *_ in reversed(stack) if n == ended or n in inside), "") == ended:
-                        close_element(ended)
         if closing:
-            if any(n == name for n, *_ in stack):
+            if open_names[name]:
                 close_element(name)
-        elif name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+            continue
+        for ended, by in ENDED_BY.items():
+            if name in by and scopes[ended] and scopes[ended][-1] == ended:
+                close_element(ended)
+        if name in RAW:
+            end = RAW_ENDS[name].search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].rstrip().endswith("/"):
-            named = any(BOILERPLATE_NAMES.search(a or b or c) for a, b, c in NAMED.findall(tag[3]))
-            named = named and name not in ("html", "body", "article", "main")
-            out = name in LEFT_OUT and not (name == "header" and article) or named and name in INLINE
-            named = named and not out
-            if named:
-                named_open.append(count)
-                count += 1
+            is_named = any(BOILERPLATE_NAMES.search(a or b or c) for a, b, c in NAMED.findall(tag[3]))
+            is_named = is_named and name not in ("html", "body", "article", "main")
+            out = name in LEFT_OUT and not (name == "header" and article) or is_named and name in INLINE
+            is_named = is_named and not out
+            if is_named:
+                around.append(named)
+                named = len(around) - 1
             if name in ("article", "main") and around_article is None and not hidden:
-                around_article = set(named_open)
-            stack.append((name, out, named))
+                around_article = named
+            stack.append((name, out, is_named))
+            open_names[name] += 1
+            for ended, scope in scopes.items():
+                if name == ended or name in SCOPES[ended]:
+                    scope.append(name)
             hidden += out
             article += name in ("article", "main")
             linked += name == "a"
-            heading += name in ("h1", "h2", "h3", "h4", "h5", "h6")
+            heading += name in HEADINGS
 
 
-def without_named(blocks: list[Block], around_article: set[int] | None) -> list[Block]:
-    """Leave out elements with a boilerplate name, but none around the article or, without one, most of the text."""
-    kept = around_article or set()
+def without_named(blocks: list[Block], around: list[int], around_article: int | None) -> list[Block]:
+    """Leave out elements with a boilerplate name, but none around the article or, without one, most of the text.
+
+    ``around`` holds for each named element the one around it, which always comes before it.
+    """
+    kept = [False] * len(around)
     if around_article is None:
         total = sum(len(b.text) for b in blocks)
-        chars: dict[int, int] = {}
+        chars = [0] * len(around)
         for block in blocks:
-            for element in block.within:
-                chars[element] = chars.get(element, 0) + len(block.text)
-        kept = {element for element, n in chars.items() if 2 * n > total}
-    return [b for b in blocks if kept.issuperset(b.within)]
+            if block.within >= 0:
+                chars[block.within] += len(block.text)
+        for element in range(len(around) - 1, -1, -1):
+            if around[element] >= 0:
+                chars[around[element]] += chars[element]
+        kept = [2 * n > total for n in chars]
+    else:
+        while around_article >= 0:
+            kept[around_article] = True
+            around_article = around[around_article]
+    for element, outer in enumerate(around):
+        kept[element] = kept[element] and (outer < 0 or kept[outer])
+    return [b for b in blocks if b.within < 0 or kept[b.within]]
 
 
 def first_labels(blocks: list[Block]) -> list[int]:
-    """Labels of the first pass. Where no block has enough stop words, neighbours that are open count by their joint length."""
+    """Labels of the first pass. Where no block has enough stop words, neighbours that are open count by their joint length.
+
+    A block of links inside the article stays open if it stands alone; several in a row are a menu.
+    """
     labels = [b.label() for b in blocks]
+    around = [OPEN, *labels, OPEN]
+    labels = [
+        OPEN if label == BAD and block.in_article and BAD not in (around[i], around[i + 2]) else label
+        for i, (block, label) in enumerate(zip(blocks, labels, strict=True))
+    ]
     if GOOD in labels:
         return labels
     start = 0
@@ -199,6 +247,8 @@ def main_text(html: str) -> str:
     kept = []
     for block, label, a, b in zip(blocks, first, before, after, strict=True):
         near = a + b or (GOOD if block.in_article else BAD)
+        if block.in_article and a != b:  # only a menu on both sides speaks against a part of the article
+            near = GOOD
         if (label or near) > 0:
             kept.append(block.text)
     return " ".join(kept)
