@@ -25,6 +25,10 @@ MARKER = "▁"
 #: How far below the lowest piece a letter scores that falls back to bytes.
 FALLBACK_PENALTY = 10.0
 MAX_WORDS = 500_000
+#: Longer words, in bytes, are hardly repeated and not kept.
+LONGEST_KEPT = 100
+#: So many bytes of words at most are segmented together; a longer word is segmented for itself.
+LETTERS_AT_ONCE = 1 << 20
 _MARKER_BYTES = MARKER.encode()
 _INNER_SPACE = re.compile(r"[ ▁][ ▁]|[ ▁]\Z|▁")
 _WORDS = re.compile(r"▁*[^▁]+|▁+")
@@ -159,18 +163,20 @@ class PieceModel:
             out.append(np.array(ids[::-1], "<u4"))
         return out
 
-    def learn(self, words: list[str]) -> None:
-        """Segment new words, those of similar length together."""
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """Segment new words, those of similar length together. Short ones are kept, long ones returned."""
         encoded = sorted(((w.encode(), w) for w in words), key=lambda x: len(x[0]))
-        at = 0
+        at, long = 0, {}
         while at < len(encoded):
             size = len(encoded[at][0])
-            end = at + 1
-            while end < len(encoded) and len(encoded[end][0]) <= size + size // 8 and end - at < 20_000:
+            end, most = at + 1, max(1, LETTERS_AT_ONCE // (size + size // 8 + 1))
+            while end < len(encoded) and len(encoded[end][0]) <= size + size // 8 and end - at < most:
                 end += 1
             found = self.segment([e for e, _ in encoded[at:end]])
-            self.words.update((w, ids.tobytes()) for (_, w), ids in zip(encoded[at:end], found, strict=True))
+            for (letters, word), ids in zip(encoded[at:end], found, strict=True):
+                (self.words if len(letters) <= LONGEST_KEPT else long)[word] = ids.tobytes()
             at = end
+        return long
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian unsigned 32-bit ids of every text; an empty text has none."""
@@ -182,8 +188,8 @@ class PieceModel:
                 split.append((MARKER + text.replace(" ", f" {MARKER}")).split(" ") if text else [])
         if len(self.words) > MAX_WORDS:
             self.words = {}
-        self.learn([w for w in set(chain.from_iterable(split)) if w not in self.words])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        long = self.learn([w for w in set(chain.from_iterable(split)) if w not in self.words])
+        return [b"".join([self.words[w] if w in self.words else long[w] for w in words]) for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that aren't text become replacement signs."""

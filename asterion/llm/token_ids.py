@@ -2,9 +2,10 @@
 
 A byte-level BPE cuts a text into pieces and merges bytes inside each piece alone. No
 piece runs across a single space that follows other text, so the ids of a text are
-those of its space-separated words, put together. Each Python worker keeps up to
-twice ``MAX_KEPT`` words. Texts with a space inside a longer
-run of white space, where pieces are cut differently, go through the tokenizer whole.
+those of its space-separated words, put together. Each Python worker keeps words of up to
+twice ``KEPT_BYTES`` with their ids. Texts with a space inside a longer run of white space,
+where pieces are cut differently, go through the tokenizer whole. So do texts that hold one
+of its special tokens, which get the id of that token.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-MAX_KEPT = 600_000
+KEPT_BYTES = 1 << 27
+#: What a kept word takes besides its letters and ids.
+ENTRY_BYTES = 200
 #: How the byte-level BPE cuts a text into pieces, as published with its vocabulary.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _INNER_SPACE = re.compile(r"\s (?!\S)")
@@ -43,7 +46,7 @@ class _Words(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.merge, self.letters, self.older = tokenizer.model.tokenize, byte_letters(), {}
+        self.merge, self.letters, self.older, self.room = tokenizer.model.tokenize, byte_letters(), {}, KEPT_BYTES
         self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def piece(self, piece: str) -> bytes:
@@ -57,13 +60,17 @@ class _Words(dict):
         return b"".join([self.packed[t.id] for t in tokens])
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_KEPT:
-            self.older = dict(self)
-            self.clear()
         ids = self.older.get(word)
         if ids is None:
             text = f" {word}"
             ids = self.merged(text) if word.isalpha() else b"".join(map(self.piece, PIECES.findall(text)))
+        size = ENTRY_BYTES + 4 * len(word) + len(ids)
+        if size > KEPT_BYTES // 1000:  # a text without spaces, which hardly comes again
+            return ids
+        if size > self.room:
+            self.older, self.room = dict(self), KEPT_BYTES
+            self.clear()
+        self.room -= size
         self[word] = ids
         return ids
 
@@ -73,7 +80,8 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole_only = re.compile("|".join([_INNER_SPACE.pattern, *special]))
         self.words = _Words(self.tokenizer)
 
     def whole(self, text: str) -> bytes:
@@ -82,7 +90,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text; an empty text has none."""
-        if _INNER_SPACE.search(text):
+        if self.whole_only.search(text):
             return self.whole(text)
         first, *rest = text.split(" ")
         start = b"".join(map(self.words.piece, PIECES.findall(first)))
