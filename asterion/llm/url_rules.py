@@ -33,9 +33,9 @@ class Rule:
         return self.host + self.path
 
     @property
-    def pattern(self) -> str:
-        """Matches ``host`` + newline + ``path`` of a url."""
-        return rf"(?:.*\.)?{re.escape(self.host)}\n{re.escape(self.path)}"
+    def patterns(self) -> tuple[re.Pattern, re.Pattern]:
+        """One for the whole host of a url, one for the start of its path."""
+        return re.compile(rf"(?:.*\.)?{re.escape(self.host)}", re.DOTALL), re.compile(re.escape(self.path))
 
 
 DEFAULT_RULES = (
@@ -53,16 +53,15 @@ class RuleIndex:
         # The last word of a path may go on in the url, so it can't be looked up whole.
         words = {r: _WORD.findall(r.host) + _WORD.findall(r.path)[: None if r.path.endswith("/") else -1] for r in rules}
         counts = Counter(w for found in words.values() for w in set(found))
-        self.filed: dict[str, list[tuple[re.Pattern, Rule]]] = defaultdict(list)
+        self.filed: dict[str, list[tuple[re.Pattern, re.Pattern, Rule]]] = defaultdict(list)
         for rule in sorted(rules, key=lambda r: (-len(r.text), r.text)):
             rarest = min(words[rule], key=lambda w: (counts[w], -len(w), w))
-            self.filed[rarest].append((re.compile(rule.pattern, re.DOTALL), rule))
+            self.filed[rarest].append((*rule.patterns, rule))
 
     def best(self, host: str, path: str) -> Rule | None:
         """The longest rule that fits; of equally long ones the first in text order."""
-        url = f"{host}\n{path}"
         words = {*_WORD.findall(host), *_WORD.findall(path)} & self.filed.keys()
-        fits = (next((r for p, r in self.filed[w] if p.match(url)), None) for w in words)
+        fits = (next((r for h, p, r in self.filed[w] if h.fullmatch(host) and p.match(path)), None) for w in words)
         return min((r for r in fits if r), key=lambda r: (-len(r.text), r.text), default=None)
 
 
@@ -72,7 +71,8 @@ def judge_urls(
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     A url that no rule fits gets the ``default`` verdict and a null ``rule``. A null url, or
-    one without ``://``, has an empty host and path, and so fits no rule.
+    one without ``://``, has an empty host and path, and so fits no rule. Repeated rows are
+    judged each for itself; other columns are ignored.
     """
     urls = pages.select(F.col(id_col).alias("page_id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"))
     rest = F.expr("if(instr(url, '://') > 0, substring(url, instr(url, '://') + 3), '')")
