@@ -6,6 +6,7 @@ Each job takes ``(spark, data_dir)`` and returns one row per document, page or v
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,7 @@ from asterion.llm import exact_dedup, html_text, packing, pieces, sharding, surr
 from asterion.llm import embedding_links as embeddings
 from asterion.llm import ngram_join as ngrams
 
-#: Key of the surrogates when none is configured under ``SURROGATE_KEY_CONF``.
-SURROGATE_KEY = "corpus"
+#: Session setting with the key of the surrogates. Who knows the key can restore the data.
 SURROGATE_KEY_CONF = "asterion.llm.surrogate.key"
 
 
@@ -25,7 +25,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_CONF, SURROGATE_KEY)
+    """The configured key, or else a random one that is good for one job and kept nowhere."""
+    return spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex()
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import math
 import re
 from collections.abc import Container, Iterable, Iterator, Mapping
 from functools import lru_cache
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,19 +37,27 @@ NAMED_AFTER = frozenset(
     "Academy Airport Avenue Award Bridge Center Centre Church College Company Corporation Foundation Hospital House Inc Institute Library Ltd Museum Park Prize Road School "
     "Square Stadium Street University GmbH Platz Preis Schule Stiftung Straße Universität".split()
 )
-MOST_SURNAMES = 4
 #: Letters that may stand for each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
 _CLASS = {c: a for a in ALPHABETS for c in a}
 
 _NUMBER = re.compile(
     r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)|\d{13,19}(?!\d)|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)|"
-    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}([ .-])\d{3}\2\d{4}(?!\d)"
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}([ .-])\d{3}\2\d{4}(?!\d)|"
+    r"(?=(?:\D{0,2}\d){9,12}(?!\D?\d))(?:0\d{1,4}|\(0\d{1,4}\))[ -]\d{3,8}(?:[ -]\d{2,4})*(?!\d)"
 )
+#: Calling codes of one and two digits; all others have three.
+_CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?=\D?\D?\d)")
+_VERSION = re.compile(r"(?:\bv|\bversion|\bver\.|\brelease)\s*\Z", re.IGNORECASE)
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+_IPV6 = re.compile(r"(?<![\w:.])(?=[^:]*:[^:]*:[^:]*:|[^:]*::)[0-9A-Fa-f:]{6,39}(?![\w:])")
+#: Beginnings that services give their keys; they stay, and what follows is secret.
+_KEY = re.compile(r"(?<![A-Za-z0-9])(?:A[KS]IA(?=[0-9A-Z]{16}(?!\w))|[spr]k_(?:live|test)_|gh[opsur]_(?=\w{30})|xox[abprs]-|eyJ(?=[\w-]{8,}\.[\w-]{8,}\.))([\w.-]*[\w-])")
 _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _DIGITS = re.compile(r"[+(0-9][0-9 .()+-]{6,}")
-_QUOTED = re.compile(r"""[=:]\s*(["'])([^"'\s]{8,})\1""")
-_SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|api[_-]?key)["']?\s*\Z""", re.IGNORECASE)
+#: A value in quotes, or one without that holds a digit and a letter.
+_ASSIGNED = re.compile(r"""[=:]\s*(?:(["'])(?P<quoted>[^"'\s]{4,})\1|(?P<plain>(?=[^\s\d]*\d)(?=[^\sA-Za-z]*[A-Za-z])[^\s"',;<>]{5,}[^\s"',;<>.)]))""")
+_SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|pwd|(?:api|access|secret|private)[_-]?key)["']?\s*\Z""", re.IGNORECASE)
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 _NAME = re.compile(rf"(?<![^\W_])(?:[OD]['’])?[{_UPPER}][^\W\d_]+(?![^\W_])")
 _NEXT_NAME = re.compile(rf"[ \u00a0-](?:(?i:{PARTICLES}) )?({_NAME.pattern}|[{_UPPER}](?=\. | [{_UPPER}]))")
@@ -125,6 +134,12 @@ def checksum(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def iban_check(country: str, body: str) -> str:
+    """The check digits of an international account number."""
+    digits = "".join(str(int(c, 36)) for c in re.sub(r"\s", "", body) + country)
+    return f"{98 - int(digits + '00') % 97:02d}"
+
+
 class Surrogates:
     """Surrogates under one key; ``given_names`` by script and gender tell persons."""
 
@@ -161,16 +176,34 @@ class Surrogates:
             return "ip", ".".join(map(str, self.permutation.of("ip", int.from_bytes(bytes(parts)), 1 << 32).to_bytes(4)))
         prefix = ""
         if len(digits) >= 13 and text[0] != "+":
+            if len(digits) not in (15, 16) and int(digits[-1]) != checksum(digits[:-1]):
+                return None  # an order number or the like
             kind, body = "card", self.letters("card", digits[:-1])
             new = body + str((int(digits[-1]) - checksum(digits[:-1]) + checksum(body)) % 10)
         else:
             kind = "id" if re.fullmatch(r"\d{3}-\d{2}-\d{4}", text) else "phone"
-            country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+            country = re.match(r"\+\d{1,3}(?=[ .(-])", text) or _CALLING_CODE.match(text)
             prefix = country[0] if country else ""
             new = self.letters(kind, re.sub(r"\D", "", text[len(prefix) :]))
         left = iter(new)
         return kind, prefix + re.sub(r"\d", lambda _: next(left), text[len(prefix) :])
 
+    def account(self, text: str) -> str | None:
+        """Surrogate of an international account number with right check digits; nothing for other text."""
+        country, check, body = text[:2], text[2:4], text[4:]
+        if iban_check(country, body) != check:
+            return None
+        new = self.letters("account", body)
+        return country + iban_check(country, new) + new
+
+    def ipv6(self, text: str) -> str | None:
+        """Surrogate of an IPv6 address; nothing for other text."""
+        try:
+            value = int(IPv6Address(text))
+        except ValueError:
+            return None
+        return str(IPv6Address(self.permutation.of("ipv6", value, 1 << 128)))
+
     def email(self, text: str) -> str:
         name, _, domain = text.rpartition(".")
         return f"{self.letters('email', name)}.{domain}"
@@ -187,7 +220,7 @@ def further_names(text: str, first: re.Match[str], small_words: set[str]) -> lis
     """Where the middle names, initials and surnames stand that follow a title or given name."""
     spans: list[tuple[int, int]] = []
     last, at, surnames = first[0], first.end(), 0
-    while surnames < MOST_SURNAMES:
+    while True:
         at += text.startswith(".", at) and (last in TITLES or len(last) == 1)
         part = _NEXT_NAME.match(text, at)
         if not part or part[1] in TITLES:
@@ -253,12 +286,17 @@ def find_and_replace(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
         domain = _DOMAIN.match(text, m.end())
         if domain and start < m.start():
             found.append(("email", start, domain.end(), surrogates.email(text[start : domain.end()])))
-    for m in _QUOTED.finditer(text):
+    for m in _ASSIGNED.finditer(text):
         if _SECRET_NAME.search(text[max(0, m.start() - 20) : m.start()]):
-            found.append(("secret", *m.span(2), surrogates.letters("secret", m[2])))
+            found.append(("secret", *m.span(m.lastgroup), surrogates.letters("secret", m[m.lastgroup])))
+    found += (("secret", *m.span(1), surrogates.letters("secret", m[1])) for m in _KEY.finditer(text))
+    for kind, pattern, surrogate in (("account", _IBAN, surrogates.account), ("ip", _IPV6, surrogates.ipv6)):
+        found += ((kind, *m.span(), new) for m in pattern.finditer(text) if (new := surrogate(m[0])))
     for m in (m for area in _DIGITS.finditer(text) for m in _NUMBER.finditer(text, *area.span())):
         if m.start() and (text[m.start() - 1].isdigit() or text[m.start() - 1 : m.start() + 1] in ("..", "--")):
             continue
+        if "." in m[0] and _VERSION.search(text[max(0, m.start() - 10) : m.start()]):
+            continue
         if new := surrogates.number(m[0]):
             found.append((new[0], *m.span(), new[1]))
     found += (("person", start, end, surrogates.name(text[start:end])) for start, end in find_persons(text, surrogates.given_names))
@@ -285,9 +323,11 @@ def replace_personal_data(
     gender like ``{("latin", "f"): ["Ngozi"]}``; other lists give other surrogates.
 
     With ``entities_col`` a column of that name lists what was replaced: kind, start and end
-    in the old text, and the surrogate. All other columns and repeated rows stay as they are.
+    in the old text, and the surrogate; it takes the place of a column that has the name already.
+    All other columns and repeated rows stay as they are.
     """
-    at = docs.columns.index(text_col)
+    docs_columns = docs.columns
+    at = docs_columns.index(text_col)
     kind = "array<struct<kind:string,start:int,end:int,surrogate:string>>"
     entity = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())]))
     schema = docs.withColumn(entities_col, F.lit(None).cast(kind)).schema if entities_col else docs.schema
@@ -299,10 +339,10 @@ def replace_personal_data(
         names = ("kind", "start", "end", "surrogate")
         for batch in batches:
             done = [(None, []) if t is None else find_and_replace(t, surrogates) for t in batch[at].to_pylist()]
-            columns = batch.columns
-            columns[at] = pa.array([t for t, _ in done], pa.string())
+            columns = dict(zip(docs_columns, batch.columns, strict=True))
+            columns[text_col] = pa.array([t for t, _ in done], pa.string())
             if entities_col:
-                columns.append(pa.array([[dict(zip(names, e, strict=True)) for e in es] for _, es in done], entity))
-            yield pa.record_batch(columns, names=schema.names)
+                columns[entities_col] = pa.array([[dict(zip(names, e, strict=True)) for e in es] for _, es in done], entity)
+            yield pa.record_batch(list(columns.values()), names=list(columns))
 
     return docs.mapInArrow(replace, schema)
