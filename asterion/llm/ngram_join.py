@@ -85,15 +85,16 @@ def signature(found: np.ndarray) -> bytes:
 
 
 def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Hash of the whole set, its size, leading shingles and signature for every document."""
+    """Two hashes of the whole set, its size, leading shingles and signature for every document."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            hashes, sizes, leads, bits = [], [], [], []
+            hashes, others, sizes, leads, bits = [], [], [], [], []
             for found in shingle_sets(batch["text"]):
                 hashes.append(int(mixed(found).sum().view(np.int64)))
+                others.append(int(mixed(found + np.uint64(1)).sum().view(np.int64)))
                 sizes.append(len(found))
                 last = np.zeros(len(found), bool)
                 if len(common):
@@ -105,13 +106,14 @@ def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
             columns = [
                 batch["doc_id"],
                 pa.array(hashes, pa.int64()),
+                pa.array(others, pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
                 pa.array(bits, pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "hash", "size", "lead", "bits"])
+            yield pa.record_batch(columns, names=["doc_id", "hash", "other_hash", "size", "lead", "bits"])
 
-    return texts.mapInArrow(profile, "doc_id long, hash long, size long, lead array<long>, bits binary")
+    return texts.mapInArrow(profile, "doc_id long, hash long, other_hash long, size long, lead array<long>, bits binary")
 
 
 def overlap_allows(a_size: np.ndarray, b_size: np.ndarray, overlap: np.ndarray) -> np.ndarray:
@@ -173,7 +175,9 @@ class SignatureTree:
 
 
 def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Possible pairs of each (shingle, low, high) group, the lesser size and how often they met; rows come sorted by group."""
+    """Possible pairs of each (shingle, low, high) group, the lesser size and how often they met.
+
+    Rows come sorted by group; ``weight`` tells for how many shingles a group stands."""
     keys = ["shingle", "low", "high"]
     rest: pd.DataFrame | None = None
 
@@ -182,8 +186,8 @@ def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(1)]))
         ids, sizes = rows["set_id"].to_numpy(), rows["size"].to_numpy()
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-        component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
-        left, right, least = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        component, block, weight = rows["component"].to_numpy(), rows["block"].to_numpy(), rows["weight"].to_numpy()
+        left, right, least, times = ([np.zeros(0, np.int64)] for _ in range(4))
         for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
             order = start + np.lexsort((sizes[start:end], component[start:end], block[start:end]))
             a, b = SignatureTree(sizes[order], bits[order], component[order]).pairs()
@@ -191,9 +195,10 @@ def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             left.append(ids[order[a[across]]])
             right.append(ids[order[b[across]]])
             least.append(np.minimum(sizes[order[a[across]]], sizes[order[b[across]]]))
+            times.append(np.full(int(across.sum()), weight[start]))
         a, b = np.concatenate(left), np.concatenate(right)
-        found = pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "size": np.concatenate(least)})
-        return found.groupby(["a", "b", "size"]).size().reset_index(name="n")
+        found = pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "size": np.concatenate(least), "n": np.concatenate(times)})
+        return found.groupby(["a", "b", "size"], as_index=False).sum()
 
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
@@ -251,8 +256,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(profiles(texts, common_shingles(texts)), "shingle_profiles")
     # Documents with the same set count as one, under the least id among them.
-    same = stored(found.where("size > 0").groupBy("hash").agg(F.min("doc_id").alias("set_id")), "equal_sets")
-    copies = stored(found.where("size > 0").select("doc_id", "hash", "size").join(same, "hash").select("doc_id", "set_id", "size"), "set_copies")
+    whole = ["hash", "other_hash", "size"]
+    same = stored(found.where("size > 0").groupBy(*whole).agg(F.min("doc_id").alias("set_id")), "equal_sets")
+    copies = stored(found.where("size > 0").select("doc_id", *whole).join(same, whole).select("doc_id", "set_id", "size"), "set_copies")
     sets = copies.where("doc_id = set_id").dropDuplicates(["set_id"])
 
     leading = found.select("doc_id", F.explode("lead").alias("shingle"))
@@ -274,18 +280,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
 
     grouped = stored(members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
+    # Shingles of one passage have the same sets. One of them is searched and counts for all.
+    own, other = F.xxhash64("set_id"), F.xxhash64("set_id", F.lit(1))
     split = (
         grouped.groupBy("shingle")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(own).alias("own"), F.bit_xor(other).alias("other")
+        )
         .where("low <> high")
-        .select("shingle", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+        .groupBy("n", "own", "other")
+        .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
+        .select("shingle", "weight", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
     )
     open_members = grouped.join(stored(split, "split_shingles"), "shingle").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(likely.select("set_id"), "set_id").dropDuplicates(["set_id"])
     dealt = (
         open_members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .join(stored(bits, "signatures"), "set_id")
-        .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "component", "size", "bits")
+        .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "weight", "block", "set_id", "component", "size", "bits")
     )
     searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
     possible = searched.mapInPandas(search_groups, "a long, b long, size long, n long").groupBy("a", "b", "size").agg(F.sum("n").alias("n"))
