@@ -7,8 +7,9 @@ A file holds the ids of a range of documents in ascending order, cut into sequen
 * ``mask``: fixed-size list, false on the padding that ends the last sequence;
 * ``doc_ids`` and ``ends``: the documents that end in the sequence, and where.
 
-Rows of a fixed-size list lie at a fixed distance, so a reader that maps a file into
-memory reaches any sequence without copying. Files are written under a name of the
+All batches of a file but the last hold the same number of sequences, and rows of a
+fixed-size list lie at a fixed distance. So :class:`TokenFile`, which maps a file into memory,
+reaches any sequence without copying. Files are written under a name of the
 attempt's own; only those that a finished task reports are ever read.
 """
 
@@ -61,13 +62,13 @@ class SequenceWriter:
         self.total += len(ids)
         self.docs.append(doc_id)
         self.ends.append(self.waiting)
-        if self.waiting >= SEQUENCES_AT_ONCE * self.length:
-            self.write(self.waiting // self.length)
+        while self.waiting >= SEQUENCES_AT_ONCE * self.length:
+            self.write(SEQUENCES_AT_ONCE)
 
     def write(self, rows: int) -> None:
         """Write the first ``rows`` sequences of what is waiting; past its end comes padding."""
         size = rows * self.length
-        ids = np.concatenate(self.ids)
+        ids = np.concatenate(self.ids) if len(self.ids) > 1 else self.ids[0]
         body = np.zeros(size, self.kind.to_pandas_dtype())
         body[: len(ids)] = ids[:size]
         mask = np.arange(size) < len(ids)
@@ -100,6 +101,29 @@ class SequenceWriter:
         self.out.close()
 
 
+class TokenFile:
+    """Random access to the sequences of one token file, which is mapped into memory.
+
+    ``file[i]`` gives the ids and the mask of sequence ``i`` without copying them: both are
+    views of the file. ``path`` must be one that the machine can map, so not in an object store.
+    """
+
+    def __init__(self, path: str):
+        self.batches = list(pa.ipc.open_stream(pa.memory_map(path.removeprefix("file://"))))
+        self.rows = self.batches[0].num_rows if self.batches else 0  # all batches but the last have as many
+
+    def __len__(self) -> int:
+        return sum(batch.num_rows for batch in self.batches)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        if not 0 <= i < len(self):
+            raise IndexError(f"the file has {len(self)} sequences, none numbered {i}")
+        ids, mask = self.batches[i // self.rows].columns[:2]
+        length = ids.type.list_size
+        at = i % self.rows * length
+        return ids.values.slice(at, length).to_numpy(), mask.values.slice(at, length)
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
