@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterion.llm.components import connected_components
@@ -85,13 +85,13 @@ def signature(found: np.ndarray) -> bytes:
 
 
 def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Two hashes of the whole set, its size, leading shingles and signature for every document."""
+    """Two hashes of the whole set, its size, leading shingles (first the ``rare`` ones) and signature for every document."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            hashes, others, sizes, leads, bits = [], [], [], [], []
+            hashes, others, sizes, leads, rare, bits = [], [], [], [], [], []
             for found in shingle_sets(batch["text"]):
                 hashes.append(int(mixed(found).sum().view(np.int64)))
                 others.append(int(mixed(found + np.uint64(1)).sum().view(np.int64)))
@@ -100,6 +100,7 @@ def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 if len(common):
                     last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
                 leads.append(np.concatenate([found[~last], found[last]])[: lead(len(found))])
+                rare.append(min(len(leads[-1]), int((~last).sum())))
                 bits.append(signature(found))
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in leads])]).astype(np.int32)
             flat = np.concatenate([*leads, np.zeros(0, np.uint64)]).view(np.int64)
@@ -109,11 +110,12 @@ def profiles(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 pa.array(others, pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
+                pa.array(rare, pa.int32()),
                 pa.array(bits, pa.binary()),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "hash", "other_hash", "size", "lead", "bits"])
+            yield pa.record_batch(columns, names=["doc_id", "hash", "other_hash", "size", "lead", "rare", "bits"])
 
-    return texts.mapInArrow(profile, "doc_id long, hash long, other_hash long, size long, lead array<long>, bits binary")
+    return texts.mapInArrow(profile, "doc_id long, hash long, other_hash long, size long, lead array<long>, rare int, bits binary")
 
 
 def overlap_allows(a_size: np.ndarray, b_size: np.ndarray, overlap: np.ndarray) -> np.ndarray:
@@ -261,16 +263,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = stored(found.where("size > 0").select("doc_id", *whole).join(same, whole).select("doc_id", "set_id", "size"), "set_copies")
     sets = copies.where("doc_id = set_id").dropDuplicates(["set_id"])
 
-    leading = found.select("doc_id", F.explode("lead").alias("shingle"))
-    met = leading.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
-    meeting = leading.join(stored(met.select("shingle"), "shared_shingles"), "shingle")
-    meeting = stored(meeting.join(copies, "doc_id").select("shingle", "set_id", "size").distinct(), "meeting_sets")
-    shared = meeting.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first <> last")
-    meeting = stored(meeting.join(stored(shared.select("shingle"), "shared_shingles"), "shingle"), "meeting_sets")
+    # One document stands for its set. Common shingles are known to be shared; each of the others has few sets.
+    leads = found.join(same.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi").select(
+        F.posexplode("lead").alias("at", "shingle"), F.col("doc_id").alias("set_id"), "rare"
+    )
+    own = Window.partitionBy("shingle")
+    rare = leads.where("at < rare").select("shingle", "set_id", F.min("set_id").over(own).alias("first"), F.max("set_id").over(own).alias("last"))
+    meeting = stored(rare.where("first <> last").select("shingle", "set_id").union(leads.where("at >= rare").select("shingle", "set_id")), "meeting_sets")
     # A similar set may have a quarter fewer shingles, and then shares fewer of them.
     enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / SHINGLES_PER_LEAD)
-    likely = stored(meeting.groupBy("set_id", "size").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough), "likely_sets")
-    members = stored(meeting.join(likely.select("set_id", (F.col("n") / F.col("size")).alias("share")), "set_id"), "shingle_members")
+    met = meeting.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
+    likely = stored(sets.select("set_id", "size").join(met, "set_id").where(F.col("n") >= enough), "likely_sets")
+    members = stored(meeting.join(likely.select("set_id", "size", (F.col("n") / F.col("size")).alias("share")), "set_id"), "shingle_members")
 
     # The text that others were copied from shares the largest part of its shingles.
     centres = members.groupBy("shingle").agg(F.max(F.struct("share", "set_id"))["set_id"].alias("centre"))
