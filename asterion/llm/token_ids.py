@@ -80,8 +80,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole_only = re.compile("|".join([_INNER_SPACE.pattern, *special]))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer)
 
     def whole(self, text: str) -> bytes:
@@ -90,7 +89,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text; an empty text has none."""
-        if self.whole_only.search(text):
+        if _INNER_SPACE.search(text) or any(token in text for token in self.special):
             return self.whole(text)
         first, *rest = text.split(" ")
         start = b"".join(map(self.words.piece, PIECES.findall(first)))
