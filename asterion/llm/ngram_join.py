@@ -272,32 +272,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meeting = stored(rare.where("first <> last").select("shingle", "set_id").union(leads.where("at >= rare").select("shingle", "set_id")), "meeting_sets")
     # A similar set may have a quarter fewer shingles, and then shares fewer of them.
     enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / SHINGLES_PER_LEAD)
-    met = meeting.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
-    likely = stored(sets.select("set_id", "size").join(met, "set_id").where(F.col("n") >= enough), "likely_sets")
-    members = stored(meeting.join(likely.select("set_id", "size", (F.col("n") / F.col("size")).alias("share")), "set_id"), "shingle_members")
+    met = F.count(F.lit(1)).over(Window.partitionBy("set_id"))
+    members = stored(meeting.join(sets.select("set_id", "size"), "set_id").withColumn("met", met).where(F.col("met") >= enough), "shingle_members")
 
-    # The text that others were copied from shares the largest part of its shingles.
-    centres = members.groupBy("shingle").agg(F.max(F.struct("share", "set_id"))["set_id"].alias("centre"))
-    stars = members.join(stored(centres, "centres"), "shingle").where("set_id <> centre").groupBy("set_id", "size", "centre").count()
-    near = stars.where("count >= size / 8").select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
-    links = stored(similar_pairs(near, texts, sets), "set_links")
-    groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
-
-    grouped = stored(members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
     # Shingles of one passage have the same sets. One of them is searched and counts for all.
+    # The text that others were copied from shares the largest part of its shingles.
     own, other = F.xxhash64("set_id"), F.xxhash64("set_id", F.lit(1))
-    split = (
-        grouped.groupBy("shingle")
+    passages = (
+        members.groupBy("shingle")
         .agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(own).alias("own"), F.bit_xor(other).alias("other")
+            F.count(F.lit(1)).alias("n"), F.bit_xor(own).alias("own"), F.bit_xor(other).alias("other"),
+            F.max(F.struct(F.col("met") / F.col("size"), "set_id"))["set_id"].alias("centre"),
         )
-        .where("low <> high")
-        .groupBy("n", "own", "other")
+        .where("n > 1")
+        .groupBy("n", "own", "other", "centre")
         .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
-        .select("shingle", "weight", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+        .select("shingle", "n", "centre", "weight")
+    )
+    sharing = stored(members.select("shingle", "set_id", "size").join(stored(passages, "passages"), "shingle"), "passage_members")
+    stars = sharing.where("set_id <> centre").groupBy("set_id", "size", "centre").agg(F.sum("weight").alias("met"))
+    near = stars.where("met >= size / 8").select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
+    links = stored(similar_pairs(near, texts, sets), "set_links")
+    groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
+
+    grouped = stored(sharing.drop("centre").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
+    split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    open_members = stored(
+        grouped.join(stored(split, "split_shingles"), "shingle")
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")),
+        "open_members",
     )
-    open_members = grouped.join(stored(split, "split_shingles"), "shingle").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-    bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(likely.select("set_id"), "set_id").dropDuplicates(["set_id"])
+    bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(open_members.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"])
     dealt = (
         open_members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .join(stored(bits, "signatures"), "set_id")
