@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from asterion.llm.components import connected_components
 from asterion.llm.shingles import mixed, shingle_sets
-from asterion.llm.storage import stored
+from asterion.llm.storage import FILTER_BEFORE_JOIN, stored
 
 #: A shingle is common if more than this share of documents has it.
 COMMON_SHARE = 1 / 1000
@@ -222,7 +222,8 @@ def whole_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
             found = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
             yield pa.record_batch([batch["set_id"], batch["size"], found], names=["set_id", "size", "shingles"])
 
-    return texts.join(chosen, "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
+    # The condition always holds; it makes Spark filter the texts by these ids before it shuffles them.
+    return texts.join(chosen.where("size > 0"), "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFr
 
     pairs = stored(pairs, "possible_pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets")
+    whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets", FILTER_BEFORE_JOIN)
     a, b = (whole.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     fits = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * 75
     return pairs.join(a, "a").join(b, "b").where(fits).select("a", "b", "a_set", "b_set").mapInArrow(check, "a long, b long")
@@ -303,10 +304,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")),
         "open_members",
     )
-    bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(open_members.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"])
+    bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(open_members.where("n > 1"), "set_id", "left_semi").dropDuplicates(["set_id"])
     dealt = (
         open_members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .join(stored(bits, "signatures"), "set_id")
+        .join(stored(bits, "signatures", FILTER_BEFORE_JOIN), "set_id")
         .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "weight", "block", "set_id", "component", "size", "bits")
     )
     searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
