@@ -42,6 +42,8 @@ BITS = 2048
 FAN = 8
 BLOCK_SETS = 2000
 PAIRS_AT_ONCE = 1 << 15
+# Conditions marked "always" hold for every row. They make Spark filter the other side of the
+# join by these rows before it shuffles it, where FILTER_BEFORE_JOIN is set.
 
 
 def shared_leads(size: int) -> int:
@@ -222,8 +224,8 @@ def whole_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
             found = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
             yield pa.record_batch([batch["set_id"], batch["size"], found], names=["set_id", "size", "shingles"])
 
-    # The condition always holds; it makes Spark filter the texts by these ids before it shuffles them.
-    return texts.join(chosen.where("size > 0"), "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
+    chosen = chosen.where("size > 0")  # always
+    return texts.join(chosen, "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,7 +242,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFr
                 keep.append(bool(overlap_allows(len(a), len(b), overlap)))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs, "possible_pairs")
+    pairs = stored(pairs, "possible_pairs").where("a > b")  # always
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets", FILTER_BEFORE_JOIN)
     a, b = (whole.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"), F.col("shingles").alias(f"{c}_set")) for c in "ab")
@@ -290,10 +292,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
         .select("shingle", "n", "centre", "weight")
     )
-    sharing = stored(members.select("shingle", "set_id", "size").join(stored(passages, "passages"), "shingle"), "passage_members")
+    searched_once = stored(passages, "passages").where("n > 1")  # always
+    sharing = stored(members.select("shingle", "set_id", "size").join(searched_once, "shingle"), "passage_members", FILTER_BEFORE_JOIN)
     stars = sharing.where("set_id <> centre").groupBy("set_id", "size", "centre").agg(F.sum("weight").alias("met"))
     near = stars.where("met >= size / 8").select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
-    links = stored(similar_pairs(near, texts, sets), "set_links")
+    links = stored(similar_pairs(near, texts, sets), "set_links", FILTER_BEFORE_JOIN)
     groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
 
     grouped = stored(sharing.drop("centre").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
@@ -313,7 +316,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
     possible = searched.mapInPandas(search_groups, "a long, b long, size long, n long").groupBy("a", "b", "size").agg(F.sum("n").alias("n"))
     met_enough = possible.where(F.col("n") >= 1 + F.floor(F.col("size") / SHINGLES_PER_LEAD)).select("a", "b")
-    all_links = stored(links.union(similar_pairs(met_enough, texts, sets)), "set_links")
+    all_links = stored(links.union(similar_pairs(met_enough, texts, sets)), "set_links", FILTER_BEFORE_JOIN)
     components = stored(connected_components(all_links).withColumnRenamed("node", "set_id"), "set_components")
     named = copies.join(components, "set_id", "left").select("doc_id", F.coalesce("component", "set_id").alias("component_id")).distinct()
     return found.join(named, "doc_id", "left").select(
