@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from asterion.functions.time import period_start, validate_interval
+from asterion.functions.time import as_utc_literal, period_start, validate_interval
 from asterion.operators.ledger import filter_date_range
 
 _STEP = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 1 WEEK", "month": "INTERVAL 1 MONTH"}
@@ -101,11 +101,42 @@ def stars_over_time(
     """
     validate_interval(interval)
     kept = filter_date_range(ledger, start_date, end_date)
-    buckets = period_stars(kept, interval)
+    return accumulate_periods(period_stars(kept, interval), interval)
+
+
+def accumulate_periods(buckets: DataFrame, interval: str) -> DataFrame:
+    """Fill empty periods of ``period, stars_in_period`` with 0 and add ``cumulative_stars``."""
     filled = fill_gaps(buckets, "period", interval)
     return running_total(filled, "period", "stars_in_period", "cumulative_stars").orderBy("period")
 
 
+def stars_over_time_from_days(
+    days: DataFrame,
+    ledger: DataFrame,
+    start_date=None,
+    end_date=None,
+    interval: str = "day",
+) -> DataFrame:
+    """The same as :func:`stars_over_time`, from stored sums of :func:`daily_stars`.
+
+    Days that lie wholly between the bounds are rolled up from ``days``. The ledger is read
+    only for the at most two days that a bound cuts, and not at all without bounds. ``days``
+    must cover every row of the ledger.
+    """
+    validate_interval(interval)
+    whole, cut = F.lit(True), F.lit(False)
+    if start_date is not None:
+        first_whole = F.date_trunc("day", as_utc_literal(start_date) + F.expr("INTERVAL 1 DAY - INTERVAL 0.000001 SECOND"))
+        whole, cut = whole & (F.col("date") >= first_whole), cut | (F.col("starred_at") < first_whole)
+    if end_date is not None:
+        after_whole = F.date_trunc("day", as_utc_literal(end_date) + F.expr("INTERVAL 0.000001 SECOND"))
+        whole, cut = whole & (F.col("date") < after_whole), cut | (F.col("starred_at") >= after_whole)
+    edges = daily_stars(filter_date_range(ledger, start_date, end_date).where(cut))
+    sums = days.select("date", "daily_stars").where(whole).union(edges)
+    buckets = sums.groupBy(period_start(F.col("date"), interval).alias("period")).agg(F.sum("daily_stars").cast("long").alias("stars_in_period"))
+    return accumulate_periods(buckets, interval)
+
+
 def daily_stars_view(ledger: DataFrame) -> DataFrame:
     """The stored daily table: running sum over days with rows, then gap days added
     with ``daily_stars = 0`` and ``cumulative_stars = 0``.

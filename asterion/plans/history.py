@@ -97,6 +97,34 @@ def filter_before_cutoff(spark: SparkSession, data_dir: str, before=None) -> Dat
 FILTER_BEFORE_CUTOFF_SQL = FILTER_DATE_RANGE_SQL
 
 
+def monthly_stars_from_days(
+    spark: SparkSession, data_dir: str, start_date: str = "2022-03-09 13:30:00", end_date: str = "2024-02-20 08:15:00"
+) -> DataFrame:
+    """Monthly star history between two times, both inclusive, rolled up from stored daily sums.
+
+    Any further bounds or intervals can be answered from the same sums without another
+    full read of the ledger.
+    """
+    prepare_session(spark)
+    ledger = read_table(spark, data_dir, "star_ledger")
+    days = materialize_view(TS.daily_stars(ledger), new_workspace(spark, "daily_sums") + "/daily_sums", order_by=["date"])
+    return TS.stars_over_time_from_days(days, ledger, start_date, end_date, "month").orderBy("period")
+
+
+MONTHLY_STARS_FROM_DAYS_SQL = """
+WITH buckets AS (
+    SELECT date_trunc('month', starred_at) AS period, SUM(stars_added) AS stars_in_period FROM star_ledger
+    WHERE starred_at BETWEEN TIMESTAMP '2022-03-09 13:30:00' AND TIMESTAMP '2024-02-20 08:15:00' GROUP BY 1
+), spine AS (
+    SELECT unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS period FROM buckets HAVING count(*) > 0
+)
+SELECT s.period, CAST(COALESCE(b.stars_in_period, 0) AS BIGINT) AS stars_in_period,
+       CAST(SUM(COALESCE(b.stars_in_period, 0)) OVER (ORDER BY s.period) AS BIGINT) AS cumulative_stars
+FROM spine s LEFT JOIN buckets b ON s.period = b.period
+ORDER BY s.period
+"""
+
+
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net stars with every empty day between the first and last filled with 0."""
     prepare_session(spark)
