@@ -50,7 +50,7 @@ _NUMBER = re.compile(
 _CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?=\D?\D?\d)")
 _VERSION = re.compile(r"(?:\bv|\bversion|\bver\.|\brelease)\s*\Z", re.IGNORECASE)
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
-_IPV6 = re.compile(r"(?<![\w:.])(?=[^:]*:[^:]*:[^:]*:|[^:]*::)[0-9A-Fa-f:]{6,39}(?![\w:])")
+_IPV6 = re.compile(r"(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]{0,4}:)[0-9A-Fa-f:]{6,39}(?![\w:])")
 #: Beginnings that services give their keys; they stay, and what follows is secret.
 _KEY = re.compile(r"(?<![A-Za-z0-9])(?:A[KS]IA(?=[0-9A-Z]{16}(?!\w))|[spr]k_(?:live|test)_|gh[opsur]_(?=\w{30})|xox[abprs]-|eyJ(?=[\w-]{8,}\.[\w-]{8,}\.))([\w.-]*[\w-])")
 _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
