@@ -115,17 +115,19 @@ def enrich_stargazers_as_of(ledger: DataFrame, pages: DataFrame) -> DataFrame:
     when the page was fetched.
 
     Stars meet the pages of their user month by month, so the stars of one busy user are
-    spread over many tasks, and each sees only the pages of its month.
+    spread over many tasks, and each sees only the pages of its month. Pages are copied only
+    to months in which their user starred.
     """
+    star_month = F.date_trunc("month", "starred_at")
+    months = ledger.groupBy(F.col("repos_url").alias("star_url")).agg(F.collect_set(star_month).alias("months"))
     fetches = Window.partitionBy("url", "page").orderBy("fetched_at", "fetch_id")
-    last = ledger.agg(F.max("starred_at")).first()[0]
-    until = F.lead("fetched_at").over(fetches)
-    in_force = pages.withColumn("until", until).where(F.col("fetched_at") <= F.lit(last)).where("until IS NULL OR until > fetched_at")
-    months = F.sequence(F.date_trunc("month", "fetched_at"), F.date_trunc("month", F.least("until", F.lit(last))), F.expr("INTERVAL 1 MONTH"))
-    monthly = in_force.withColumn("month", F.explode(months))
+    followed = pages.join(months, F.col("url") == F.col("star_url")).withColumn("until", F.lead("fetched_at").over(fetches))
+    in_force = followed.where("until IS NULL OR until > fetched_at")
+    met_months = F.filter("months", lambda m: (m >= F.date_trunc("month", "fetched_at")) & (F.col("until").isNull() | (m < F.col("until"))))
+    monthly = in_force.select("url", "fetched_at", "fetch_id", "repos", "until", F.explode(met_months).alias("month"))
     # Equal ledger rows are looked up once; counted per input task, so that no count is large.
     rows = ledger.select("starred_at", F.col("login").alias("stargazer_login"), "repos_url", F.spark_partition_id().alias("task"))
-    stars = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("star_month", F.date_trunc("month", "starred_at"))
+    stars = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("star_month", star_month)
     met = stars.join(
         monthly,
         (F.col("repos_url") == F.col("url"))
@@ -133,7 +135,8 @@ def enrich_stargazers_as_of(ledger: DataFrame, pages: DataFrame) -> DataFrame:
         & (F.col("fetched_at") <= F.col("starred_at"))
         & (F.col("until").isNull() | (F.col("starred_at") < F.col("until"))),
     )
-    key = ["starred_at", "stargazer_login", "repos_url", "task", "copies"]
+    # With the month in the key, rows are grouped in the tasks that joined them.
+    key = ["starred_at", "star_month", "stargazer_login", "repos_url", "task", "copies"]
     listed = _listed_repos(met.select(*key, "fetched_at", "fetch_id", F.posexplode("repos").alias("element", "r")))
     fields = [c for c in PROJECT_COLUMNS if c not in ("starred_at", "stargazer_login", "repo_full_name")]
     best = listed.groupBy(*key, "repo_full_name").agg(F.max(F.struct("fetched_at", "fetch_id", "element", *fields)).alias("repo"))

@@ -1,6 +1,8 @@
 """Tables kept up to date by additions equal full builds, whatever the order, split or restart."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 
@@ -14,6 +16,7 @@ from asterion.operators import timeseries as TS
 from asterion.plans import ingest, languages, projects, streams, upkeep
 from asterion.plans.projects import current_listings
 from asterion.schemas import LEDGER, LEDGER_COLUMNS
+from asterion.sources.repo_listings import usable_pages
 from asterion.sources.tables import append_table
 from asterion.streaming import pipelines as S
 from asterion.streaming import upkeep as U
@@ -161,7 +164,6 @@ def test_listings_as_of_each_star_match_a_plain_walk(spark):
         for fetched, i, names in sorted(pages.values()):
             found.update({n: (1000 * i + e, fetched) for e, n in enumerate(names)})
         expected += [(at, login, f"r{n}", stars_, fetched) for n, (stars_, fetched) in found.items()]
-    from asterion.sources.repo_listings import usable_pages
 
     got = P.enrich_stargazers_as_of(spark.createDataFrame(stars, LEDGER).repartition(3), usable_pages(listings))
     assert sorted(tuple(r) for r in got.select("starred_at", "stargazer_login", "repo_name", "repo_stars", "listed_at").collect()) == sorted(expected)
@@ -179,3 +181,22 @@ def test_turnover_of_any_two_periods(spark):
     assert by_month[("Go", 2)] == (1, 1, 0, 1) and by_month[("Go", 3)] == (0, 0, 0, 1) and by_month[("Rust", 6)] == (1, 1, 0, 0)
     assert ("Rust", 7) not in by_month and ("Rust", 4) not in by_month
     assert LG.turnover_by_month(monthly.where("false")).count() == 0
+
+
+@contextlib.contextmanager
+def setting(spark, key, value):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_listings_as_of_each_star_are_grouped_where_they_were_joined(spark, small_dir):
+    pages = usable_pages(spark.read.parquet(f"{small_dir}/repo_listings.parquet"))
+    plan = io.StringIO()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), contextlib.redirect_stdout(plan):
+        P.enrich_stargazers_as_of(spark.read.parquet(f"{small_dir}/star_ledger.parquet"), pages).explain()
+    shuffles = [line for line in plan.getvalue().splitlines() if "Exchange" in line]
+    assert shuffles and not [line for line in shuffles if "repo_full_name" in line]
