@@ -37,10 +37,12 @@ def ingest_star_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     webhooks = read_table(spark, data_dir, "star_webhooks")
     workspace = new_workspace(spark, "ingest_star_webhooks")
     load = uuid.uuid4().hex
-    with kept(WH.delivery_fields(webhooks)) as fields:
-        append_table(WH.accepted_events(fields), f"{workspace}/star_events", load)
-        rejected = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
-        append_table(rejected, f"{workspace}/star_event_rejects", load)
+    # Whole payloads are large, so the checked deliveries are stored rather than kept in memory.
+    append_table(WH.delivery_fields(webhooks), f"{workspace}/checked_deliveries", load)
+    fields = scan_table(spark, f"{workspace}/checked_deliveries", loads=[load])
+    append_table(WH.accepted_events(fields), f"{workspace}/star_events", load)
+    rejected = fields.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "reason")
+    append_table(rejected, f"{workspace}/star_event_rejects", load)
     stored = scan_table(spark, f"{workspace}/star_events", loads=[load])
     return stored.select(
         "delivery_id", "received_at", "action", "starred_at", "repo_full_name", "sender_login", "sender_avatar_url", "sender_repos_url"

@@ -217,3 +217,18 @@ def test_map_records_keeps_one_record_per_parsed_star_delivery(spark, small_dir)
     stars = spark.read.parquet(os.path.join(small_dir, "star_webhooks.parquet")).where("event_name = 'star'")
     parsed = stars.where(F.json_object_keys("payload").isNotNull()).count()
     assert out.count() == parsed
+
+
+def test_payloads_are_not_kept_in_memory(spark, small_dir, monkeypatch):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before, during = len(kept()), []
+
+    def append(*args, **kwargs):
+        out = append_table(*args, **kwargs)
+        during.append(len(kept()))
+        return out
+
+    append_table = ingest.append_table
+    monkeypatch.setattr(ingest, "append_table", append)
+    assert ingest.ingest_star_webhooks(spark, small_dir).count()
+    assert during and max(during) == before
