@@ -37,6 +37,15 @@ def kept(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def evenly_dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt anew to tasks of even size, by ``columns``.
+
+    A join that gives many rows for each of its input leaves them all in the task that read
+    the input. Dealt anew, they are sorted and stored in the same memory however many there are.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def append_table(
     df: DataFrame,
     path: str,

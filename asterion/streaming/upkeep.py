@@ -30,7 +30,7 @@ from asterion.operators import projects as P
 from asterion.operators import timeseries as TS
 from asterion.operators.joins import keyed_join
 from asterion.schemas import DEDUPED_COLUMNS, LEDGER_COLUMNS
-from asterion.sources.tables import finished_loads, scan_table
+from asterion.sources.tables import evenly_dealt, finished_loads, scan_table
 from asterion.streaming.sinks import read_batches, write_batch
 
 DEDUP_KEY = ["repo_name", "stargazer_login", "starred_at"]
@@ -121,7 +121,8 @@ def add_ledger_rows(ledger: DataFrame, listings: DataFrame, root: str, part: int
         return spark.read.parquet(write_batch(rows, table(root, name), part, sort_by))
 
     write(TS.daily_stars(ledger), "daily_stars")
-    projects = write(P.enrich_stargazers(ledger, listings), "stargazer_projects", ["stargazer_login"])
+    enriched = evenly_dealt(P.enrich_stargazers(ledger, listings), "stargazer_login")
+    projects = write(enriched, "stargazer_projects", ["stargazer_login"])
     changes = write(project_changes(spark, root, projects, part), "projects_deduped", DEDUP_KEY)
     deduped = read_projects_deduped(spark, root)
     write(language_changes(changes, deduped, part), "language_state")

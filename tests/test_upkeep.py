@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import json
 import os
@@ -200,3 +201,15 @@ def test_listings_as_of_each_star_are_grouped_where_they_were_joined(spark, smal
         P.enrich_stargazers_as_of(spark.read.parquet(f"{small_dir}/star_ledger.parquet"), pages).explain()
     shuffles = [line for line in plan.getvalue().splitlines() if "Exchange" in line]
     assert shuffles and not [line for line in shuffles if "repo_full_name" in line]
+
+
+def test_many_projects_of_few_stars_are_stored_by_several_tasks(spark, scratch):
+    # Made up: 20 stars in one task, and 300 repositories for each of them.
+    listings = listing([(f"u/{u}", f"r{n}", n, "Go") for u in range(20) for n in range(300)], spark)
+    stars = spark.createDataFrame([star(f"ann{u}", f"u/{u}") for u in range(20)], LEDGER).coalesce(1)
+    sizes = [setting(spark, f"spark.sql.adaptive.{key}", "4KB") for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    with sizes[0], sizes[1]:
+        U.add_ledger_rows(stars, listings, f"{scratch}/added", 0)
+    for root in ("added",):
+        assert len(glob.glob(f"{scratch}/{root}/stargazer_projects/*/*/*.parquet")) > 1
+        assert S.read_projects(spark, f"{scratch}/{root}").count() == 6000
