@@ -31,7 +31,7 @@ from asterion.plans.sql import LANGUAGE_STATS_CTE, PROFILES_CTE, deduped_from
 from asterion.schemas import LEDGER_COLUMNS, PROFILE_COLUMNS, PROJECT_COLUMNS
 from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
-from asterion.sources.tables import append_table, materialize_view, read_table, scan_table
+from asterion.sources.tables import append_table, evenly_dealt, materialize_view, read_table, scan_table
 
 
 def stars_over_time_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _enrich_and_dedup(spark: SparkSession, data_dir: str, workspace: str) -> Dat
     ledger = read_table(spark, data_dir, "star_ledger")
     projects = P.enrich_stargazers(ledger, current_listings(spark, data_dir))
     projects_path = f"{workspace}/stargazer_projects"
-    append_table(projects, projects_path, uuid.uuid4().hex, sort_by=["stargazer_login"])
+    append_table(evenly_dealt(projects, "stargazer_login"), projects_path, uuid.uuid4().hex, sort_by=["stargazer_login"])
     stored = scan_table(spark, projects_path).select(*PROJECT_COLUMNS)
     return materialize_view(
         P.dedup_projects(stored), f"{workspace}/projects_deduped", order_by=["repo_name", "stargazer_login"]

@@ -9,7 +9,7 @@ from asterion.operators import projects as P
 from asterion.plans.sql import deduped_from, latest_from
 from asterion.schemas import PROJECT_COLUMNS
 from asterion.sources import repo_listings as RL
-from asterion.sources.tables import append_table, materialize_view, read_table, scan_table
+from asterion.sources.tables import append_table, evenly_dealt, materialize_view, read_table, scan_table
 
 
 def deduped_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def enrich_stargazers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each ledger row to its stargazer's repositories and append the rows to
     the projects table; returns the appended rows, read back from storage."""
     projects_path = new_workspace(spark, "enrich_stargazers") + "/stargazer_projects"
-    append_table(enriched_projects(spark, data_dir), projects_path, "0", sort_by=["stargazer_login"])
+    append_table(evenly_dealt(enriched_projects(spark, data_dir), "stargazer_login"), projects_path, "0", sort_by=["stargazer_login"])
     return scan_table(spark, projects_path, loads=["0"]).select(*PROJECT_COLUMNS)
 
 

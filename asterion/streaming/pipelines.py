@@ -36,7 +36,7 @@ from asterion.sources import ledger_batches as LB
 from asterion.sources import webhooks as WH
 from asterion.sources.fetch import fetch_and_store
 from asterion.sources.repo_listings import usable_pages
-from asterion.sources.tables import append_table, finished_loads, kept, new_version, stream_files
+from asterion.sources.tables import append_table, evenly_dealt, finished_loads, kept, new_version, stream_files
 from asterion.streaming import upkeep as U
 from asterion.streaming.sinks import compact_batches, read_batches, run_stream, write_batch
 from asterion.streaming.upkeep import DEDUP_KEY, read_projects_deduped
@@ -121,7 +121,7 @@ def projects_handler(root: str, listings: DataFrame):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         projects = P.enrich_stargazers(batch, listings)
-        write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
+        write_batch(evenly_dealt(projects, "stargazer_login"), _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
 
     return handle
 
@@ -150,7 +150,7 @@ def live_projects_handler(root: str, fetch, partitions: int | None = None):
         )
         listings = P.current_listings(usable_pages(pages))
         projects = P.enrich_stargazers(batch, listings)
-        write_batch(projects, _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
+        write_batch(evenly_dealt(projects, "stargazer_login"), _path(root, "stargazer_projects"), batch_id, ["stargazer_login"])
 
     return handle
 

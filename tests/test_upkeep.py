@@ -210,6 +210,7 @@ def test_many_projects_of_few_stars_are_stored_by_several_tasks(spark, scratch):
     sizes = [setting(spark, f"spark.sql.adaptive.{key}", "4KB") for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
     with sizes[0], sizes[1]:
         U.add_ledger_rows(stars, listings, f"{scratch}/added", 0)
-    for root in ("added",):
+        S.projects_handler(f"{scratch}/streamed", listings)(stars, 0)
+    for root in ("added", "streamed"):
         assert len(glob.glob(f"{scratch}/{root}/stargazer_projects/*/*/*.parquet")) > 1
         assert S.read_projects(spark, f"{scratch}/{root}").count() == 6000
