@@ -217,18 +217,19 @@ def search_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def whole_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All shingles of the documents ``chosen`` (doc_id, set_id, size)."""
+    """All shingles of the documents ``chosen`` (doc_id), and how many they are."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())
-            yield pa.record_batch([batch["set_id"], batch["size"], found], names=["set_id", "size", "shingles"])
+            found = list(shingle_sets(batch["text"]))
+            sizes, sets = pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())
+            yield pa.record_batch([batch["doc_id"], sizes, sets], names=["set_id", "size", "shingles"])
 
-    chosen = chosen.where("size > 0")  # always
-    return texts.join(chosen, "doc_id").select("set_id", "size", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
+    chosen = chosen.where("links > 0")  # always
+    return texts.join(chosen, "doc_id").select("doc_id", "text").mapInArrow(collect, "set_id long, size long, shingles binary")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets reach the threshold."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,9 +243,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFr
                 keep.append(bool(overlap_allows(len(a), len(b), overlap)))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs, "possible_pairs").where("a > b")  # always
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    whole = stored(whole_sets(texts, stored(sets.join(involved, "set_id"), "involved_sets")), "whole_sets", FILTER_BEFORE_JOIN)
+    pairs = stored(pairs, "possible_pairs", FILTER_BEFORE_JOIN).where("a > b")  # always
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+    whole = stored(whole_sets(texts, stored(involved, "involved_sets")), "whole_sets", FILTER_BEFORE_JOIN)
     a, b = (whole.select(F.col("set_id").alias(c), F.col("size").alias(f"{c}_size"), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     fits = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * 75
     return pairs.join(a, "a").join(b, "b").where(fits).select("a", "b", "a_set", "b_set").mapInArrow(check, "a long, b long")
@@ -263,20 +264,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Documents with the same set count as one, under the least id among them.
     whole = ["hash", "other_hash", "size"]
     same = stored(found.where("size > 0").groupBy(*whole).agg(F.min("doc_id").alias("set_id")), "equal_sets")
-    copies = stored(found.where("size > 0").select("doc_id", *whole).join(same, whole).select("doc_id", "set_id", "size"), "set_copies")
-    sets = copies.where("doc_id = set_id").dropDuplicates(["set_id"])
 
     # One document stands for its set. Common shingles are known to be shared; each of the others has few sets.
     leads = found.join(same.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.posexplode("lead").alias("at", "shingle"), F.col("doc_id").alias("set_id"), "rare"
+        F.posexplode("lead").alias("at", "shingle"), F.col("doc_id").alias("set_id"), "size", "rare"
     )
     own = Window.partitionBy("shingle")
-    rare = leads.where("at < rare").select("shingle", "set_id", F.min("set_id").over(own).alias("first"), F.max("set_id").over(own).alias("last"))
-    meeting = stored(rare.where("first <> last").select("shingle", "set_id").union(leads.where("at >= rare").select("shingle", "set_id")), "meeting_sets")
+    columns = ["shingle", "set_id", "size"]
+    rare = leads.where("at < rare").select(*columns, F.min("set_id").over(own).alias("first"), F.max("set_id").over(own).alias("last"))
+    meeting = rare.where("first <> last").select(*columns).union(leads.where("at >= rare").select(*columns))
     # A similar set may have a quarter fewer shingles, and then shares fewer of them.
     enough = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / SHINGLES_PER_LEAD)
     met = F.count(F.lit(1)).over(Window.partitionBy("set_id"))
-    members = stored(meeting.join(sets.select("set_id", "size"), "set_id").withColumn("met", met).where(F.col("met") >= enough), "shingle_members")
+    members = stored(meeting.withColumn("met", met).where(F.col("met") >= enough), "shingle_members")
 
     # Shingles of one passage have the same sets. One of them is searched and counts for all.
     # The text that others were copied from shares the largest part of its shingles.
@@ -296,8 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sharing = stored(members.select("shingle", "set_id", "size").join(searched_once, "shingle"), "passage_members", FILTER_BEFORE_JOIN)
     stars = sharing.where("set_id <> centre").groupBy("set_id", "size", "centre").agg(F.sum("weight").alias("met"))
     near = stars.where("met >= size / 8").select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
-    links = stored(similar_pairs(near, texts, sets), "set_links", FILTER_BEFORE_JOIN)
-    groups = stored(connected_components(links).withColumnRenamed("node", "set_id"), "set_groups")
+    groups = connected_components(stored(similar_pairs(near, texts), "set_links", FILTER_BEFORE_JOIN)).withColumnRenamed("node", "set_id")
 
     grouped = stored(sharing.drop("centre").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped_members")
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
@@ -309,17 +308,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     bits = found.select(F.col("doc_id").alias("set_id"), "bits").join(open_members.where("n > 1"), "set_id", "left_semi").dropDuplicates(["set_id"])
     dealt = (
-        open_members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .join(stored(bits, "signatures", FILTER_BEFORE_JOIN), "set_id")
+        open_members.join(bits, "set_id")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "weight", "block", "set_id", "component", "size", "bits")
     )
     searched = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
     possible = searched.mapInPandas(search_groups, "a long, b long, size long, n long").groupBy("a", "b", "size").agg(F.sum("n").alias("n"))
     met_enough = possible.where(F.col("n") >= 1 + F.floor(F.col("size") / SHINGLES_PER_LEAD)).select("a", "b")
-    all_links = stored(links.union(similar_pairs(met_enough, texts, sets)), "set_links", FILTER_BEFORE_JOIN)
-    components = stored(connected_components(all_links).withColumnRenamed("node", "set_id"), "set_components")
-    named = copies.join(components, "set_id", "left").select("doc_id", F.coalesce("component", "set_id").alias("component_id")).distinct()
-    return found.join(named, "doc_id", "left").select(
+    joined = groups.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    all_links = stored(joined.union(similar_pairs(met_enough, texts)), "set_links", FILTER_BEFORE_JOIN)
+    components = connected_components(all_links).withColumnRenamed("node", "set_id")
+    named = same.join(components, "set_id", "left").select(*whole, F.coalesce("component", "set_id").alias("component_id"))
+    return found.join(named, whole, "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
